@@ -32,26 +32,29 @@ PUBLIC_LABEL = "Pública"
 GOVERNMENT_RUN = (FEDERAL, STATE, MUNICIPAL)
 
 
-def decode_network(label: Column) -> Column:
+def decode_network(column: str) -> Column:
     """The code for a known label, in any case or padding; other text passes as written."""
-    codes = F.create_map(*(F.lit(text) for pair in LABELS.items() for text in pair))
-    return F.coalesce(F.try_element_at(codes, F.lower(trim(label))), label)
+    codes = F.map_from_arrays(F.lit(list(LABELS)), F.lit(list(LABELS.values())))
+    return F.coalesce(F.try_element_at(codes, F.lower(trim(column))), column)
 
 
-def covered_networks(code: Column) -> Column:
-    """The array of atomic networks that a code covers; null for an unknown code."""
-    coverage = F.create_map(
-        *(part for key, atoms in COVERAGE.items() for part in (F.lit(key), F.lit(list(atoms))))
-    )
-    return F.try_element_at(coverage, code)
+def covering_codes(column: str) -> Column:
+    """The array of codes that cover an atomic network, its own included; null for other codes."""
+    covering = [[code for code, atoms in COVERAGE.items() if atom in atoms] for atom in ATOMIC]
+    return F.try_element_at(F.map_from_arrays(F.lit(list(ATOMIC)), F.lit(covering)), column)
 
 
-def served_networks(target_network: Column) -> Column:
+def coverage_bits(column: str) -> Column:
+    """An integer with one bit for each atomic network that a code covers; null if unknown."""
+    bits = [sum(1 << ATOMIC.index(atom) for atom in atoms) for atoms in COVERAGE.values()]
+    return F.try_element_at(F.map_from_arrays(F.lit(list(COVERAGE)), F.lit(bits)), column)
+
+
+def served_networks(column: str) -> Column:
     """The array of result networks that a state or national target applies to.
 
     Exploding it turns "same network, or the public target of a government-run network" into a
     plain equi-join.
     """
-    return F.when(
-        target_network == PUBLIC_LABEL, F.lit([PUBLIC_LABEL, *GOVERNMENT_RUN])
-    ).otherwise(F.array(target_network))
+    is_public = F.col(column) == PUBLIC_LABEL
+    return F.when(is_public, F.lit([PUBLIC_LABEL, *GOVERNMENT_RUN])).otherwise(F.array(column))

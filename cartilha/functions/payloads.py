@@ -23,32 +23,30 @@ def encode_object(members: Sequence[Column | str]) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def parse_payload(payload: Column, members: Sequence[str]) -> Column:
-    """Parse a payload once; pass the resulting column to `payload_object`.
+def decode_object(payload: Column, members: Sequence[str]) -> Column:
+    """The top-level members as a struct of texts; null unless the payload is one JSON object.
 
     `from_json` stops reading after the first value, so it would accept an object followed by
-    anything. Parsing the payload as the first item of a list, ahead of a closing marker, makes
-    the parser read all of it. Numbers are put in quotes first, so that the raw layer gets their
+    anything. Parsing the payload as the first item of a list, ahead of its own checksum, proves
+    that all of it was read. Numbers are put in quotes first, so that the raw layer gets their
     digits as they were sent.
     """
     names = "|".join(re.escape(name) for name in members)
     literal = F.regexp_replace(
         payload, rf'("(?:{names})"[ \t\r\n]*+:[ \t\r\n]*+)({_RESPELLED_NUMBER})', '$1"$2"'
     )
-    fields = ", ".join(f"`{name}`: string" for name in (*members, "_end_of_payload"))
-    return F.from_json(
-        F.concat(F.lit('{"items":['), literal, F.lit(',{"_end_of_payload":"end"}]}')),
+    checksum = F.xxhash64(payload).cast("string")
+    fields = ", ".join(f"`{name}` string" for name in (*members, "_checksum"))
+    parsed = F.from_json(
+        F.concat(F.lit('{"items":['), literal, F.lit(',{"_checksum":"'), checksum, F.lit('"}]}')),
         f"items array<struct<{fields}>>, _broken string",
         _STRICT_JSON,
     )
 
+    def whole_object(envelope: Column) -> Column:
+        items = envelope["items"]
+        is_whole = envelope["_broken"].isNull() & (F.get(items, 1)["_checksum"] == checksum)
+        return F.when(is_whole, F.get(items, 0))
 
-def payload_object(parsed: Column) -> Column:
-    """The members as a struct of texts; null unless the payload is exactly one JSON object."""
-    items = parsed["items"]
-    is_whole = (
-        parsed["_broken"].isNull()
-        & (F.array_size(items) == 2)
-        & F.get(items, 1)["_end_of_payload"].isNotNull()
-    )
-    return F.when(is_whole, F.get(items, 0))
+    # Binding the envelope to a lambda's argument keeps Spark from parsing it once per use.
+    return F.transform(F.array(parsed), whole_object)[0]

@@ -2,7 +2,7 @@
 
 Spark's own casts are too generous for this data (they read `1d`, `0x1p3` and `NaN` as numbers)
 and too narrow about padding (a no-break space makes them fail), so each reader checks the form
-of the text first and only then casts.
+of the text first and only then casts. All of them take the name of a column.
 """
 
 from pyspark.sql import Column
@@ -14,54 +14,58 @@ WHITE_SPACE = (
     "     　"
 )
 
-TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
-
 _INTEGER = r"^[+-]?[0-9]++\z"
 _NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# Nearly all values are bare digits that can neither overflow nor need trimming. Testing for
-# that first halves the cost of reading a column.
-_BARE_INTEGER = r"^[0-9]{1,18}+\z"
-_BARE_NUMBER = r"^[0-9]{1,30}+(?:\.[0-9]*+)?\z"
+# Nearly all numbers are bare digits that can neither overflow nor need trimming. Testing for
+# that first spares them the costlier general path.
+_BARE_NUMBER = r"^[0-9]{1,30}+\.?+[0-9]{0,30}+\z"
 
 
-def trim(text: Column) -> Column:
+def trim(column: str) -> Column:
     """Drop white space of any kind at both ends; Spark's `trim` drops only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.expr(_trimmed(column))
 
 
-def standard_code(text: Column) -> Column:
+def standard_code(column: str) -> Column:
     """A code such as a state's in its canonical form: trimmed and in upper case."""
-    return F.upper(trim(text))
+    return F.upper(trim(column))
 
 
-def read_integer(text: Column) -> Column:
+def read_integer(column: str) -> Column:
     """An optional sign and digits within 64 bits, ignoring padding; `1.0` is not an integer."""
-    trimmed = trim(text)
-    return F.when(text.rlike(_BARE_INTEGER), text.try_cast("bigint")).when(
-        trimmed.rlike(_INTEGER), trimmed.try_cast("bigint")
+    return F.expr(_integer(column))
+
+
+def read_flag(column: str) -> Column:
+    """True if the text reads as 1, false for any other integer, null if it is unreadable."""
+    return F.expr(
+        f"CASE {column} WHEN '1' THEN true WHEN '0' THEN false ELSE {_integer(column)} = 1 END"
     )
 
 
-def read_number(text: Column) -> Column:
+def read_number(column: str) -> Column:
     """A finite decimal number with an optional exponent, ignoring padding."""
-    trimmed = trim(text)
-    return F.when(text.rlike(_BARE_NUMBER), text.try_cast("double")).when(
-        trimmed.rlike(_NUMBER), finite(trimmed.try_cast("double"))
+    text = _trimmed(column)
+    number = f"try_cast({text} AS double)"
+    return F.expr(
+        f"""CASE
+            WHEN {column} RLIKE r'{_BARE_NUMBER}' THEN try_cast({column} AS double)
+            WHEN {text} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf') THEN {number}
+        END"""
     )
 
 
-def read_flag(text: Column) -> Column:
-    """True if the text reads as 1, false for any other integer, null if it is unreadable."""
-    return F.when(text == "1", True).when(text == "0", False).otherwise(read_integer(text) == 1)
+def read_time(column: str) -> Column:
+    """A real local time written exactly as `yyyy-MM-ddTHH:mm:ss`, as a timestamp without zone."""
+    return F.expr(f"if({column} RLIKE r'{_TIME}', try_cast({column} AS timestamp_ntz), NULL)")
 
 
-def read_time(text: Column) -> Column:
-    """A real local time written exactly in `TIME_FORMAT`, as a timestamp without zone."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+def _trimmed(column: str) -> str:
+    return f"btrim({column}, '{WHITE_SPACE}')"
 
 
-def finite(number: Column) -> Column:
-    """The number itself, or null if it is NaN or infinite."""
-    return F.when(F.abs(number) < float("inf"), number)
+def _integer(column: str) -> str:
+    text = _trimmed(column)
+    return f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS bigint), NULL)"

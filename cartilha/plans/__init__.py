@@ -1,5 +1,6 @@
 """The batch jobs, one package per layer or subject.
 
-Every job takes a Spark session, the folder of raw tables and, optionally, the folder of a lake,
-and returns a DataFrame. See `cartilha.sources.lake.Lake` for what the two folders mean.
+Each module holds plain DataFrame transforms and the jobs that apply them. Every job takes a
+Spark session, the folder of raw tables and, optionally, the folder of a lake, and returns a
+DataFrame. See `cartilha.sources.lake.Lake` for what the two folders mean.
 """

@@ -15,11 +15,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
-def build_session(name: str = "cartilha", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with this package's defaults, overridden by `settings`."""
     options = SESSION_SETTINGS | dict(settings or {})
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
@@ -35,9 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.split("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    folder = tempfile.mkdtemp(prefix="cartilha-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartilha-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -45,23 +43,25 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/cartilha-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, where they outlive a lost executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def materialized(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as Parquet, so that later joins know the true size of the rows."""
+    """Compute the rows once into the shared folder, where they outlive a lost executor.
+
+    Unlike a checkpoint, a Parquet copy lets later steps prune columns and see its true size.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def run_together[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together[T, R](
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
+) -> list[R]:
     """Apply a Spark action to independent items at once, so small ones don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
@@ -71,8 +71,7 @@ def run_together[T, R](spark: SparkSession, action: Callable[[T], R], items: Ite
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session has not set itself."""
-    chosen = spark.conf.getAll
-    added = [key for key in settings if key not in chosen]
+    added = [key for key in settings if spark.conf.get(key, None) is None]
     for key in added:
         spark.conf.set(key, settings[key])
     try:

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -20,21 +22,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    system, location = _resolve(spark, path)
-    system.create(location, True).close()
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, which means the same from any working folder."""
     system, location = _resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
-def folders_holding(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """Names of the subfolders of `parent` that hold a file called `marker`."""
-    system, pattern = _resolve(spark, f"{parent}/*/{marker}")
-    return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern) or ())
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths that match a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return [found.getPath().toString() for found in system.globStatus(location) or ()]
+
+
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a folder holds a table: at `NAME.parquet` if that exists, else at `NAME`."""
+    with_suffix = f"{folder}/{name}.parquet"
+    return with_suffix if exists(spark, with_suffix) else f"{folder}/{name}"
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -43,18 +46,48 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a whole folder and marks it once it is complete."""
-    return rows.write.mode("overwrite").options(
-        partitionOverwriteMode="static",
-        **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
+    """A writer that replaces a whole table and marks it once it is complete."""
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
 
 
-def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
+def replacing_partitions(rows: DataFrame, column: str) -> DataFrameWriter:
     """A writer that replaces only the partitions for which it has rows."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy(column)
+
+
+def append_once(
+    rows: DataFrame, folder: str, staging: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Add rows to a Parquet folder exactly once, however often the call is repeated.
+
+    The rows are written to `staging`, which identifies this addition, and the finished files
+    then join the folder. A repeat after a crash finds the marker in `staging` and only brings
+    over the files that are still there. Spark's own stream sink is exactly-once too, but its
+    log hides every file that another writer put into the folder.
+    """
+    spark = rows.sparkSession
+    if not is_complete(spark, staging):
+        replacing(rows).partitionBy(*partition_by).parquet(staging)
+    system, root = _resolve(spark, folder)
+    system.mkdirs(root)
+    path_of = _path_class(spark)
+    depth = len(partition_by)
+    for file in matching(spark, f"{staging}{'/*' * depth}/part-*"):
+        target = path_of("/".join([folder, *file.split("/")[-depth - 1 :]]))
+        system.mkdirs(target.getParent())
+        if not system.rename(path_of(file), target):
+            raise OSError(f"could not add {file} to {folder}")
+
+
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

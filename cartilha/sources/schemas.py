@@ -5,17 +5,6 @@ Raw tables are never read by inference: a year taken from a folder name would co
 their leading zeros matter. Flags and figures arrive as text and are typed by the cleaned layer.
 """
 
-from pyspark.sql.types import (
-    DataType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
-
 PUPIL_COLUMNS = (
     "ano",
     "id_municipio",
@@ -35,56 +24,47 @@ LEVEL_SHARES = tuple(f"proporcao_aluno_nivel_{level}" for level in range(9))
 PUBLISHED_FIGURES = ("taxa_alfabetizacao", "media_portugues", *LEVEL_SHARES)
 
 # Target reports are wide: one column for each target year.
-TARGET_YEARS = range(2024, 2031)
-TARGET_CELLS = {f"meta_alfabetizacao_{year}": year for year in TARGET_YEARS}
-
-
-def _fields(data_type: DataType, *names: str) -> list[StructField]:
-    return [StructField(name, data_type) for name in names]
+TARGET_CELLS = {f"meta_alfabetizacao_{year}": year for year in range(2024, 2031)}
 
 
-def _text(*names: str) -> list[StructField]:
-    return _fields(StringType(), *names)
+def fields(data_type: str, *names: str) -> str:
+    """The part of a DDL schema that gives several columns one type."""
+    return ", ".join(f"{name} {data_type}" for name in names)
 
 
-def _numbers(*names: str) -> list[StructField]:
-    return _fields(DoubleType(), *names)
+def column_names(schema: str) -> list[str]:
+    """The columns of a flat DDL schema, in order."""
+    return [field.split()[0] for field in schema.split(",")]
 
 
-_YEAR = _fields(LongType(), "ano")
+_TARGET_FIGURES = fields("double", "percentual_participacao", *TARGET_CELLS)
 
 RAW_SCHEMAS = {
-    "alunos": StructType(_YEAR + _text(*PUPIL_COLUMNS[1:])),
-    "alunos_streaming": StructType(_YEAR + _text(*SUBMISSION_COLUMNS[1:])),
-    "mensagens_alunos": StructType(
-        _fields(LongType(), "id_mensagem")
-        + _fields(TimestampNTZType(), "ts_publicacao")
-        + _text("uf", "ano", "dados")
-    ),
-    "municipio": StructType(_YEAR + _text("id_municipio", "serie", "rede", *PUBLISHED_FIGURES)),
-    "uf": StructType(
-        _YEAR + _text("sigla_uf", "serie", "rede", "taxa_alfabetizacao", "media_portugues")
-    ),
-    "meta_alfabetizacao_municipio": StructType(
-        _YEAR
-        + _text("id_municipio", "rede")
-        + _numbers("taxa_alfabetizacao")
-        + _text("nivel_alfabetizacao")
-        + _numbers("percentual_participacao", *TARGET_CELLS)
-    ),
-    "meta_alfabetizacao_uf": StructType(
-        _YEAR
-        + _text("sigla_uf", "rede")
-        + _numbers("taxa_alfabetizacao", "percentual_participacao", *TARGET_CELLS)
-    ),
-    "meta_alfabetizacao_brasil": StructType(
-        _YEAR
-        + _text("rede")
-        + _numbers("taxa_alfabetizacao", "percentual_participacao", *TARGET_CELLS)
-    ),
-    "diretorio_municipio": StructType(
-        _text("id_municipio", "nome", "sigla_uf", "nome_uf", "nome_regiao")
-        + _fields(IntegerType(), "capital_uf", "amazonia_legal")
-        + _text("ddd")
-    ),
+    "alunos": f"ano bigint, {fields('string', *PUPIL_COLUMNS[1:])}",
+    "alunos_streaming": f"ano bigint, {fields('string', *SUBMISSION_COLUMNS[1:])}",
+    "mensagens_alunos": """
+        id_mensagem bigint, ts_publicacao timestamp_ntz, uf string, ano string, dados string
+    """,
+    "municipio": f"""
+        ano bigint, id_municipio string, serie string, rede string,
+        {fields("string", *PUBLISHED_FIGURES)}
+    """,
+    "uf": """
+        ano bigint, sigla_uf string, serie string, rede string, taxa_alfabetizacao string,
+        media_portugues string
+    """,
+    "meta_alfabetizacao_municipio": f"""
+        ano bigint, id_municipio string, rede string, taxa_alfabetizacao double,
+        nivel_alfabetizacao string, {_TARGET_FIGURES}
+    """,
+    "meta_alfabetizacao_uf": f"""
+        ano bigint, sigla_uf string, rede string, taxa_alfabetizacao double, {_TARGET_FIGURES}
+    """,
+    "meta_alfabetizacao_brasil": f"""
+        ano bigint, rede string, taxa_alfabetizacao double, {_TARGET_FIGURES}
+    """,
+    "diretorio_municipio": """
+        id_municipio string, nome string, sigla_uf string, nome_uf string, nome_regiao string,
+        capital_uf int, amazonia_legal int, ddd string
+    """,
 }
