@@ -41,6 +41,11 @@ def weighted_squares(value: Column, weight: Column) -> Column:
     return F.when(spread < 0, 0.0).otherwise(F.count(weight) * spread)
 
 
+def logistic(log_odds: Column) -> Column:
+    """The probability that has the given log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def clamp(number: Column, lowest: float, highest: float) -> Column:
     """The number held within two bounds; null stays null."""
     return F.when(number < lowest, lowest).when(number > highest, highest).otherwise(number)

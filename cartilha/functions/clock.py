@@ -1,13 +1,25 @@
-"""Arithmetic on local times without zone.
+"""Arithmetic on assessment years and on local times without zone.
 
 Spark's `date_trunc` and `unix_timestamp` pass through the session's time zone, where a change
 to summer time would shift or swallow an hour. These expressions never leave the local clock.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
+def year_before(column: str, series: WindowSpec) -> Column:
+    """The column's value in exactly `ano` - 1, for series with one row per year; else null."""
+    by_year = series.orderBy("ano")
+    return F.when(F.lag("ano").over(by_year) + 1 == F.col("ano"), F.lag(column).over(by_year))
+
+
+def year_after(column: str, series: WindowSpec) -> Column:
+    """The column's value in exactly `ano` + 1, for series with one row per year; else null."""
+    by_year = series.orderBy("ano")
+    return F.when(F.lead("ano").over(by_year) - 1 == F.col("ano"), F.lead(column).over(by_year))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from start to end, rounded down; negative if the end comes first."""
     return F.floor((end - start).cast("decimal(18,6)")).cast("bigint")

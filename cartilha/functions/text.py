@@ -8,11 +8,21 @@ of the text first and only then casts. All of them take the name of a column.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0           "
-    "     　"
+# The code points with the Unicode White_Space property.
+_WHITE_SPACE_POINTS = (
+    *range(0x09, 0x0E),
+    0x20,
+    0x85,
+    0xA0,
+    0x1680,
+    *range(0x2000, 0x200B),
+    0x2028,
+    0x2029,
+    0x202F,
+    0x205F,
+    0x3000,
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 
 _INTEGER = r"^[+-]?[0-9]++\z"
 _NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -28,6 +38,11 @@ def trim(column: str) -> Column:
     return F.expr(_trimmed(column))
 
 
+def is_blank(column: str) -> Column:
+    """Whether the text is empty or nothing but white space."""
+    return F.col(column).rlike(r"^\p{IsWhite_Space}*+\z")
+
+
 def standard_code(column: str) -> Column:
     """A code such as a state's in its canonical form: trimmed and in upper case."""
     return F.upper(trim(column))

@@ -1,9 +1,8 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
-Nothing here forces a broadcast. A side that Spark estimates to be under the session's
-`spark.sql.autoBroadcastJoinThreshold` is broadcast by Spark itself, and then skew does no harm.
-Beyond that size the heaviest keys are counted and salted, each over as many tasks as its share
-of the rows calls for.
+A side that fits under the session's `spark.sql.autoBroadcastJoinThreshold` is broadcast by Spark
+itself, and then skew does no harm. Beyond that size the heaviest keys are counted and salted,
+each over as many tasks as its share of the rows calls for.
 """
 
 from collections.abc import Sequence
@@ -40,22 +39,40 @@ def prefiltered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return null_safe_join(rows, wanted, wanted.columns, "semi") if fits_broadcast(wanted) else rows
 
 
+def same_partitions(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The part of a table that shares a value of its partition column with the rows.
+
+    The values, one per folder at most, are fetched first so that no other folder is opened.
+    """
+    values = [value for (value,) in rows.select(column).distinct().collect()]
+    shared = F.col(column).isin([value for value in values if value is not None])
+    return table.where(shared | F.col(column).isNull() if None in values else shared)
+
+
 def lookup(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], census: DataFrame | None = None
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+    census: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join rows that may have hot keys to a dimension with one row per key.
+    """A left or inner join of rows that may have hot keys to a dimension with one row per key.
 
     Hot keys are counted in `census`, by default the rows themselves. If those are costly to
     compute twice, pass a cheaper table with about the same spread of keys.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return null_safe_join(left, right, on, how) if match_nulls else left.join(right, on, how)
+
     keys = list(keys)
     if fits_broadcast(dimension):
-        return rows.join(dimension, keys, "left")
+        return join(rows, dimension, keys)
     heavy = _heavy_keys(rows if census is None else census, keys)
-    joined = _scattered(rows, heavy, keys).join(
-        _replicated(dimension, heavy, keys).drop("_pieces"), [*keys, "_salt"], "left"
-    )
-    return joined.drop("_salt")
+    copies = _replicated(dimension, heavy, keys).drop("_pieces")
+    return join(_scattered(rows, heavy, keys), copies, [*keys, "_salt"]).drop("_salt")
 
 
 def fan_out(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,11 +94,12 @@ def fan_out(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFra
 def _heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that would fill over a quarter of an even task, and how many pieces each needs.
 
-    There are fewer than four such keys per shuffle partition, whatever the size of the data.
+    There are fewer than four such keys per shuffle partition, whatever the size of the data,
+    so they can always be broadcast.
     """
     piece = max(rows.count() / (4 * shuffle_width(rows.sparkSession)), 1.0)
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / piece).cast("int").alias("_pieces"))
-    return materialized(sizes.where("_pieces > 1").hint("rebalance"))
+    return F.broadcast(materialized(sizes.where("_pieces > 1").hint("rebalance")))
 
 
 def _scattered(rows: DataFrame, heavy: DataFrame, keys: list[str]) -> DataFrame:

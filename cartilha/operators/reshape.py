@@ -15,13 +15,18 @@ def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
 
 
+def labelled(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+    """The tables stacked, behind a first column that tells which one each row is from."""
+    return stacked(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
 def filled_cells(rows: DataFrame, cells: Mapping[str, int], label: str, value: str) -> DataFrame:
     """One row for each cell of the numeric columns `cells` that is neither null nor NaN.
 
     `cells` maps each column to the integer that stands for it in `label`. Other columns repeat.
     """
-    pairs = ", ".join(f"struct({tag}L AS {label}, {cell} AS {value})" for cell, tag in cells.items())
-    long = rows.selectExpr("*", f"inline(array({pairs}))").drop(*cells)
+    pairs = [f"struct({tag}L AS {label}, {cell} AS {value})" for cell, tag in cells.items()]
+    long = rows.selectExpr("*", f"inline(array({', '.join(pairs)}))").drop(*cells)
     return long.where(f"{value} IS NOT NULL AND NOT isnan({value})")
 
 
@@ -32,4 +37,4 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     """
     records = [dict(zip(column_names(schema), row, strict=True)) for row in rows]
     table = F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(table))
+    return spark.range(1, numPartitions=1).select(F.inline(table)).where(F.lit(bool(records)))

@@ -29,17 +29,12 @@ CHANGE_TYPE = "change_type"
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
 
-def marked(rows: DataFrame, change_type: str) -> DataFrame:
-    """The rows as changes of one type."""
-    return rows.withColumn(CHANGE_TYPE, F.lit(change_type))
-
-
 @dataclass(frozen=True)
 class ChangeLog:
-    """An update replaces, and a delete removes, all earlier rows of its key; null equals null.
+    """An update replaces, and a delete removes, the earlier row of its key; null equals null.
 
     Every `compact_every` versions the table is also written whole, so that readers never have
-    to go further back. Nothing older than the newest snapshot is needed for reading.
+    to go further back.
     """
 
     spark: SparkSession
@@ -49,34 +44,47 @@ class ChangeLog:
     partition_by: Sequence[str] = ()
     compact_every: int = 50
 
-    def latest(self, before: int | None = None) -> int | None:
-        """The newest complete version (below `before`, if given), or None if there is none."""
-        return max(self._versions("changes", before), default=None)
+    def latest(self) -> int | None:
+        """The newest complete version, or None if there is none."""
+        return max(self._versions("changes"), default=None)
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Store the rows as version 0."""
+        self.commit(0, rows.withColumn(CHANGE_TYPE, F.lit(INSERTED)))
 
     def commit(self, version: int, changes: DataFrame) -> None:
-        """Store rows that carry a `change_type`. Repeating a version replaces it."""
-        rows = changes.selectExpr(*column_names(self.schema), CHANGE_TYPE)
-        writer = files.replacing(rows).partitionBy(CHANGE_TYPE, *self.partition_by)
+        """Store rows that carry a `change_type`, one per key. Repeating a version replaces it."""
+        writer = files.replacing(changes).partitionBy(CHANGE_TYPE, *self.partition_by)
         writer.parquet(self._path("changes", version))
-        if version - max(self._versions("snapshots"), default=0) >= self.compact_every:
-            writer = files.replacing(self.read()).partitionBy(*self.partition_by)
+        if version and version % self.compact_every == 0:
+            whole = self._as_of(version + 1, self._versions("snapshots", version))
+            writer = files.replacing(whole).partitionBy(*self.partition_by)
             writer.parquet(self._path("snapshots", version))
 
-    def changes(self, since: int) -> DataFrame:
-        """The rows committed in version `since` and later, with their `change_type`."""
-        versions = [version for version in self._versions("changes") if version >= since]
-        return self._scan(self._folders(versions, INSERTED, UPDATED, DELETED)).drop("version")
+    def changes(self, version: int, *notes: str) -> DataFrame:
+        """The rows committed as a version. `notes` declares further columns that they carried."""
+        schema = ", ".join([self.schema, f"{CHANGE_TYPE} string", *notes])
+        return read_parquet(self.spark, self._path("changes", version), schema)
+
+    def replaced(self, version: int) -> DataFrame:
+        """The earlier rows that a version updated or deleted."""
+        folders = self._folders([version], UPDATED, DELETED)
+        if not folders:
+            return literal_rows(self.spark, [], self.schema)
+        keys = self._scan(folders).select(*self.keys)
+        return null_safe_join(self.read(before=version), keys, self.keys, "semi")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a version."""
-        snapshot = max(self._versions("snapshots", before), default=-1)
+        return self._as_of(before, self._versions("snapshots", before))
+
+    def _as_of(self, before: int | None, snapshots: list[int]) -> DataFrame:
+        snapshot = max(snapshots, default=-1)
         versions = [version for version in self._versions("changes", before) if version > snapshot]
         rows = self._scan(self._folders(versions, INSERTED, UPDATED)).drop(CHANGE_TYPE)
-        if snapshot >= 0:
+        if snapshots:
             base = read_parquet(self.spark, self._path("snapshots", snapshot), self.schema)
             rows = rows.unionByName(base.withColumn("version", F.lit(snapshot)))
-        else:
-            versions = versions[1:]
         if superseding := self._folders(versions, UPDATED, DELETED):
             newest = self._scan(superseding).groupBy(*self.keys).agg(F.max("version").alias("_new"))
             rows = null_safe_join(rows, newest, self.keys, "anti", F.expr("version < _new"))

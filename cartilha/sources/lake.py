@@ -72,6 +72,11 @@ class Lake:
         writer.parquet(self.path(table.layer, table.name))
         return self._read(table)
 
+    def store(self, rows: DataFrame, *path: str) -> DataFrame:
+        """Store rows that no other job builds on, in place of earlier ones, and read them back."""
+        files.replacing(rows).parquet(self.path(*path))
+        return self.spark.read.schema(rows.schema).parquet(self.path(*path))
+
     def _derive(self, table: Table) -> DataFrame:
         return table.derive(self).selectExpr(*table.columns)
 
@@ -86,4 +91,4 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def _clustered(rows: DataFrame, order: list[str]) -> DataFrame:
     """Give each file one sorted range of keys. The row hash lets a hot key span several."""
-    return rows.repartitionByRange(*order, F.hash("*")).sortWithinPartitions(*order)
+    return rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order)
