@@ -52,9 +52,10 @@ def land_year(lake: Lake, source: Source, year: int) -> DataFrame:
 
 
 def adopt_streamed_pupils(lake: Lake) -> None:
-    """Add the submissions landed before this lake existed to its streamed folder, only once."""
+    """Add any submissions landed before this lake existed to its streamed folder, only once."""
     name = STREAMED_PUPILS.name
-    if not _is_own_source(lake, name):
+    files.make_folder(lake.spark, lake.path(BRONZE, name))
+    if files.exists(lake.spark, lake.raw_path(name)) and not _is_own_source(lake, name):
         staging = lake.path("_progress", "adopted_submissions")
         files.append_once(lake.raw(name), lake.path(BRONZE, name), staging, ["ano"])
 

@@ -49,7 +49,7 @@ def consolidate(
 
     State and national targets hang on the municipal target's year, so they are null without it.
     """
-    reported = municipal_targets.selectExpr("* EXCEPT (taxa_alfabetizacao)", "ano_referencia AS ano")
+    reported = municipal_targets.drop("taxa_alfabetizacao").selectExpr("*", "ano_referencia AS ano")
     rows = with_places(indicator, directory, *PLACE_COLUMNS, "capital_uf", "amazonia_legal", "ddd")
     rows = fan_out(rows, published.drop("serie"), INDICATOR_KEY)
     rows = fan_out(rows, reported, INDICATOR_KEY)

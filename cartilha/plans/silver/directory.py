@@ -8,6 +8,7 @@ from cartilha.sources.schemas import RAW_SCHEMAS
 
 # How analytic tables describe a municipality.
 PLACE_COLUMNS = ("nome AS nome_municipio", "sigla_uf", "nome_uf", "nome_regiao")
+TERRITORY = ("nome_regiao", "capital_uf", "amazonia_legal")
 
 DIRECTORY = Table(
     "silver",
@@ -27,7 +28,8 @@ def with_state(rows: DataFrame, directory: DataFrame, census: DataFrame | None =
 
     `census` is as in `lookup`.
     """
-    return lookup(rows, directory.select("id_municipio", "sigla_uf"), ["id_municipio"], census)
+    states = directory.select("id_municipio", "sigla_uf")
+    return lookup(rows, states, ["id_municipio"], census=census)
 
 
 def silver_directory(spark: SparkSession, raw_dir: str, lake_dir: str | None = None) -> DataFrame:

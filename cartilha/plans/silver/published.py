@@ -1,6 +1,9 @@
-"""The publisher's own results for municipalities and states. Rows are typed, never filtered."""
+"""The publisher's own results for municipalities and states."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartilha.functions.text import read_integer, read_number, standard_code
 from cartilha.sources.lake import Lake, Table
@@ -18,6 +21,15 @@ def state_results(raw: DataFrame) -> DataFrame:
     return typed_results(raw).withColumn("sigla_uf", standard_code("sigla_uf"))
 
 
+def published_rates(results: DataFrame, place: str, networks: Iterable[str]) -> DataFrame:
+    """Per known year, place and network, its highest `published_rate` and its `published_rows`."""
+    key = ["ano", place, "rede"]
+    wanted = results.where(F.col("rede").isin(*networks)).dropna(subset=key)
+    return wanted.groupBy(*key).agg(
+        F.max("taxa_alfabetizacao").alias("published_rate"), F.count("*").alias("published_rows")
+    )
+
+
 MUNICIPAL_RESULTS = Table(
     "silver",
     "municipio_tratado",

@@ -1,8 +1,9 @@
 """Cleaned pupils: one typed row per pupil and year, flagged for validity and literacy."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartilha.functions.rates import LITERACY_CUT
 from cartilha.functions.text import read_flag, read_number
@@ -11,6 +12,7 @@ from cartilha.sources.lake import Lake, Table
 
 PUPIL_KEY = ("id_aluno", "ano")
 SCORE = "proficiencia"
+FLAGS = ("presenca", "preenchimento_caderno", "alfabetizado")
 
 # Between rows with the same score the lowest raw text wins, column by column. Since the list
 # covers every other column, the kept row never depends on the order of the input.
@@ -37,7 +39,7 @@ def typed(kept: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     A result is valid if the pupil was present and filled in the booklet. Rows that are invalid,
     or whose validity is unknown, are flagged rather than dropped so that they can be audited.
     """
-    flags = {name: read_flag(name) for name in ("presenca", "preenchimento_caderno", "alfabetizado")}
+    flags = {name: read_flag(name) for name in FLAGS}
     read = kept.withColumns(flags | {"peso_aluno": read_number("peso_aluno")})
     flagged = read.selectExpr(
         "*",
@@ -57,6 +59,11 @@ def clean_pupils(raw: DataFrame, last_tie_breakers: Sequence[str] = ()) -> DataF
     return typed(kept, last_tie_breakers)
 
 
+def in_networks(rows: DataFrame, codes: Iterable[str]) -> DataFrame:
+    """The pupils, or summaries of pupils, that have a year and one of the network codes."""
+    return rows.where(F.col("ano").isNotNull() & F.col("rede").isin(*codes))
+
+
 PUPILS = Table(
     "silver",
     "alunos_tratados",
