@@ -1,7 +1,9 @@
 """Comparing a job's result with a SQL statement of it, run by DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -36,11 +38,14 @@ def run_sql(raw_dir: str | Path, sql: str) -> duckdb.DuckDBPyConnection:
 
 def rows_of(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     """Plain tuples in an order that does not depend on the last bits of a float."""
+    found = map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows)
+    return sorted(found, key=lambda row: [_order(value) for value in row])
 
-    def order(row: tuple) -> list:
-        return [(v is None, round(v, 4) if isinstance(v, float) else v) for v in row]
 
-    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
 
 
 def assert_same_rows(result: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
@@ -64,6 +69,12 @@ def assert_as_stated(result: DataFrame, raw_dir: str | Path, job: str) -> None:
     assert_matches_sql(result, raw_dir, statements()[job])
 
 
+def _order(value: object) -> tuple:
+    if isinstance(value, float):
+        return (1,) if math.isnan(value) else (0, round(value, 4))
+    return (2,) if value is None else (0, value)
+
+
 def _same_value(value: object, other: object, slack: float) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         both_nan = math.isnan(value) and math.isnan(other)
