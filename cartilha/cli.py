@@ -59,7 +59,8 @@ def _options(job: Callable) -> dict[str, object]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
-    flag, usual = f"--{name.replace('_', '-')}", {"default": default, "help": "default: %(default)s"}
+    flag = f"--{name.replace('_', '-')}"
+    usual = {"default": default, "help": "default: %(default)s"}
     match default:
         case Pacing():
             command.add_argument("--batch-files", type=int, help="most input files in one batch")

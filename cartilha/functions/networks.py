@@ -7,7 +7,7 @@ up rows across both counts pupils twice. Always filter to one level first.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartilha.functions.text import trim
+from cartilha.functions.text import is_word
 
 FEDERAL, STATE, MUNICIPAL, PRIVATE = "1", "2", "3", "4"
 ATOMIC = (FEDERAL, STATE, MUNICIPAL, PRIVATE)
@@ -34,8 +34,8 @@ GOVERNMENT_RUN = (FEDERAL, STATE, MUNICIPAL)
 
 def decode_network(column: str) -> Column:
     """The code for a known label, in any case or padding; other text passes as written."""
-    codes = F.map_from_arrays(F.lit(list(LABELS)), F.lit(list(LABELS.values())))
-    return F.coalesce(F.try_element_at(codes, F.lower(trim(column))), column)
+    codes = (F.when(is_word(column, label), code) for label, code in LABELS.items())
+    return F.coalesce(*codes, column)
 
 
 def covering_codes(column: str) -> Column:

@@ -3,19 +3,20 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_broken",
+    "columnNameOfCorruptRecord": "broken",
 }
 
-# A JSON number that Spark would respell on reading, such as 735.80, 7.43e2 or -0.
-_RESPELLED_NUMBER = (
-    r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)|-0(?![0-9])"
-)
+_SPACE = r"[ \t\r\n]*+"
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+
+# Spark respells numbers such as 735.80 or 7.43e2 on reading. These are the ones it leaves alone.
+_PLAIN_NUMBER = r"(?:[0-9]++|(?!0\.000)[0-9]{1,7}+\.[0-9]{1,8}+(?<!0))(?![0-9.eE])"
 
 
 def encode_object(members: Sequence[Column | str]) -> Column:
@@ -23,30 +24,29 @@ def encode_object(members: Sequence[Column | str]) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def decode_object(payload: Column, members: Sequence[str]) -> Column:
-    """The top-level members as a struct of texts; null unless the payload is one JSON object.
+def with_decoded(rows: DataFrame, text: str, members: Sequence[str], name: str) -> DataFrame:
+    """Add the top-level members as a struct of texts; null unless `text` is one JSON object.
 
     `from_json` stops reading after the first value, so it would accept an object followed by
-    anything. Parsing the payload as the first item of a list, ahead of its own checksum, proves
-    that all of it was read. Numbers are put in quotes first, so that the raw layer gets their
-    digits as they were sent.
+    anything. Parsing the text as the first item of a list, ahead of its own checksum, proves
+    that all of it was read.
     """
-    names = "|".join(re.escape(name) for name in members)
-    literal = F.regexp_replace(
-        payload, rf'("(?:{names})"[ \t\r\n]*+:[ \t\r\n]*+)({_RESPELLED_NUMBER})', '$1"$2"'
-    )
-    checksum = F.xxhash64(payload).cast("string")
-    fields = ", ".join(f"`{name}` string" for name in (*members, "_checksum"))
-    parsed = F.from_json(
+    checksum = F.xxhash64(text).cast("string")
+    literal = _numbers_quoted(F.col(text), members)
+    fields = ", ".join(f"`{member}` string" for member in (*members, "_checksum"))
+    envelope = F.from_json(
         F.concat(F.lit('{"items":['), literal, F.lit(',{"_checksum":"'), checksum, F.lit('"}]}')),
-        f"items array<struct<{fields}>>, _broken string",
+        f"items array<struct<{fields}>>, broken string",
         _STRICT_JSON,
     )
+    # Behind a generator the text is parsed once; as a plain column, again for each later filter.
+    parsed = rows.withColumn(name, F.explode(F.array(envelope)))
+    is_whole = F.isnull(f"{name}.broken") & (F.expr(f"get({name}.items, 1)._checksum") == checksum)
+    return parsed.withColumn(name, F.when(is_whole, F.expr(f"get({name}.items, 0)")))
 
-    def whole_object(envelope: Column) -> Column:
-        items = envelope["items"]
-        is_whole = envelope["_broken"].isNull() & (F.get(items, 1)["_checksum"] == checksum)
-        return F.when(is_whole, F.get(items, 0))
 
-    # Binding the envelope to a lambda's argument keeps Spark from parsing it once per use.
-    return F.transform(F.array(parsed), whole_object)[0]
+def _numbers_quoted(text: Column, members: Sequence[str]) -> Column:
+    """Put the members' numbers in quotes if any might lose the digits with which it was sent."""
+    names = "|".join(map(re.escape, members))
+    quoted = F.regexp_replace(text, rf'("(?:{names})"{_SPACE}:{_SPACE})({_NUMBER})', '$1"$2"')
+    return F.when(text.rlike(rf":{_SPACE}(?=[-0-9])(?!{_PLAIN_NUMBER})"), quoted).otherwise(text)

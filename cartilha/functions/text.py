@@ -24,6 +24,7 @@ _WHITE_SPACE_POINTS = (
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 
+_BLANK = r"^\p{IsWhite_Space}*+\z"
 _INTEGER = r"^[+-]?[0-9]++\z"
 _NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -40,7 +41,12 @@ def trim(column: str) -> Column:
 
 def is_blank(column: str) -> Column:
     """Whether the text is empty or nothing but white space."""
-    return F.col(column).rlike(r"^\p{IsWhite_Space}*+\z")
+    return F.expr(f"{column} RLIKE r'{_BLANK}'")
+
+
+def is_word(column: str, word: str) -> Column:
+    """Whether the text is a given word of plain letters, in any case and with any padding."""
+    return F.expr(f"{_trimmed(column)} RLIKE r'(?i)^{word}\\z'")
 
 
 def standard_code(column: str) -> Column:

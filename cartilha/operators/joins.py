@@ -68,6 +68,9 @@ def lookup(
         return null_safe_join(left, right, on, how) if match_nulls else left.join(right, on, how)
 
     keys = list(keys)
+    if not fits_broadcast(dimension):
+        # Spark takes an aggregate to be as large as its input. A stored copy shows the true size.
+        dimension = materialized(dimension)
     if fits_broadcast(dimension):
         return join(rows, dimension, keys)
     heavy = _heavy_keys(rows if census is None else census, keys)

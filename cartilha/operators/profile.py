@@ -38,19 +38,16 @@ def key_uniqueness(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column that counts its nulls and its blank texts, all from a single scan."""
-    types = dict(rows.dtypes)
+    texts = {name for name, data_type in rows.dtypes if data_type == "string"}
+    blanks = {
+        f"_blank_{name}": is_blank(name) if name in texts else F.lit(False) for name in columns
+    }
     counts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count_if({name} IS NULL) AS null_count"),
-            F.count_if(is_blank(name) if types[name] == "string" else F.lit(False)).alias(
-                "blank_count"
-            ),
-        )
+        f"""struct('{name}' AS column_name, count(*) AS row_count,
+            count(*) - count({name}) AS null_count, count_if(_blank_{name}) AS blank_count)"""
         for name in columns
     ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return rows.withColumns(blanks).selectExpr(f"inline(array({', '.join(counts)}))")
 
 
 def distinct_values(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ WITH targeted AS (
         ) AS meta_uf,
         (
             SELECT meta_alfabetizacao FROM silver_national_targets t
-            WHERE t.ano_meta = i.ano AND (t.rede = i.rede OR (t.rede = 'Pública' AND i.rede <> '4'))
+            WHERE t.ano_meta = i.ano
+                AND (t.rede = i.rede OR (t.rede = 'Pública' AND i.rede <> '4'))
             ORDER BY t.rede = 'Pública', ano_referencia DESC NULLS LAST, meta_alfabetizacao DESC
             LIMIT 1
         ) AS meta_brasil

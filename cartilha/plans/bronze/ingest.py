@@ -10,6 +10,7 @@ from cartilha.session import run_together
 from cartilha.sources import files
 from cartilha.sources.lake import Lake
 from cartilha.sources.registry import Source, active_sources
+from cartilha.streaming.feeds import DRAIN, Pacing, append_batches, read_feed
 
 BRONZE = "bronze"
 
@@ -51,13 +52,16 @@ def land_year(lake: Lake, source: Source, year: int) -> DataFrame:
     return lake.spark.read.schema(rows.schema).parquet(folder)
 
 
-def adopt_streamed_pupils(lake: Lake) -> None:
-    """Add any submissions landed before this lake existed to its streamed folder, only once."""
+def adopt_streamed_pupils(lake: Lake, pacing: Pacing = DRAIN) -> None:
+    """Add any submissions that were landed outside this lake to its streamed folder.
+
+    They are read as a stream, so each file is taken once and the lake's own landings stay.
+    """
     name = STREAMED_PUPILS.name
     files.make_folder(lake.spark, lake.path(BRONZE, name))
     if files.exists(lake.spark, lake.raw_path(name)) and not _is_own_source(lake, name):
-        staging = lake.path("_progress", "adopted_submissions")
-        files.append_once(lake.raw(name), lake.path(BRONZE, name), staging, ["ano"])
+        landed = read_feed(lake, name, pacing)
+        append_batches(lake, (BRONZE, name), landed, pacing, partition_by=["ano"], name="adoption")
 
 
 def _is_own_source(lake: Lake, name: str) -> bool:

@@ -18,25 +18,29 @@ FIGURES = ("indicador_alfabetizacao", "participation", "mean_score", "score_spre
 
 _ROWS_PER_TASK = 250_000
 
+# The search ends once no centre moves by more than this many standard deviations.
+_SETTLED = 0.01
+
 
 def with_profiles(municipalities: DataFrame, profiles: int, seed: int) -> DataFrame:
     """Add a `profile`, numbered from 1 by rising mean indicator, to rows with all `FIGURES`."""
-    size = municipalities.count()
-    if size == 0:
+    size, points = municipalities.agg(F.count("*"), F.count_distinct(*FIGURES)).first()
+    clusters = min(profiles, points)
+    if clusters < 2:
         return municipalities.withColumn("profile", F.lit(1))
     stages = [
         VectorAssembler(inputCols=list(FIGURES), outputCol="figures"),
         StandardScaler(inputCol="figures", outputCol="features", withMean=True),
-        KMeans(k=profiles, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster"),
+        KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=100, tol=_SETTLED),
     ]
     # K-means draws its first centres by position, so a seed fixes them only in a fixed layout.
     layout = municipalities.repartition(math.ceil(size / _ROWS_PER_TASK), "id_municipio")
     with cached(layout.sortWithinPartitions("id_municipio")) as training:
         model = Pipeline(stages=stages).fit(training)
     clustered = model.transform(municipalities)
-    means = clustered.groupBy("cluster").agg(*map(F.avg, FIGURES)).collect()
-    order = [row["cluster"] for row in sorted(means, key=lambda row: row[1:])]
-    profile = F.array_position(F.lit(order), F.col("cluster")).cast("int")
+    means = clustered.groupBy("prediction").agg(*map(F.avg, FIGURES)).collect()
+    order = [row["prediction"] for row in sorted(means, key=lambda row: row[1:])]
+    profile = F.array_position(F.lit(order), F.col("prediction")).cast("int")
     return clustered.select(*municipalities.columns, profile.alias("profile"))
 
 

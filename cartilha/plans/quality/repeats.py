@@ -8,7 +8,6 @@ from cartilha.operators.joins import lookup
 from cartilha.operators.profile import versions
 from cartilha.plans.silver.directory import DIRECTORY, with_state
 from cartilha.plans.silver.pupils import PUPIL_KEY, SCORE, scored
-from cartilha.session import materialized
 from cartilha.sources.lake import Lake
 
 
@@ -31,7 +30,7 @@ def repeated_pupils(raw: DataFrame) -> DataFrame:
 
     Few pupils repeat. Finding their keys first keeps all others out of the distinct counts.
     """
-    keys = materialized(raw.groupBy(*PUPIL_KEY).count().where("count > 1").drop("count"))
+    keys = raw.groupBy(*PUPIL_KEY).count().where("count > 1").drop("count")
     repeats = scored(versions(lookup(raw, keys, PUPIL_KEY, "inner", match_nulls=True)))
     straddles_cut = (F.max(SCORE) >= LITERACY_CUT) & (F.min(SCORE) < LITERACY_CUT)
     return repeats.groupBy("ano", "id_aluno").agg(

@@ -1,5 +1,6 @@
 """Reading raw folders as streams, and running a stream until its input is drained."""
 
+import threading
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,9 @@ STATE_SETTINGS = {
 
 _POLL_SECONDS = 0.25
 
+# A query copies the session's settings as it starts, so starts on one session must not overlap.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pacing:
@@ -78,7 +82,7 @@ def for_each_batch(
         writer = writer.trigger(processingTime=f"{_POLL_SECONDS} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with default_settings(lake.spark, STATE_SETTINGS):
+    with _STARTING, default_settings(lake.spark, STATE_SETTINGS):
         query = writer.start()
     try:
         _await_idle(query, pacing.idle_timeout or float("inf"))
@@ -91,14 +95,22 @@ def append_batches(
     path: Sequence[str],
     stream: DataFrame,
     pacing: Pacing,
+    *,
     partition_by: Sequence[str] = (),
     summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    name: str | None = None,
 ) -> DataFrame:
-    """Add each batch, or its summary, exactly once to a folder of the lake, and read that back."""
-    folder, name = lake.path(*path), "/".join(path)
+    """Add each batch, or its summary, exactly once to a folder of the lake, and read that back.
+
+    A second stream into the same folder needs a `name` of its own to keep its progress under.
+    """
+    folder, name = lake.path(*path), name or "/".join(path)
 
     def store(batch: DataFrame, number: int) -> None:
         staging = lake.path("_progress", name, "staged", str(number))
+        if files.is_complete(lake.spark, staging):
+            # A replayed batch is not written again, but must still run for its state to be saved.
+            batch.write.format("noop").mode("append").save()
         files.append_once(summarise(batch), folder, staging, partition_by)
 
     files.make_folder(lake.spark, folder)

@@ -7,6 +7,7 @@ from cartilha.plans.bronze.ingest import STREAMED_PUPILS, adopt_streamed_pupils
 from cartilha.plans.incremental.pooling import STREAM, pooled
 from cartilha.plans.silver.indicator import INDICATOR, municipal_indicator
 from cartilha.plans.silver.pupils import clean_pupils
+from cartilha.session import run_together
 from cartilha.sources.lake import Lake, Table, read_parquet
 from cartilha.sources.schemas import RAW_SCHEMAS
 from cartilha.streaming.feeds import DRAIN, Pacing
@@ -35,6 +36,5 @@ def hybrid_indicator_refresh(
 ) -> DataFrame:
     """Land the pending messages, then store an indicator that counts every pupil once."""
     lake = Lake(spark, raw_dir, lake_dir)
-    adopt_streamed_pupils(lake)
-    land_submissions(lake, pacing)
+    run_together(spark, lambda land: land(lake, pacing), (adopt_streamed_pupils, land_submissions))
     return lake.rebuild(COMBINED_INDICATOR)

@@ -7,7 +7,7 @@ else about it is landed as sent; judging that is the work of the cleaned layer.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.payloads import decode_object
+from cartilha.functions.payloads import with_decoded
 from cartilha.functions.text import read_integer
 from cartilha.operators.reshape import stacked
 from cartilha.plans.bronze.ingest import BRONZE, STREAMED_PUPILS
@@ -28,9 +28,8 @@ def decoded(messages: DataFrame) -> DataFrame:
 
     `ano` is the payload's year as an integer; the attribute of that name is dropped.
     """
-    # Behind a generator a payload is parsed once; a plain column would be again for each filter.
-    payload = F.explode(F.array(decode_object(F.col("dados"), SUBMISSION_COLUMNS)))
-    members = messages.drop("ano").withColumn("payload", payload).select("*", "payload.*")
+    opened = with_decoded(messages.drop("ano"), "dados", SUBMISSION_COLUMNS, "payload")
+    members = opened.select("*", "payload.*")
     reason = F.when(F.isnull("payload"), "not_an_object").when(F.isnull("ano"), "bad_year")
     judged = members.withColumn("ano", read_integer("ano")).withColumn("reason", reason)
     return judged.select(*REJECTION, *SUBMISSION_COLUMNS)

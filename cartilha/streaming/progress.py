@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.arithmetic import percent
-from cartilha.operators.joins import fits_broadcast, lookup, same_partitions
+from cartilha.operators.joins import same_partitions
 from cartilha.operators.reshape import stacked
 from cartilha.plans.silver.pupils import PUPIL_KEY, PUPILS
 from cartilha.session import cached
@@ -38,15 +38,11 @@ def tallies(first_sightings: DataFrame, roster: DataFrame) -> DataFrame:
     """What first sightings add to `received` and `unexpected`, in rows to be summed per place.
 
     Every sighting in a place counts as unexpected, and is taken back if the roster knows the
-    pupil. That needs only an inner join, which can leave the roster unshuffled.
+    pupil. That needs only an inner join, so a small batch leaves the roster unshuffled.
     """
     enrolled = same_partitions(roster, first_sightings, "ano")
     homes = enrolled.withColumnRenamed("id_municipio", "home")
-    if fits_broadcast(first_sightings):
-        known = homes.join(first_sightings, list(PUPIL_KEY))
-    else:
-        known = lookup(first_sightings, homes, PUPIL_KEY, "inner")
-    corrections = known.selectExpr(
+    corrections = homes.join(first_sightings, list(PUPIL_KEY)).selectExpr(
         "ano",
         "coalesce(id_municipio, home) AS id_municipio",
         "if(id_municipio IS NULL, 1L, 0L) AS received",

@@ -1,19 +1,20 @@
 """Publishing pupil rows as submission messages.
 
-Messages are added to `LAKE/topics/mensagens_alunos` in the form in which the broker delivers
-them, so the landing job reads them when it is given `LAKE/topics` as its raw folder.
+Messages are added to `LAKE/bronze/mensagens_alunos` in the form in which the broker delivers
+them, so the landing job reads them when it is given `LAKE/bronze` as its raw folder.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.payloads import encode_object
+from cartilha.plans.bronze.ingest import BRONZE
 from cartilha.plans.silver.directory import DIRECTORY, with_state
 from cartilha.sources import files
 from cartilha.sources.lake import Lake, read_parquet
 from cartilha.sources.schemas import PUPIL_COLUMNS, RAW_SCHEMAS
 
-TOPICS, MESSAGES = "topics", "mensagens_alunos"
+MESSAGES = "mensagens_alunos"
 
 
 def as_events(pupils: DataFrame, directory: DataFrame, submitted: Column) -> DataFrame:
@@ -32,7 +33,7 @@ def publish(lake: Lake, events: DataFrame) -> DataFrame:
 
     Only one publisher may write to a topic at a time.
     """
-    topic, schema = lake.path(TOPICS, MESSAGES), f"{RAW_SCHEMAS[MESSAGES]}, id_aluno string"
+    topic, schema = lake.path(BRONZE, MESSAGES), f"{RAW_SCHEMAS[MESSAGES]}, id_aluno string"
     last_id = 0
     if files.exists(lake.spark, topic):
         earlier = read_parquet(lake.spark, topic, schema)
