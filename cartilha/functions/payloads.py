@@ -31,7 +31,7 @@ def with_decoded(rows: DataFrame, text: str, members: Sequence[str], name: str)
     anything. Parsing the text as the first item of a list, ahead of its own checksum, proves
     that all of it was read.
     """
-    checksum = F.xxhash64(text).cast("string")
+    checksum = F.col("_checksum")
     literal = _numbers_quoted(F.col(text), members)
     fields = ", ".join(f"`{member}` string" for member in (*members, "_checksum"))
     envelope = F.from_json(
@@ -39,10 +39,12 @@ def with_decoded(rows: DataFrame, text: str, members: Sequence[str], name: str)
         f"items array<struct<{fields}>>, broken string",
         _STRICT_JSON,
     )
+    summed = rows.withColumn("_checksum", F.xxhash64(text).cast("string"))
     # Behind a generator the text is parsed once; as a plain column, again for each later filter.
-    parsed = rows.withColumn(name, F.explode(F.array(envelope)))
+    parsed = summed.withColumn(name, F.explode(F.array(envelope)))
     is_whole = F.isnull(f"{name}.broken") & (F.expr(f"get({name}.items, 1)._checksum") == checksum)
-    return parsed.withColumn(name, F.when(is_whole, F.expr(f"get({name}.items, 0)")))
+    decoded = F.when(is_whole, F.expr(f"get({name}.items, 0)"))
+    return parsed.withColumn(name, decoded).drop("_checksum")
 
 
 def _numbers_quoted(text: Column, members: Sequence[str]) -> Column:

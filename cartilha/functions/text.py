@@ -8,25 +8,9 @@ of the text first and only then casts. All of them take the name of a column.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points with the Unicode White_Space property.
-_WHITE_SPACE_POINTS = (
-    *range(0x09, 0x0E),
-    0x20,
-    0x85,
-    0xA0,
-    0x1680,
-    *range(0x2000, 0x200B),
-    0x2028,
-    0x2029,
-    0x202F,
-    0x205F,
-    0x3000,
-)
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
-
-_BLANK = r"^\p{IsWhite_Space}*+\z"
-_INTEGER = r"^[+-]?[0-9]++\z"
-_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_SPACE = r"\p{IsWhite_Space}"
+_INTEGER = r"[+-]?[0-9]++"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Nearly all numbers are bare digits that can neither overflow nor need trimming. Testing for
@@ -34,46 +18,39 @@ _TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _BARE_NUMBER = r"^[0-9]{1,30}+\.?+[0-9]{0,30}+\z"
 
 
-def trim(column: str) -> Column:
-    """Drop white space of any kind at both ends; Spark's `trim` drops only plain spaces."""
-    return F.expr(_trimmed(column))
+def standard_code(column: str) -> Column:
+    """A code such as a state's in upper case, without white space of any kind at its ends."""
+    return F.upper(F.regexp_replace(column, rf"^{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", ""))
 
 
 def is_blank(column: str) -> Column:
     """Whether the text is empty or nothing but white space."""
-    return F.expr(f"{column} RLIKE r'{_BLANK}'")
+    return is_word(column, "")
 
 
 def is_word(column: str, word: str) -> Column:
     """Whether the text is a given word of plain letters, in any case and with any padding."""
-    return F.expr(f"{_trimmed(column)} RLIKE r'(?i)^{word}\\z'")
-
-
-def standard_code(column: str) -> Column:
-    """A code such as a state's in its canonical form: trimmed and in upper case."""
-    return F.upper(trim(column))
+    return F.expr(f"{column} RLIKE r'(?i){_padded(word)}'")
 
 
 def read_integer(column: str) -> Column:
     """An optional sign and digits within 64 bits, ignoring padding; `1.0` is not an integer."""
-    return F.expr(_integer(column))
+    return F.expr(_read(column, _INTEGER, "bigint"))
 
 
 def read_flag(column: str) -> Column:
     """True if the text reads as 1, false for any other integer, null if it is unreadable."""
-    return F.expr(
-        f"CASE {column} WHEN '1' THEN true WHEN '0' THEN false ELSE {_integer(column)} = 1 END"
-    )
+    integer = _read(column, _INTEGER, "bigint")
+    return F.expr(f"CASE {column} WHEN '1' THEN true WHEN '0' THEN false ELSE {integer} = 1 END")
 
 
 def read_number(column: str) -> Column:
     """A finite decimal number with an optional exponent, ignoring padding."""
-    text = _trimmed(column)
-    number = f"try_cast({text} AS double)"
+    number = _read(column, _NUMBER, "double")
     return F.expr(
         f"""CASE
             WHEN {column} RLIKE r'{_BARE_NUMBER}' THEN try_cast({column} AS double)
-            WHEN {text} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf') THEN {number}
+            WHEN abs({number}) < double('inf') THEN {number}
         END"""
     )
 
@@ -83,10 +60,9 @@ def read_time(column: str) -> Column:
     return F.expr(f"if({column} RLIKE r'{_TIME}', try_cast({column} AS timestamp_ntz), NULL)")
 
 
-def _trimmed(column: str) -> str:
-    return f"btrim({column}, '{WHITE_SPACE}')"
+def _padded(form: str) -> str:
+    return rf"^{_SPACE}*+({form}){_SPACE}*+\z"
 
 
-def _integer(column: str) -> str:
-    text = _trimmed(column)
-    return f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS bigint), NULL)"
+def _read(column: str, form: str, data_type: str) -> str:
+    return f"try_cast(regexp_extract({column}, r'{_padded(form)}') AS {data_type})"

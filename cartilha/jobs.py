@@ -17,6 +17,7 @@ from cartilha.plans.bronze.catalog import bronze_register_tables
 from cartilha.plans.bronze.ingest import bronze_batch_ingest, bronze_reload_year
 from cartilha.plans.gold.attainment import gold_state_summary, gold_targets_vs_results
 from cartilha.plans.gold.build import gold_full_build, gold_quality_report
+from cartilha.plans.gold.catalog import register_derived_tables
 from cartilha.plans.gold.evolution import gold_indicator_evolution
 from cartilha.plans.gold.export import gold_indicator_export
 from cartilha.plans.incremental.indicator import refresh_indicator_incrementally
@@ -98,6 +99,7 @@ SUBJECTS = {
         gold_quality_report,
         gold_state_summary,
         gold_targets_vs_results,
+        register_derived_tables,
     ),
     "Whole refresh": (end_to_end_refresh,),
     "Streaming": (

@@ -10,7 +10,7 @@ from cartilha.plans.gold.attainment import against_targets
 from cartilha.plans.gold.evolution import LATER, evolution
 from cartilha.plans.silver.directory import DIRECTORY, with_places
 from cartilha.plans.silver.indicator import INDICATOR
-from cartilha.plans.silver.targets import MUNICIPAL_TARGETS, municipal_network_targets
+from cartilha.plans.silver.targets import MUNICIPAL_TARGETS, network_targets
 from cartilha.session import materialized
 from cartilha.sources.lake import Lake
 
@@ -37,7 +37,7 @@ def revisions(targets: DataFrame) -> DataFrame:
 
 def trajectories(indicator: DataFrame, targets: DataFrame, year: int = LATER) -> DataFrame:
     """For each target after `year`, the yearly gain it needs and where the last gain leads."""
-    future = municipal_network_targets(targets).where(F.col("ano_meta") > year)
+    future = network_targets(targets).where(F.col("ano_meta") > year)
     rows = evolution(indicator, year - 1, year).join(future, "id_municipio")
     latest, target = F.col(f"indicador_{year}"), F.col("meta_alfabetizacao")
     years_left = F.col("ano_meta") - year

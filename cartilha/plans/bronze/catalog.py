@@ -1,4 +1,4 @@
-"""Making the raw folders queryable by name, as external tables of the Spark catalog."""
+"""Making the raw folders queryable by name."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
@@ -6,56 +6,29 @@ from pyspark.sql.types import LongType, StructField, StructType
 from cartilha.operators.reshape import stacked
 from cartilha.plans.bronze.ingest import BRONZE, STREAMED_PUPILS, adopt_streamed_pupils, land_source
 from cartilha.session import run_together
-from cartilha.sources import files
+from cartilha.sources.catalog import ensure_database, register_folder
 from cartilha.sources.lake import Lake
 from cartilha.sources.registry import Source, active_sources
 from cartilha.sources.schemas import RAW_SCHEMAS
 
 
-def register_folder(
-    spark: SparkSession, table: str, folder: str, schema: StructType, partition_column: str | None
-) -> None:
-    """Point an external table at a Parquet folder, in place of any earlier registration.
-
-    No file is copied, and dropping the table later leaves the files. A managed table of the
-    same name is refused, because dropping that would take its data with it.
-    """
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table")
-        spark.sql(f"DROP TABLE {table}")
-    # Years come from folder names, which don't say how wide an integer they are.
-    columns = [StructField("ano", LongType()) if each.name == "ano" else each for each in schema]
-    layout = f"PARTITIONED BY (`{partition_column}`)" if partition_column else ""
-    spark.sql(
-        f"CREATE TABLE {table} ({StructType(columns).toDDL()}) USING parquet {layout} "
-        f"LOCATION {_location(spark, folder)}"
-    )
-    if partition_column:
-        spark.catalog.recoverPartitions(table)
-
-
-def _location(spark: SparkSession, folder: str) -> str:
-    escaped = files.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
 def _land(lake: Lake, source: Source) -> StructType:
-    if source != STREAMED_PUPILS:
-        return land_source(lake, source).schema
-    adopt_streamed_pupils(lake)
-    return StructType.fromDDL(RAW_SCHEMAS[source.name])
+    if source == STREAMED_PUPILS:
+        adopt_streamed_pupils(lake)
+        return StructType.fromDDL(RAW_SCHEMAS[source.name])
+    # A source's years may come from folder names, which don't say how wide an integer they are.
+    year, landed = StructField("ano", LongType()), land_source(lake, source)
+    return StructType([year if field.name == "ano" else field for field in landed.schema])
 
 
 def _land_and_register(lake: Lake, source: Source, database: str) -> DataFrame:
     schema = _land(lake, source)
-    table = f"{database}.{source.name}"
-    column = source.partition_column if source.partition_column in schema.names else None
-    register_folder(lake.spark, table, lake.path(BRONZE, source.name), schema, column)
+    split = [name for name in schema.names if name == source.partition_column]
+    table, folder = f"{database}.{source.name}", lake.path(BRONZE, source.name)
     year = "ano" if "ano" in schema.names else "bigint(NULL)"
-    return lake.spark.table(table).selectExpr(
+    return register_folder(lake.spark, table, folder, schema.toDDL(), split).selectExpr(
         f"'{source.name}' AS table_name",
-        f"{column is not None} AS is_partitioned",
+        f"{bool(split)} AS is_partitioned",
         "count(*) AS row_count",
         f"min({year}) AS first_year",
         f"max({year}) AS last_year",
@@ -75,15 +48,11 @@ def bronze_register_tables(
     Wherever batch pupils are registered, streamed pupils get a table of their own beside them.
     Returns each table's size and span of years, read through the catalog.
     """
-    if not database.isidentifier():
-        raise ValueError(f"{database!r} is not a plain database name")
     lake = Lake(spark, raw_dir, lake_dir)
     sources = active_sources(registry)
     if "alunos" in sources:
         sources[STREAMED_PUPILS.name] = STREAMED_PUPILS
-    # The database gets an empty folder of its own, since dropping a database drops its folder.
-    home = _location(spark, lake.path("_catalog", database))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
+    ensure_database(lake, database)
     return stacked(
         run_together(spark, lambda each: _land_and_register(lake, each, database), sources.values())
     )

@@ -7,17 +7,19 @@ from cartilha.functions.arithmetic import gap, percent, rounded
 from cartilha.functions.networks import MUNICIPAL
 from cartilha.plans.silver.directory import DIRECTORY, PLACE_COLUMNS, with_places
 from cartilha.plans.silver.indicator import INDICATOR
-from cartilha.plans.silver.targets import MUNICIPAL_TARGETS, municipal_network_targets
+from cartilha.plans.silver.targets import MUNICIPAL_TARGETS, network_targets
 from cartilha.sources.lake import Lake, Table
 
 
-def against_targets(indicator: DataFrame, targets: DataFrame) -> DataFrame:
-    """The municipal-network results that have a target in force for their own year.
+def against_targets(
+    indicator: DataFrame, targets: DataFrame, network: str = MUNICIPAL
+) -> DataFrame:
+    """The results of one network that have a target in force for their own year.
 
     A result without a rate stays, and counts as not having met its target.
     """
-    due = municipal_network_targets(targets).withColumnRenamed("ano_meta", "ano")
-    results = indicator.where(F.col("rede") == MUNICIPAL).join(due, ["ano", "id_municipio"])
+    due = network_targets(targets, network).withColumnRenamed("ano_meta", "ano")
+    results = indicator.where(F.col("rede") == network).join(due, ["ano", "id_municipio"])
     result, target = F.col("indicador_alfabetizacao"), F.col("meta_alfabetizacao")
     return results.withColumns(
         {"diferenca_meta": gap(result, target), "atingiu_meta": (result >= target).eqNullSafe(True)}

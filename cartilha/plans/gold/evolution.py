@@ -13,8 +13,10 @@ from cartilha.sources.lake import Lake, Table
 EARLIER, LATER = 2023, 2024
 
 
-def evolution(indicator: DataFrame, earlier: int = EARLIER, later: int = LATER) -> DataFrame:
-    """One row per municipality whose own network has a rate in both years.
+def evolution(
+    indicator: DataFrame, earlier: int = EARLIER, later: int = LATER, network: str = MUNICIPAL
+) -> DataFrame:
+    """One row per municipality in which the network has a rate in both years.
 
     The rates are in `indicador_YEAR`. One aggregation sets them side by side, so the indicator
     is read once and needs no join with itself.
@@ -22,7 +24,7 @@ def evolution(indicator: DataFrame, earlier: int = EARLIER, later: int = LATER)
     year, value = F.col("ano"), F.col("indicador_alfabetizacao")
     names = {each: f"indicador_{each}" for each in (earlier, later)}
     pairs = (
-        indicator.where((F.col("rede") == MUNICIPAL) & year.isin(earlier, later))
+        indicator.where((F.col("rede") == network) & year.isin(earlier, later))
         .groupBy("id_municipio")
         .agg(*(F.max(F.when(year == each, value)).alias(name) for each, name in names.items()))
         .dropna()

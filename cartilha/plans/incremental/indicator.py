@@ -1,32 +1,40 @@
 """Keeping a stored indicator in step with a changing table of pupils, version by version."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.rates import SUMS, rate
-from cartilha.operators.joins import null_safe_join, prefiltered
+from cartilha.operators.joins import null_safe_join, prefiltered, same_partitions
 from cartilha.operators.reshape import labelled, stacked
 from cartilha.plans.incremental.upsert import apply_submissions, current_pupils
 from cartilha.plans.silver.indicator import INDICATOR, INDICATOR_KEY, municipal_indicator
-from cartilha.session import materialized
+from cartilha.session import cached
 from cartilha.sources.changelog import CHANGE_TYPE, DELETED, INSERTED, UPDATED, ChangeLog
 from cartilha.sources.lake import Lake
 
 
-def indicator_changes(pupils: ChangeLog, indicator: ChangeLog, version: int) -> DataFrame:
+@contextmanager
+def indicator_changes(pupils: ChangeLog, indicator: ChangeLog, version: int) -> Iterator[DataFrame]:
     """The new figures, with a `change_type`, of the groups that a version of the pupils touches.
 
     A group that only gains pupils adds their sums to its stored ones, so no earlier pupil is
     read for it. A group that loses a row is counted afresh, because taking a weight back out of
     a floating-point sum would leave a residue that grows with every version.
     """
-    shrunk = materialized(pupils.replaced(version).select(*INDICATOR_KEY).distinct())
-    parts = {
-        "stored": indicator.read(before=version).select(*INDICATOR_KEY, *SUMS),
-        "gained": municipal_indicator(pupils.changes(version)),
-        "shrunk": shrunk,
-        "recounted": municipal_indicator(prefiltered(pupils.read(before=version + 1), shrunk)),
-    }
+    with cached(pupils.replaced(version).select(*INDICATOR_KEY).distinct()) as shrunk:
+        remaining = same_partitions(pupils.read(before=version + 1), shrunk, "ano")
+        yield _combined(
+            stored=indicator.read(before=version).select(*INDICATOR_KEY, *SUMS),
+            gained=municipal_indicator(pupils.changes(version)),
+            shrunk=shrunk,
+            recounted=municipal_indicator(prefiltered(remaining, shrunk)),
+        )
+
+
+def _combined(**parts: DataFrame) -> DataFrame:
     part = F.col("part")
     has = {name: F.bool_or(part == name) for name in parts}
     sums = {
@@ -84,5 +92,6 @@ def refresh_indicator_incrementally(
     newest = apply_submissions(pupils, lake.raw("alunos_streaming"))
     pending = range(indicator.latest() + 1, newest + 1)
     for version in pending:
-        indicator.commit(version, indicator_changes(pupils, indicator, version))
+        with indicator_changes(pupils, indicator, version) as changes:
+            indicator.commit(version, changes)
     return before_and_after(indicator, pending)

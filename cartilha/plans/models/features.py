@@ -10,7 +10,7 @@ from cartilha.functions.rates import carries_weight
 from cartilha.plans.silver.directory import DIRECTORY, TERRITORY, with_places
 from cartilha.plans.silver.indicator import municipal_indicator
 from cartilha.plans.silver.pupils import PUPILS, in_networks
-from cartilha.plans.silver.targets import MUNICIPAL_TARGETS, municipal_network_targets
+from cartilha.plans.silver.targets import MUNICIPAL_TARGETS, network_targets
 from cartilha.sources.lake import Lake, Table
 
 
@@ -35,7 +35,7 @@ def with_previous_indicator(rows: DataFrame) -> DataFrame:
 
 def with_next_target(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Add the target in force for each municipality's following year."""
-    due = municipal_network_targets(targets).selectExpr(
+    due = network_targets(targets).selectExpr(
         "ano_meta - 1 AS ano", "id_municipio", "meta_alfabetizacao AS next_target"
     )
     return rows.join(due, ["ano", "id_municipio"], "left")

@@ -14,9 +14,9 @@ from cartilha.sources.lake import Lake
 
 def forecasts(signals: DataFrame, year: int) -> DataFrame:
     """The rows of `year` with a `forecast`, learned from the step that led up to that year."""
-    result = F.col("indicador_alfabetizacao")
-    model = fit(signals.where(F.col("ano") < year), SIGNALS, F.col("next_indicator") - result)
-    forecast = rounded(clamp(result + model.total(), 0.0, 100.0))
+    level = F.col("level")
+    model = fit(signals.where(F.col("ano") < year), SIGNALS, F.col("next_indicator") - level)
+    forecast = rounded(clamp(level + model.total(), 0.0, 100.0))
     return signals.where(F.col("ano") == year).withColumn("forecast", forecast)
 
 

@@ -34,7 +34,7 @@ def risk_cases(signals: DataFrame, targets: DataFrame) -> DataFrame:
     target = F.col("next_target")
     cases = with_next_target(signals, targets).where(target.isNotNull())
     distances = {name: F.col(name) for name in SIGNALS}
-    distances["target_gap"] = clamp(target - F.col("indicador_alfabetizacao"), -100.0, 100.0)
+    distances["target_gap"] = clamp(target - F.col("level"), -100.0, 100.0)
     factors = {name: distance * F.sqrt("reliability") for name, distance in distances.items()}
     return cases.withColumns(factors | {"missed": F.col("next_indicator") < target})
 

@@ -1,22 +1,25 @@
-"""What one year's figures say about where a municipality's indicator goes next.
+"""What a municipality's figures so far say about where its indicator goes next.
 
-Most networks are small, so much of a year's result is chance, and the next result tends to move
-back toward steadier estimates. Each signal is the distance, in points, to one such estimate. The
-models learn how far to follow each.
+Most networks are small, so much of a year's result is chance. The models therefore start from a
+`level` that blends in the year before, and learn how far to move from there toward steadier
+estimates. Each signal is the distance, in points, to one such estimate.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.arithmetic import clamp, logistic
-from cartilha.functions.clock import year_after
+from cartilha.functions.clock import year_after, year_before
 from cartilha.functions.rates import LITERACY_CUT
 from cartilha.operators.joins import lookup
-from cartilha.plans.models.features import score_statistics, with_previous_indicator
+from cartilha.plans.models.features import score_statistics
 from cartilha.plans.silver.directory import with_places
 from cartilha.session import materialized
 
-SIGNALS = ("score_pull", "history_pull", "state_pull", "small_sample_pull")
+SIGNALS = ("score_pull", "state_pull", "small_sample_pull")
+
+# The level takes back this share of a change that the rest of the state did not have.
+_SMOOTHING = 1 / 3
 
 # With this many valid pupils, half of a result's distance from its state's is put down to chance.
 _HALF_TRUSTED_AT = 20.0
@@ -26,31 +29,41 @@ _PROBIT_SCALE = 1.702
 
 
 def yearly_signals(pupils: DataFrame, directory: DataFrame, year: int) -> DataFrame:
-    """The rated municipalities of `year` and the year before, with signals and `reliability`.
+    """The rated municipalities of `year` and the year before: `level`, `reliability`, signals.
 
     `next_indicator` is the outcome to learn or to be judged by; no other column looks ahead.
     """
-    history = with_previous_indicator(
-        score_statistics(pupils.where(F.col("ano").between(year - 2, year + 1)))
+    rated = _rated(pupils, year)
+    placed = materialized(with_places(rated, directory, "sigla_uf", "capital_uf", "amazonia_legal"))
+    states = placed.groupBy("ano", "sigla_uf").agg(
+        F.avg("result").alias("state_result"), F.avg("change").alias("state_change")
     )
-    outcome = year_after("indicador_alfabetizacao", Window.partitionBy("id_municipio"))
-    result = F.col("indicador_alfabetizacao")
-    rated = history.withColumn("next_indicator", outcome).where(
-        F.col("ano").between(year - 1, year) & result.isNotNull()
+    valid_pupils = F.expr("qtd_alunos * participation / 100")
+    margin = F.expr(f"try_divide(mean_score - {LITERACY_CUT}, score_spread)")
+    own_change = F.expr("zeroifnull(change - state_change)")
+    return (
+        lookup(placed, states, ["ano", "sigla_uf"], match_nulls=True)
+        .withColumn("level", F.col("result") - _SMOOTHING * own_change)
+        .withColumn("reliability", valid_pupils / (valid_pupils + _HALF_TRUSTED_AT))
+        .withColumns(
+            {
+                "score_pull": 100 * logistic(_PROBIT_SCALE * margin) - F.col("result"),
+                "state_pull": F.expr("state_result - level"),
+                "small_sample_pull": F.expr("(state_result - level) * (1 - reliability)"),
+            }
+        )
+        .fillna(0.0, list(SIGNALS))
     )
-    placed = materialized(with_places(rated, directory, "sigla_uf", "capital_uf", "amazonia_legal"))
-    states = placed.groupBy("ano", "sigla_uf").agg(F.avg(result).alias("state_mean"))
-
-    valid_pupils = F.col("qtd_alunos") * F.col("participation") / 100
-    reliability = valid_pupils / (valid_pupils + _HALF_TRUSTED_AT)
-    margin = F.try_divide(F.col("mean_score") - LITERACY_CUT, "score_spread")
-    state_pull = F.col("state_mean") - result
-    pulls = {
-        "score_pull": 100 * logistic(_PROBIT_SCALE * margin) - result,
-        "history_pull": F.col("previous_indicator") - result,
-        "state_pull": state_pull,
-        "small_sample_pull": state_pull * (1 - reliability),
+
+
+def _rated(pupils: DataFrame, year: int) -> DataFrame:
+    """Rates are held to 0 to 100 here, since negative weights can push one arbitrarily far out."""
+    statistics = score_statistics(pupils.where(F.col("ano").between(year - 2, year + 1)))
+    results = statistics.withColumn("result", clamp(F.col("indicador_alfabetizacao"), 0.0, 100.0))
+    series = Window.partitionBy("id_municipio")
+    neighbours = {
+        "change": F.col("result") - year_before("result", series),
+        "next_indicator": year_after("result", series),
     }
-    bounded = {name: clamp(pull, -100.0, 100.0) for name, pull in pulls.items()}
-    signals = lookup(placed, states, ["ano", "sigla_uf"], match_nulls=True)
-    return signals.withColumns(bounded | {"reliability": reliability}).fillna(0.0, list(SIGNALS))
+    wanted = F.col("ano").between(year - 1, year) & F.isnotnull("result")
+    return results.withColumns(neighbours).where(wanted)

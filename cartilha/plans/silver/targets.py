@@ -30,9 +30,9 @@ def targets_in_force(targets: DataFrame, *place: str) -> DataFrame:
     return best_per_key(targets.select(*keys, *PRECEDENCE), keys, PRECEDENCE)
 
 
-def municipal_network_targets(targets: DataFrame) -> DataFrame:
-    """The target in force for each municipality's own schools, per target year."""
-    own = targets_in_force(targets.where(F.col("rede") == MUNICIPAL), "id_municipio")
+def network_targets(targets: DataFrame, network: str = MUNICIPAL) -> DataFrame:
+    """The target in force for one network, per municipality and target year."""
+    own = targets_in_force(targets.where(F.col("rede") == network), "id_municipio")
     return own.select("id_municipio", "ano_meta", "meta_alfabetizacao")
 
 

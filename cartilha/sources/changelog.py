@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import null_safe_join
+from cartilha.operators.joins import null_safe_join, same_partitions
 from cartilha.operators.reshape import literal_rows
 from cartilha.sources import files
 from cartilha.sources.lake import read_parquet
@@ -71,8 +71,10 @@ class ChangeLog:
         folders = self._folders([version], UPDATED, DELETED)
         if not folders:
             return literal_rows(self.spark, [], self.schema)
-        keys = self._scan(folders).select(*self.keys)
-        return null_safe_join(self.read(before=version), keys, self.keys, "semi")
+        earlier, keys = self.read(before=version), self._scan(folders).select(*self.keys)
+        for column in set(self.partition_by) & set(self.keys):
+            earlier = same_partitions(earlier, keys, column)
+        return null_safe_join(earlier, keys, self.keys, "semi")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a version."""

@@ -5,23 +5,14 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartilha.session import default_settings
+from cartilha.session import default_settings, is_local
 from cartilha.sources import files
 from cartilha.sources.lake import Lake
 from cartilha.sources.schemas import RAW_SCHEMAS
 
-# Without a watermark, state lasts as long as the collection. RocksDB keeps it on disk instead of
-# on the heap and saves only each batch's changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _POLL_SECONDS = 0.25
 
 # A query copies the session's settings as it starts, so starts on one session must not overlap.
@@ -82,7 +73,7 @@ def for_each_batch(
         writer = writer.trigger(processingTime=f"{_POLL_SECONDS} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with _STARTING, default_settings(lake.spark, STATE_SETTINGS):
+    with _STARTING, default_settings(lake.spark, _stream_settings(lake.spark)):
         query = writer.start()
     try:
         _await_idle(query, pacing.idle_timeout or float("inf"))
@@ -119,6 +110,26 @@ def append_batches(
     return lake.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for streams, whose state lasts as long as the collection.
+
+    RocksDB keeps that state off the heap and saves only each batch's changes.
+    """
+    setting, package = "spark.sql.streaming", "org.apache.spark.sql.execution.streaming"
+    settings = {
+        f"{setting}.stateStore.providerClass": f"{package}.state.RocksDBStateStoreProvider",
+        f"{setting}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # On one machine, Spark's 200 state stores and its way of renaming files cost more than
+        # the data does.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings[f"{setting}.checkpointFileManagerClass"] = (
+            f"{package}.checkpointing.FileSystemBasedCheckpointFileManager"
+        )
+    return settings
+
+
 def _await_idle(query: StreamingQuery, timeout: float) -> None:
     last_seen, last_busy = None, time.monotonic()
     while not query.awaitTermination(_POLL_SECONDS):

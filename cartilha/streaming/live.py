@@ -60,7 +60,8 @@ def stream_live_indicator(
 
     def store(batch: DataFrame, number: int) -> None:
         pupils.commit(number, batch)
-        indicator.commit(number, flagged(indicator_changes(pupils, indicator, number), targets))
+        with indicator_changes(pupils, indicator, number) as groups:
+            indicator.commit(number, flagged(groups, targets))
 
     changes = pupil_changes(read_feed(lake, "alunos_streaming", pacing))
     for_each_batch(lake, "live/indicador", changes, store, pacing)

@@ -37,7 +37,7 @@ READINGS = {
         **dict.fromkeys(["2024-10-06 10:00:00", "2024-10-06T10:00:00Z", "2024-10-06T10:00:00\n"]),
     },
     text.standard_code: {"\t ac\xa0": "AC", "Pará": "PARÁ", "a c": "A C", None: None},
-    text.is_blank: {"": True, " \t\xa0": True, text.WHITE_SPACE: True, " 0": False},
+    text.is_blank: {"": True, " \t\xa0\x85\N{IDEOGRAPHIC SPACE}": True, " 0": False},
     decode_network: {
         " Federal\xa0": "1",
         "estadual": "2",

@@ -148,7 +148,8 @@ def test_replayed_pupils_land_exactly_as_they_were(spark, odd_dir, lake_dir):
     attributes = f"SELECT sigla_uf AS uf, ano::VARCHAR AS ano, id_aluno {chosen}"
     assert_matches_sql(events.drop("dados"), odd_dir, attributes)
     landed = stream_land_submissions(spark, f"{lake_dir}/bronze", lake_dir)
-    assert_matches_sql(landed, odd_dir, f"SELECT a.*, '2025-12-01T08:00:00' AS ts_submissao {chosen}")
+    originals = f"SELECT a.*, '2025-12-01T08:00:00' AS ts_submissao {chosen}"
+    assert_matches_sql(landed, odd_dir, originals)
 
 
 @pytest.mark.parametrize("limit", [20, 10_000])
