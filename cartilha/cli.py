@@ -63,9 +63,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     usual = {"default": default, "help": "default: %(default)s"}
     match default:
         case Pacing():
-            command.add_argument("--batch-files", type=int, help="most input files in one batch")
-            _add_option(command, "batch_bytes", default.batch_bytes)
-            _add_option(command, "idle_timeout", default.idle_timeout)
+            pacing = command.add_argument_group("pacing", inspect.getdoc(Pacing))
+            pacing.add_argument("--batch-files", type=int, default=default.batch_files)
+            pacing.add_argument("--batch-bytes", type=int, default=default.batch_bytes)
+            pacing.add_argument("--idle-timeout", type=float, default=default.idle_timeout)
         case Mapping():
             command.add_argument(flag, type=_year_and_rate, nargs="+", metavar="YEAR=RATE", **usual)
         case tuple():

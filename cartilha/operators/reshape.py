@@ -37,4 +37,4 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     """
     records = [dict(zip(column_names(schema), row, strict=True)) for row in rows]
     table = F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(table)).where(F.lit(bool(records)))
+    return spark.range(1, numPartitions=1).select(F.inline(table)).limit(len(records))

@@ -92,7 +92,7 @@ def change_by_cell(
 def inequality_decomposition(
     spark: SparkSession, raw_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Split each year's score variance into the shares between regions, states, ... and pupils."""
+    """Split each year's score variance over six nested levels, from regions down to pupils."""
     lake = Lake(spark, raw_dir, lake_dir)
     return variance_by_level(lake.get(PUPILS), lake.get(DIRECTORY))
 

@@ -1,5 +1,6 @@
 """Landing batch sources in the raw layer, with no value changed and no row left out."""
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from cartilha.sources.lake import Lake
 from cartilha.sources.registry import Source, active_sources
 from cartilha.streaming.feeds import DRAIN, Pacing, append_batches, read_feed
 
+log = logging.getLogger(__name__)
+
 BRONZE = "bronze"
 
 # Streamed pupils have a raw folder of their own, so that the origin of every row stays known.
@@ -29,6 +32,7 @@ def land_source(lake: Lake, source: Source) -> DataFrame:
         files.replacing_partitions(rows, source.partition_column).parquet(folder)
     else:
         files.replacing(rows).parquet(folder)
+    log.info("landed %s with the columns %s", source.name, ", ".join(rows.columns))
     return lake.spark.read.schema(rows.schema).parquet(folder)
 
 

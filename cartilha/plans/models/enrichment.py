@@ -7,7 +7,8 @@ from pyspark.sql.types import NumericType
 from cartilha.functions.arithmetic import percent
 from cartilha.functions.networks import ATOMIC, PRIVATE, STATE
 from cartilha.plans.gold.evolution import LATER
-from cartilha.plans.models.linear import LinearModel, report_accuracy
+from cartilha.plans.models.linear import LinearModel
+from cartilha.plans.models.reports import report_accuracy
 from cartilha.plans.models.risk import RISK_FACTORS, risk_cases, risk_quality, with_risk
 from cartilha.plans.models.signals import yearly_signals
 from cartilha.plans.silver.directory import DIRECTORY

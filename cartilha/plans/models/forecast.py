@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.arithmetic import clamp, rounded
 from cartilha.plans.gold.evolution import LATER
-from cartilha.plans.models.linear import fit, report_accuracy
+from cartilha.plans.models.linear import fit
+from cartilha.plans.models.reports import report_accuracy
 from cartilha.plans.models.signals import SIGNALS, yearly_signals
 from cartilha.plans.silver.directory import DIRECTORY
 from cartilha.plans.silver.pupils import PUPILS

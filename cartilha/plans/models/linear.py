@@ -1,6 +1,5 @@
 """Fitting linear and logistic models with MLlib, and applying them as column expressions."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,9 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.session import cached
-from cartilha.sources.lake import Lake
-
-log = logging.getLogger(__name__)
 
 # The ridge penalty weighs as much as this many rows. It steadies small fits and fades in large.
 _PENALTY_ROWS = 3.0
@@ -61,14 +57,5 @@ def fit(rows: DataFrame, factors: Sequence[str], outcome: Column) -> LinearModel
     return LinearModel(model.intercept, means, slopes)
 
 
-def report_accuracy(lake: Lake, name: str, scores: DataFrame) -> DataFrame:
-    """Store the few rows that judge a model as `reports/NAME`, and write them to the log."""
-    stored = lake.store(scores, "reports", name)
-    if log.isEnabledFor(logging.INFO):
-        for row in stored.collect():
-            log.info("%s: %s", name, row.asDict())
-    return stored
-
-
 def _centred(factor: str, mean: float) -> Column:
     return F.zeroifnull(F.col(factor) - mean)

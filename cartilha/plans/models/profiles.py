@@ -1,7 +1,5 @@
 """Profiles of educational vulnerability, found by k-means over four standardised figures."""
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -16,7 +14,7 @@ from cartilha.sources.lake import Lake
 
 FIGURES = ("indicador_alfabetizacao", "participation", "mean_score", "score_spread")
 
-_ROWS_PER_TASK = 250_000
+_FEWEST_TASKS, _ROWS_PER_TASK = 4, 250_000
 
 # The search ends once no centre moves by more than this many standard deviations.
 _SETTLED = 0.01
@@ -34,7 +32,7 @@ def with_profiles(municipalities: DataFrame, profiles: int, seed: int) -> DataFr
         KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=100, tol=_SETTLED),
     ]
     # K-means draws its first centres by position, so a seed fixes them only in a fixed layout.
-    layout = municipalities.repartition(math.ceil(size / _ROWS_PER_TASK), "id_municipio")
+    layout = municipalities.repartition(_FEWEST_TASKS + size // _ROWS_PER_TASK, "id_municipio")
     with cached(layout.sortWithinPartitions("id_municipio")) as training:
         model = Pipeline(stages=stages).fit(training)
     clustered = model.transform(municipalities)

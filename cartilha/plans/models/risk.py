@@ -14,7 +14,8 @@ from cartilha.operators.evaluation import ranking_quality
 from cartilha.plans.gold.attainment import against_targets
 from cartilha.plans.gold.evolution import LATER
 from cartilha.plans.models.features import with_next_target, with_previous_indicator
-from cartilha.plans.models.linear import LinearModel, fit, report_accuracy
+from cartilha.plans.models.linear import LinearModel, fit
+from cartilha.plans.models.reports import report_accuracy
 from cartilha.plans.models.signals import SIGNALS, yearly_signals
 from cartilha.plans.silver.directory import DIRECTORY
 from cartilha.plans.silver.indicator import INDICATOR

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +14,8 @@ from cartilha.session import scratch_folder
 from cartilha.sources import files
 from cartilha.sources.schemas import RAW_SCHEMAS, column_names
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -65,11 +69,13 @@ class Lake:
 
     def rebuild(self, table: Table) -> DataFrame:
         """Derive the table, store it in place of any earlier one and read it back."""
+        started = time.monotonic()
         rows = self._derive(table)
         if table.cluster_by:
             rows = _clustered(rows, [*table.partition_by, *table.cluster_by])
         writer = files.replacing(rows).partitionBy(*table.partition_by)
         writer.parquet(self.path(table.layer, table.name))
+        log.info("stored %s/%s in %.1f s", table.layer, table.name, time.monotonic() - started)
         return self._read(table)
 
     def store(self, rows: DataFrame, *path: str) -> DataFrame:

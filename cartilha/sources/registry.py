@@ -24,10 +24,13 @@ class Source:
             raise ValueError(f"{self.name!r} can't name both a folder and a catalog table")
 
     def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        """All columns that the source's own metadata lists, so that a new one is landed too."""
+        """All columns that the source's own metadata lists, matched by name across its files.
+
+        So a column that the source has gained is landed too, even if only newer files hold it.
+        """
         if self.table:
             return spark.table(self.table)
-        return spark.read.parquet(files.table_path(spark, source_dir, self.name))
+        return spark.read.parquet(files.table_path(spark, source_dir, self.name), mergeSchema=True)
 
 
 def active_sources(registry: str | None = None) -> dict[str, Source]:

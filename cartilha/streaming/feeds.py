@@ -1,5 +1,6 @@
 """Reading raw folders as streams, and running a stream until its input is drained."""
 
+import logging
 import threading
 import time
 from collections.abc import Callable, Sequence
@@ -7,12 +8,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cartilha.session import default_settings, is_local
 from cartilha.sources import files
 from cartilha.sources.lake import Lake
 from cartilha.sources.schemas import RAW_SCHEMAS
 
+log = logging.getLogger(__name__)
+
 _POLL_SECONDS = 0.25
 
 # A query copies the session's settings as it starts, so starts on one session must not overlap.
@@ -43,13 +47,17 @@ def read_feed(lake: Lake, name: str, pacing: Pacing) -> DataFrame:
         # A stream watches a folder or a pattern, so a lone file is given as a pattern.
         folder, _, file = path.rpartition("/")
         path = f"{folder}/{{{file}}}"
-    reader = lake.spark.readStream.schema(RAW_SCHEMAS[name])
+    # Spark appends a year that it finds in folder names. Unless the year is declared last, a
+    # stream that starts before the first such folder exists would read its columns shifted.
+    schema = StructType.fromDDL(RAW_SCHEMAS[name])
+    year_last = StructType(sorted(schema, key=lambda field: field.name == "ano"))
+    reader = lake.spark.readStream.schema(year_last)
     if pacing.batch_files:
         reader = reader.option("maxFilesPerTrigger", pacing.batch_files)
     else:
         reader = reader.option("maxBytesPerTrigger", pacing.batch_bytes)
     # By default a file that turns up a week older than the newest one would be skipped.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return reader.option("maxFileAge", "36500d").parquet(path).selectExpr(*schema.names)
 
 
 def for_each_batch(
@@ -62,12 +70,17 @@ def for_each_batch(
     """Hand each batch of new or changed rows, and its number, to `store` until none is left.
 
     Progress is recorded under `name` only once `store` has returned. So after a stop the last
-    batch may come again, with the same rows and number, and `store` must take that in its stride.
+    batch may come again, with the same rows and number, and storing it twice must do no harm.
     """
+
+    def store_and_log(batch: DataFrame, number: int) -> None:
+        store(batch, number)
+        log.info("stored batch %d of %s", number, name)
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", lake.path("_progress", name, "checkpoint"))
-        .foreachBatch(store)
+        .foreachBatch(store_and_log)
     )
     if pacing.idle_timeout:
         writer = writer.trigger(processingTime=f"{_POLL_SECONDS} seconds")
@@ -131,6 +144,7 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
 
 
 def _await_idle(query: StreamingQuery, timeout: float) -> None:
+    """Wait until the query ends or has had no input for `timeout` seconds."""
     last_seen, last_busy = None, time.monotonic()
     while not query.awaitTermination(_POLL_SECONDS):
         progress = query.lastProgress

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.plans.bronze.ingest import STREAMED_PUPILS, adopt_streamed_pupils
+from cartilha.plans.bronze.ingest import adopt_streamed_pupils
 from cartilha.plans.incremental.pooling import STREAM, pooled
 from cartilha.plans.silver.indicator import INDICATOR, municipal_indicator
 from cartilha.plans.silver.pupils import clean_pupils
 from cartilha.session import run_together
-from cartilha.sources.lake import Lake, Table, read_parquet
-from cartilha.sources.schemas import RAW_SCHEMAS
+from cartilha.sources.lake import Lake, Table
 from cartilha.streaming.feeds import DRAIN, Pacing
-from cartilha.streaming.landing import LANDED, land_submissions
+from cartilha.streaming.landing import land_submissions, landed_submissions
 
 
 def combined_indicator(batch: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -21,13 +20,11 @@ def combined_indicator(batch: DataFrame, submissions: DataFrame) -> DataFrame:
     return municipal_indicator(pupils, streamed.alias("streamed_pupils"))
 
 
-def _from_landed(lake: Lake) -> DataFrame:
-    landed = read_parquet(lake.spark, lake.path(*LANDED), RAW_SCHEMAS[STREAMED_PUPILS.name])
-    return combined_indicator(lake.raw("alunos"), landed)
-
-
 COMBINED_INDICATOR = Table(
-    "silver", "indicador_combinado", f"{INDICATOR.schema}, streamed_pupils bigint", _from_landed
+    "silver",
+    "indicador_combinado",
+    f"{INDICATOR.schema}, streamed_pupils bigint",
+    lambda lake: combined_indicator(lake.raw("alunos"), landed_submissions(lake)),
 )
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.payloads import with_decoded
 from cartilha.functions.text import read_integer
-from cartilha.operators.reshape import stacked
 from cartilha.plans.bronze.ingest import BRONZE, STREAMED_PUPILS
 from cartilha.session import materialized
 from cartilha.sources import files
@@ -46,6 +45,17 @@ def land_submissions(lake: Lake, pacing: Pacing) -> DataFrame:
     return append_batches(lake, LANDED, submissions, pacing, partition_by=["ano"])
 
 
+def landed_submissions(lake: Lake) -> DataFrame:
+    """The rows of the lake's streamed folder; none before the first landing."""
+    files.make_folder(lake.spark, lake.path(*LANDED))
+    return read_parquet(lake.spark, lake.path(*LANDED), RAW_SCHEMAS[STREAMED_PUPILS.name])
+
+
+def _landed_per_year(lake: Lake) -> DataFrame:
+    years = landed_submissions(lake).groupBy("ano")
+    return materialized(years.agg(F.count("*").alias("landed_rows")))
+
+
 def stream_land_submissions(
     spark: SparkSession, raw_dir: str, lake_dir: str | None = None, *, pacing: Pacing = DRAIN
 ) -> DataFrame:
@@ -61,14 +71,11 @@ def stream_landing_report(
 ) -> DataFrame:
     """Resume the landing and count, per year, the rows in its folder and those this run added."""
     lake = Lake(spark, raw_dir, lake_dir)
-    counts = []
-    if files.exists(spark, lake.path(*LANDED)):
-        earlier = read_parquet(spark, lake.path(*LANDED), RAW_SCHEMAS[STREAMED_PUPILS.name])
-        counts.append(materialized(earlier.groupBy("ano").agg(F.expr("-count(*) AS added_rows"))))
-    figures = ("landed_rows", "added_rows")
-    landed = land_submissions(lake, pacing).groupBy("ano")
-    counts.append(materialized(landed.agg(*(F.count("*").alias(name) for name in figures))))
-    return stacked(counts).groupBy("ano").agg(*(F.sum(name).alias(name) for name in figures))
+    before = _landed_per_year(lake).withColumnRenamed("landed_rows", "earlier_rows")
+    land_submissions(lake, pacing)
+    both = _landed_per_year(lake).join(before, "ano", "left")
+    added = F.col("landed_rows") - F.zeroifnull("earlier_rows")
+    return both.select("ano", "landed_rows", added.alias("added_rows"))
 
 
 def stream_rejected_messages(

@@ -66,7 +66,7 @@ def stream_school_sessions(
     idle_seconds: int = 1800,
     pacing: Pacing = DRAIN,
 ) -> DataFrame:
-    """Group each school's submissions into sessions that end after a pause of over 30 minutes."""
+    """Group each school's submissions into sessions that a pause of over `idle_seconds` ends."""
     if idle_seconds < 1:
         raise ValueError("a pause lasts at least one second")
     lake = Lake(spark, raw_dir, lake_dir)

@@ -39,50 +39,61 @@ FEEDS = ("alunos_streaming", "mensagens_alunos")
 FILE_BY_FILE = Pacing(batch_files=1)
 PLACED = "FROM alunos a JOIN silver_directory USING (id_municipio)"
 
-
-@pytest.fixture
-def crash_after_second_batch(monkeypatch):
-    """Fails a stream once, when its second batch is stored but not yet recorded as done."""
-    crashes, for_each = iter([True]), DataStreamWriter.foreachBatch
-
-    def crashing(writer, store):
+RESUMABLE = [
+    "hybrid_indicator_refresh",
+    "stream_arrival_delay",
+    "stream_best_row_per_pupil",
+    "stream_collection_progress",
+    "stream_drop_redeliveries",
+    "stream_hourly_submissions",
+    "stream_land_submissions",
+    "stream_live_indicator",
+    "stream_rejected_messages",
+    "stream_school_sessions",
+]
+
+
+def crashing_in(sessions):
+    """A `foreachBatch` that, in those sessions, fails after storing the second batch."""
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def with_crash(writer, store):
         def store_and_crash(batch, number):
             store(batch, number)
-            if number == 1 and next(crashes, False):
+            if number == 1 and writer._spark in sessions:
                 raise InterruptedError
 
-        return for_each(writer, store_and_crash)
-
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", crashing)
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        "hybrid_indicator_refresh",
-        "stream_arrival_delay",
-        "stream_best_row_per_pupil",
-        "stream_collection_progress",
-        "stream_drop_redeliveries",
-        "stream_hourly_submissions",
-        "stream_land_submissions",
-        "stream_live_indicator",
-        "stream_rejected_messages",
-        "stream_school_sessions",
-    ],
-)
-def test_batches_and_a_crash_change_nothing(
-    spark, raw_dir_with, lake_dir, crash_after_second_batch, job
-):
-    tables = odd_tables()
-    raw_dir = raw_dir_with(**tables | {feed: tables[feed][0::3] for feed in FEEDS})
-    for feed in FEEDS:
-        add_file(raw_dir, feed, tables[feed][1::3])
-    with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        JOBS[job](spark, raw_dir, lake_dir, pacing=FILE_BY_FILE)
-    for feed in FEEDS:
-        add_file(raw_dir, feed, tables[feed][2::3])
-    assert_as_stated(JOBS[job](spark, raw_dir, lake_dir, pacing=FILE_BY_FILE), raw_dir, job)
+        return for_each_batch(writer, store_and_crash)
+
+    return with_crash
+
+
+@pytest.fixture(scope="module")
+def crashed_and_resumed(spark, raw_dir_with):
+    """Runs all jobs side by side: two batches, a crash before the commit, a third batch."""
+    tables, doomed = odd_tables(), set()
+
+    def run(job, raw_dir):
+        session, lake_dir = spark.newSession(), f"{raw_dir}/lake"
+        doomed.add(session)
+        for feed in FEEDS:
+            add_file(raw_dir, feed, tables[feed][1::3])
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            JOBS[job](session, raw_dir, lake_dir, pacing=FILE_BY_FILE)
+        for feed in FEEDS:
+            add_file(raw_dir, feed, tables[feed][2::3])
+        resumed = JOBS[job](spark.newSession(), raw_dir, lake_dir, pacing=FILE_BY_FILE)
+        assert_as_stated(resumed, raw_dir, job)
+
+    first_files = tables | {feed: tables[feed][0::3] for feed in FEEDS}
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(DataStreamWriter, "foreachBatch", crashing_in(doomed))
+        return {job: pool.submit(run, job, raw_dir_with(**first_files)) for job in RESUMABLE}
+
+
+@pytest.mark.parametrize("job", RESUMABLE)
+def test_batches_and_a_crash_change_nothing(crashed_and_resumed, job):
+    crashed_and_resumed[job].result()
 
 
 def test_each_run_lands_only_what_is_new_and_files_each_row_under_its_own_year(
@@ -112,6 +123,25 @@ def test_with_an_idle_timeout_the_landing_waits_for_more_and_then_stops(
         assert rows_of(landing.result().select("id_aluno")) == [("first",), ("second",)]
 
 
+def test_a_stream_may_start_before_the_first_submission_has_landed(spark, raw_dir_with, lake_dir):
+    raw_dir, bronze = raw_dir_with(), f"{lake_dir}/bronze"
+    stream_land_submissions(spark, raw_dir, lake_dir)
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(
+            stream_best_row_per_pupil, spark, bronze, lake_dir, pacing=Pacing(idle_timeout=600)
+        )
+        while not (following.done() or any(query.lastProgress for query in spark.streams.active)):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            add_file(raw_dir, "mensagens_alunos", [message(1, submission())])
+            stream_land_submissions(spark, raw_dir, lake_dir)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert rows_of(following.result().select("ano", "id_municipio")) == [(2024, TOWN)]
+
+
 def test_a_better_row_takes_back_its_pupil_from_another_municipality(spark, raw_dir_with, lake_dir):
     raw_dir = raw_dir_with(
         alunos_streaming=[submission("1", "700")],
