@@ -10,11 +10,12 @@ from cartilha.sources.schemas import RAW_SCHEMAS
 PLACE_COLUMNS = ("nome AS nome_municipio", "sigla_uf", "nome_uf", "nome_regiao")
 TERRITORY = ("nome_regiao", "capital_uf", "amazonia_legal")
 
+# Rows with one id are copies. Saying so lets a join read only the columns that it needs.
 DIRECTORY = Table(
     "silver",
     "diretorio_municipio_tratado",
     RAW_SCHEMAS["diretorio_municipio"],
-    lambda lake: lake.raw("diretorio_municipio").distinct(),
+    lambda lake: lake.raw("diretorio_municipio").dropDuplicates(["id_municipio"]),
 )
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartilha.session import default_settings, is_local
+from cartilha.session import default_settings, is_local, shuffle_width
 from cartilha.sources import files
 from cartilha.sources.lake import Lake
 from cartilha.sources.schemas import RAW_SCHEMAS
 
 log = logging.getLogger(__name__)
 
+_BATCH_BYTES_PER_TASK = 256 * 2**20
 _POLL_SECONDS = 0.25
 
 # A query copies the session's settings as it starts, so starts on one session must not overlap.
@@ -27,13 +28,13 @@ _STARTING = threading.Lock()
 class Pacing:
     """How much a stream takes at a time, and when it stops.
 
-    A batch holds at most `batch_files` input files or, without that, `batch_bytes` of them. With
-    an `idle_timeout` the stream waits that many seconds for more input; without one it stops
-    after the input that was there at its start.
+    A batch holds at most `batch_files` input files or else `batch_bytes` of them, by default
+    256 MiB for each shuffle partition. With an `idle_timeout` the stream waits that many seconds
+    for more input; without one it stops after the input that was there at its start.
     """
 
     batch_files: int | None = None
-    batch_bytes: int = 64 * 2**30
+    batch_bytes: int | None = None
     idle_timeout: float = 0.0
 
 
@@ -55,7 +56,8 @@ def read_feed(lake: Lake, name: str, pacing: Pacing) -> DataFrame:
     if pacing.batch_files:
         reader = reader.option("maxFilesPerTrigger", pacing.batch_files)
     else:
-        reader = reader.option("maxBytesPerTrigger", pacing.batch_bytes)
+        limit = pacing.batch_bytes or _BATCH_BYTES_PER_TASK * shuffle_width(lake.spark)
+        reader = reader.option("maxBytesPerTrigger", limit)
     # By default a file that turns up a week older than the newest one would be skipped.
     return reader.option("maxFileAge", "36500d").parquet(path).selectExpr(*schema.names)
 
