@@ -1,9 +1,8 @@
 """Keeping a stored indicator in step with a changing table of pupils, version by version."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.rates import SUMS, rate
@@ -16,43 +15,48 @@ from cartilha.sources.changelog import CHANGE_TYPE, DELETED, INSERTED, UPDATED,
 from cartilha.sources.lake import Lake
 
 
-@contextmanager
-def indicator_changes(pupils: ChangeLog, indicator: ChangeLog, version: int) -> Iterator[DataFrame]:
-    """The new figures, with a `change_type`, of the groups that a version of the pupils touches.
+def follow_pupils(
+    indicator: ChangeLog,
+    pupils: ChangeLog,
+    version: int,
+    annotate: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+) -> None:
+    """Commit new figures for the groups that a version of the pupils touches, under its number.
 
     A group that only gains pupils adds their sums to its stored ones, so no earlier pupil is
     read for it. A group that loses a row is counted afresh, because taking a weight back out of
-    a floating-point sum would leave a residue that grows with every version.
+    a floating-point sum would leave a residue that grows with every version. `annotate` adds
+    any further columns that the indicator stores.
     """
     with cached(pupils.replaced(version).select(*INDICATOR_KEY).distinct()) as shrunk:
         remaining = same_partitions(pupils.read(before=version + 1), shrunk, "ano")
-        yield _combined(
-            stored=indicator.read(before=version).select(*INDICATOR_KEY, *SUMS),
-            gained=municipal_indicator(pupils.changes(version)),
-            shrunk=shrunk,
-            recounted=municipal_indicator(prefiltered(remaining, shrunk)),
-        )
+        parts = {
+            "stored": indicator.read(before=version).select(*INDICATOR_KEY, *SUMS),
+            "gained": municipal_indicator(pupils.changes(version)),
+            "shrunk": shrunk,
+            "recounted": municipal_indicator(prefiltered(remaining, shrunk)),
+        }
+        indicator.commit(version, annotate(_changed_groups(labelled(parts, "part"))))
 
 
-def _combined(**parts: DataFrame) -> DataFrame:
-    part = F.col("part")
-    has = {name: F.bool_or(part == name) for name in parts}
-    sums = {
-        name: F.when(has["shrunk"], F.sum(F.when(part == "recounted", F.col(name)))).otherwise(
-            F.sum(F.when(part != "recounted", F.col(name)))
-        )
-        for name in SUMS
-    }
+def _changed_groups(parts: DataFrame) -> DataFrame:
+    """Settle each group from its parts, in one aggregation instead of three outer joins."""
+
+    def has(part: str) -> Column:
+        return F.bool_or(F.col("part") == part)
+
+    def total(name: str) -> Column:
+        recounted = F.expr(f"sum({name}) FILTER (WHERE part = 'recounted')")
+        increased = F.expr(f"sum({name}) FILTER (WHERE part IN ('stored', 'gained'))")
+        return F.when(has("shrunk"), recounted).otherwise(increased).alias(name)
+
     change_type = (
-        F.when(has["shrunk"] & ~has["recounted"], DELETED)
-        .when(~has["stored"], INSERTED)
-        .when(has["shrunk"] | has["gained"], UPDATED)
-    )
-    groups = labelled(parts, "part").groupBy(*INDICATOR_KEY)
-    figures = groups.agg(
-        *(total.alias(name) for name, total in sums.items()), change_type.alias(CHANGE_TYPE)
+        F.when(has("shrunk") & ~has("recounted"), DELETED)
+        .when(~has("stored"), INSERTED)
+        .when(has("shrunk") | has("gained"), UPDATED)
     )
-    return figures.dropna(subset=CHANGE_TYPE).withColumn("indicador_alfabetizacao", rate())
+    groups = parts.groupBy(*INDICATOR_KEY).agg(*map(total, SUMS), change_type.alias(CHANGE_TYPE))
+    return groups.dropna(subset=CHANGE_TYPE).withColumn("indicador_alfabetizacao", rate())
 
 
 def before_and_after(indicator: ChangeLog, versions: range) -> DataFrame:
@@ -92,6 +96,5 @@ def refresh_indicator_incrementally(
     newest = apply_submissions(pupils, lake.raw("alunos_streaming"))
     pending = range(indicator.latest() + 1, newest + 1)
     for version in pending:
-        with indicator_changes(pupils, indicator, version) as changes:
-            indicator.commit(version, changes)
+        follow_pupils(indicator, pupils, version)
     return before_and_after(indicator, pending)

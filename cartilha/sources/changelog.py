@@ -53,7 +53,9 @@ class ChangeLog:
         self.commit(0, rows.withColumn(CHANGE_TYPE, F.lit(INSERTED)))
 
     def commit(self, version: int, changes: DataFrame) -> None:
-        """Store rows that carry a `change_type`, one per key. Repeating a version replaces it."""
+        """Store rows that carry a `change_type`, one per key. The latest version may be redone."""
+        if version < (self.latest() or 0):
+            raise ValueError(f"{self.folder} is past version {version}; was its progress lost?")
         writer = files.replacing(changes).partitionBy(CHANGE_TYPE, *self.partition_by)
         writer.parquet(self._path("changes", version))
         if version and version % self.compact_every == 0:

@@ -91,7 +91,10 @@ def for_each_batch(
     with _STARTING, default_settings(lake.spark, _stream_settings(lake.spark)):
         query = writer.start()
     try:
-        _await_idle(query, pacing.idle_timeout or float("inf"))
+        if pacing.idle_timeout:
+            _await_idle(query, pacing.idle_timeout)
+        else:
+            query.awaitTermination()
     finally:
         query.stop()
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.plans.incremental.indicator import indicator_changes
+from cartilha.plans.incremental.indicator import follow_pupils
 from cartilha.plans.incremental.upsert import pupil_log
 from cartilha.plans.silver.indicator import INDICATOR, INDICATOR_KEY
 from cartilha.plans.silver.pupils import PUPIL_KEY, SCORE, TIE_BREAKERS, scored, typed
@@ -60,8 +60,7 @@ def stream_live_indicator(
 
     def store(batch: DataFrame, number: int) -> None:
         pupils.commit(number, batch)
-        with indicator_changes(pupils, indicator, number) as groups:
-            indicator.commit(number, flagged(groups, targets))
+        follow_pupils(indicator, pupils, number, annotate=lambda groups: flagged(groups, targets))
 
     changes = pupil_changes(read_feed(lake, "alunos_streaming", pacing))
     for_each_batch(lake, "live/indicador", changes, store, pacing)

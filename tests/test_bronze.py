@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cartilha.plans.bronze.catalog import bronze_register_tables
@@ -59,6 +61,31 @@ def test_reloading_replaces_one_year_and_touches_no_other_file(
     assert len(before) == 2 and other_files() == before
 
 
+def test_sources_may_be_split_by_year_gain_columns_or_live_in_the_catalog(
+    spark, tmp_path, lake_dir
+):
+    for year, extra in ((2023, {}), (2024, {"turno": "tarde"})):
+        folder = tmp_path / "alunos" / f"ano={year}"
+        folder.mkdir(parents=True)
+        pq.write_table(pa.Table.from_pylist([pupil(ano=year) | extra]), folder / "alunos.parquet")
+    spark.sql("SELECT 2024L AS ano, 'AC' AS sigla_uf").createOrReplaceTempView("published_states")
+    registry = tmp_path / "registry.toml"
+    registry.write_text(
+        '[sources.alunos]\npartition_column = "ano"\n'
+        '[sources.uf]\ntable = "published_states"\npartition_column = "absent"\n'
+    )
+    tables = bronze_register_tables(
+        spark, str(tmp_path), lake_dir, database="mixed", registry=str(registry)
+    )
+    assert rows_of(tables) == [
+        ("alunos", True, 2, 2023, 2024),
+        ("alunos_streaming", True, 0, None, None),
+        ("uf", False, 1, 2024, 2024),
+    ]
+    shifts = spark.sql("SELECT ano, turno FROM mixed.alunos")
+    assert rows_of(shifts) == [(2023, None), (2024, "tarde")]
+
+
 def test_a_folder_is_never_landed_onto_itself(spark, lake_dir):
     with pytest.raises(ValueError, match="onto itself"):
         bronze_batch_ingest(spark, f"{lake_dir}/bronze", lake_dir)

@@ -5,11 +5,11 @@ import pandas as pd
 import pytest
 
 from cartilha.plans.models.enrichment import enriched_risk_model
-from cartilha.plans.models.forecast import forecast_indicator
+from cartilha.plans.models.forecast import forecast_accuracy, forecast_indicator
 from cartilha.plans.models.profiles import FIGURES, cluster_vulnerability
-from cartilha.plans.models.risk import predict_target_miss
+from cartilha.plans.models.risk import predict_target_miss, risk_accuracy
 from tests.comparison import assert_matches_sql, rows_of, run_sql
-from tests.tables import TOWN, odd_tables, pupil, report
+from tests.tables import TOWN, odd_tables, place, pupil, report
 
 RATED = "FROM municipal_features WHERE indicador_alfabetizacao IS NOT NULL"
 
@@ -25,6 +25,23 @@ def outcomes(raw_dir):
     return run_sql(raw_dir, sql).df()
 
 
+@pytest.fixture(scope="module")
+def steady_towns_dir(raw_dir_with):
+    """The odd tables and 300 small towns whose true level stays put while their pupils change."""
+    chance, tables = np.random.default_rng(11), odd_tables()
+    for number, level in enumerate(chance.normal(745, 12, size=300)):
+        town = f"29{number:05}"
+        targets = dict.fromkeys((2024, 2025), chance.uniform(30, 80))
+        tables["diretorio_municipio"].append(place(town, "BA"))
+        tables["meta_alfabetizacao_municipio"].append(report(2023, "3", targets, id_municipio=town))
+        tables["alunos"] += [
+            pupil(f"{town}{seat}", f"{score:.2f}", id_municipio=town, ano=year)
+            for year in (2023, 2024, 2025)
+            for seat, score in enumerate(chance.normal(level, 40, size=10))
+        ]
+    return raw_dir_with(**tables)
+
+
 def average_precision(scores, missed):
     return np.mean([missed[scores >= score].mean() for score in scores[missed]])
 
@@ -57,6 +74,28 @@ def test_risks_are_informative_and_rank_no_worse_than_the_distance_to_the_target
     assert {row.method: row.average_precision for row in reported} == pytest.approx(precision)
 
 
+def test_both_models_learn_that_small_towns_swing_back(spark, steady_towns_dir):
+    errors = {row.method: row for row in forecast_accuracy(spark, steady_towns_dir).collect()}
+    model, unchanged = errors["model"], errors["last_result"]
+    assert model.municipalities == unchanged.municipalities >= 300
+    assert model.root_mean_squared_error < 0.9 * unchanged.root_mean_squared_error
+    rankings = risk_accuracy(spark, steady_towns_dir)
+    precision = dict(rankings.select("method", "average_precision").collect())
+    assert precision["model"] > precision["distance_to_target"]
+
+
+def test_enrichment_explains_every_municipality_and_still_beats_the_distance(
+    spark, steady_towns_dir, lake_dir
+):
+    explained = enriched_risk_model(spark, steady_towns_dir, lake_dir)
+    main_factors = explained.where("factor_rank = 1 AND risk BETWEEN 0 AND 1")
+    due = f"SELECT id_municipio {RATED} AND ano = 2024 AND next_target IS NOT NULL"
+    assert_matches_sql(main_factors.select("id_municipio"), steady_towns_dir, due)
+    rankings = spark.read.parquet(f"{lake_dir}/reports/enriched_risk_accuracy")
+    precision = dict(rankings.select("method", "average_precision").collect())
+    assert precision["model"] > precision["distance_to_target"]
+
+
 @pytest.mark.parametrize(
     ("job", "given", "condition"),
     [

@@ -53,6 +53,8 @@ def test_a_version_counts_only_once_it_is_complete_and_can_be_repeated(spark, la
     assert (log.latest(), rows_of(log.read())) == (0, [("a", 1)])
     for _ in range(2):
         log.commit(1, update)
+    with pytest.raises(ValueError, match="is past version 0"):
+        log.commit(0, update)
     assert (log.latest(), rows_of(log.read())) == (1, [("a", 2)])
 
 
