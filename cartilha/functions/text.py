@@ -5,6 +5,8 @@ and too narrow about padding (a no-break space makes them fail), so each reader
 of the text first and only then casts. All of them take the name of a column.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,10 @@ _BARE_NUMBER = r"^[0-9]{1,30}+\.?+[0-9]{0,30}+\z"
 
 def standard_code(column: str) -> Column:
     """A code such as a state's in upper case, without white space of any kind at its ends."""
-    return F.upper(F.regexp_replace(column, rf"^{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", ""))
+    code = F.regexp_replace(column, rf"^{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    # The first `upper` on each executor spends seconds on Unicode tables that ASCII can do without.
+    plain = F.translate(code, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(code.rlike(r"\P{ASCII}"), F.upper(code)).otherwise(plain)
 
 
 def is_blank(column: str) -> Column:
