@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ SPARK_TYPES = {
 # Means and products of two-decimal figures can fall on a half, where either neighbour is right.
 MAY_FALL_ON_A_HALF = {"media_indicador", "media_meta", "mean_score", "score_spread", "shortfall"}
 
+_PRINTING = Lock()
+
 
 def run_sql(raw_dir: str | Path, sql: str) -> duckdb.DuckDBPyConnection:
     """Run a query over the raw tables of a folder and the statements built on them."""
@@ -43,7 +46,7 @@ def rows_of(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
 

@@ -1,5 +1,12 @@
+"""Shared fixtures, and the running of tests that are marked `side_by_side`.
+
+A Spark job on a few rows mostly waits for its next stage, so one test alone leaves the cores idle.
+"""
+
+import inspect
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,14 +15,14 @@ from pyspark.sql import SparkSession
 from cartilha.session import build_session
 from tests.tables import odd_tables, write_tables
 
-BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
-
 # On a few hundred rows, the JVM's optimising compiler costs more than it saves.
 QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def application(tmp_path_factory) -> SparkSession:
     session = build_session(
         "cartilha tests",
         {
@@ -35,10 +42,15 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
-@pytest.fixture(scope="session")
-def data_dir() -> Path:
-    """The folder that holds the sample tables at several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+@pytest.fixture
+def spark(application) -> SparkSession:
+    """A session of the test's own, whose settings it may change."""
+    return application.newSession()
+
+
+@pytest.fixture
+def lake_dir(tmp_path) -> str:
+    return str(tmp_path / "lake")
 
 
 @pytest.fixture(scope="session")
@@ -52,26 +64,40 @@ def odd_dir(raw_dir_with) -> str:
     return raw_dir_with(**odd_tables())
 
 
-@pytest.fixture
-def lake_dir(tmp_path) -> str:
-    return str(tmp_path / "lake")
-
-
-@pytest.fixture
-def settings(spark) -> Iterator[Callable[[str, object], None]]:
-    """Changes settings of the session until the test ends."""
-    before = {}
-
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture
-def nothing_fits_broadcast(settings) -> None:
-    """Makes jobs take the paths that they take on tables of any size."""
-    settings(BROADCAST_LIMIT, -1)
+@pytest.fixture(scope="session")
+def raw_dirs(raw_dir_with, odd_dir) -> dict[str, str]:
+    """The sample tables by scale, beside the `odd` and the `empty` ones."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    scales = {scale: str(samples / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")}
+    return scales | {"odd": odd_dir, "empty": raw_dir_with()}
+
+
+@pytest.fixture(scope="module", autouse=True)
+def run_side_by_side(request, tmp_path_factory) -> None:
+    """Runs a module's marked tests in threads, except those that patch shared code.
+
+    Besides `spark`, `tmp_path` and `lake_dir` they may use module and session fixtures only.
+    """
+
+    def arguments(test: pytest.Function) -> list:
+        folder = tmp_path_factory.mktemp("test")
+        own = {"tmp_path": folder, "lake_dir": str(folder / "lake")}
+        own["spark"] = request.getfixturevalue("application").newSession()
+        own |= test.callspec.params if hasattr(test, "callspec") else {}
+        names = inspect.signature(test.function).parameters
+        return [own[name] if name in own else request.getfixturevalue(name) for name in names]
+
+    with ThreadPoolExecutor(min(8, os.cpu_count())) as pool:
+        for test in request.session.items:
+            is_marked = test.module is request.module and test.get_closest_marker("side_by_side")
+            if is_marked and "monkeypatch" not in test.fixturenames:
+                test.stash[OUTCOME] = pool.submit(test.function, *arguments(test))
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Reports the outcome of a test that has already run, instead of running it again."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

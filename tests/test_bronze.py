@@ -13,10 +13,12 @@ from cartilha.sources.registry import active_sources
 from tests.comparison import assert_same_rows, rows_of
 from tests.tables import TOWN, pupil, submission
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture
-def pupils_only(tmp_path):
-    registry = tmp_path / "registry.toml"
+
+@pytest.fixture(scope="module")
+def pupils_only(tmp_path_factory):
+    registry = tmp_path_factory.mktemp("registry") / "registry.toml"
     registry.write_text('[sources.alunos]\npartition_column = "ano"\n[sources.uf]\nskip = true\n')
     return str(registry)
 

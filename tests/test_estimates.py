@@ -13,12 +13,11 @@ from cartilha.plans.analysis.scores import approx_score_quantiles
 from cartilha.plans.analysis.uncertainty import bootstrap_indicator_interval
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
-WEIGHTED = "FROM placed_pupils WHERE registro_valido AND ano IS NOT NULL AND peso_aluno > 0"
+pytestmark = pytest.mark.side_by_side
 
+WEIGHTED = "FROM placed_pupils WHERE registro_valido AND ano IS NOT NULL AND peso_aluno > 0"
 
-@pytest.fixture(params=["sample", "odd"])
-def raw_dir(request, data_dir, odd_dir):
-    return odd_dir if request.param == "odd" else str(data_dir / "sf0.01")
+on_sample_and_odd_tables = pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 
 
 def assert_quantile(estimate, percentile, values, weights, rank_error=0.005):
@@ -28,7 +27,9 @@ def assert_quantile(estimate, percentile, values, weights, rank_error=0.005):
     assert estimate in values
 
 
-def test_score_quantiles_keep_their_rank_error(spark, raw_dir):
+@on_sample_and_odd_tables
+def test_score_quantiles_keep_their_rank_error(spark, raw_dirs, tables):
+    raw_dir = raw_dirs[tables]
     sql = f"""
         SELECT ano, sigla_uf, rede, list(proficiencia), list(peso_aluno) {WEIGHTED}
         AND proficiencia IS NOT NULL AND rede IN ('1', '2', '3', '4') GROUP BY ALL
@@ -53,7 +54,9 @@ def test_quantiles_of_a_thinned_group_hold_under_wild_weights(spark):
         assert_quantile(row.x, row.percentile, values, weights, rank_error=0.02)
 
 
-def test_distinct_counts_are_within_five_percent(spark, raw_dir):
+@on_sample_and_odd_tables
+def test_distinct_counts_are_within_five_percent(spark, raw_dirs, tables):
+    raw_dir = raw_dirs[tables]
     sql = """
         SELECT ['state_year', 'year', 'all'][grouping(ano) + grouping(sigla_uf) + 1], ano, sigla_uf,
             count(*), count(DISTINCT id_aluno), count(DISTINCT id_escola),
@@ -78,7 +81,9 @@ def ideal_rates(literate, total):
     return 100 * np.array(literate)[draws].sum(axis=1) / np.array(total)[draws].sum(axis=1)
 
 
-def test_intervals_lie_near_the_ideal_bootstrap(spark, raw_dir):
+@on_sample_and_odd_tables
+def test_intervals_lie_near_the_ideal_bootstrap(spark, raw_dirs, tables):
+    raw_dir = raw_dirs[tables]
     sql = f"""
         SELECT ano, sigla_uf, list(literate), list(total) FROM (
             SELECT ano, sigla_uf, id_escola, sum(peso_alfabetizados) AS literate,
@@ -117,7 +122,9 @@ def test_resampling_in_blocks_keeps_the_spread_and_ignores_the_partitioning(spar
     assert_same_rows(resample(units.repartition(7)), resample(units))
 
 
-def test_calibration_equals_raking_cell_by_cell(spark, raw_dir):
+@on_sample_and_odd_tables
+def test_calibration_equals_raking_cell_by_cell(spark, raw_dirs, tables):
+    raw_dir = raw_dirs[tables]
     sql = """
         SELECT ano, id_municipio, rede, qtd_alunos, peso_total, peso_total AS weight
         FROM silver_indicator

@@ -1,5 +1,7 @@
 """Stored pupils and their indicator under repeated, successive and interrupted updates."""
 
+import pytest
+
 from cartilha.plans.incremental.indicator import current_indicator, refresh_indicator_incrementally
 from cartilha.plans.incremental.upsert import current_pupils, upsert_streamed_pupils
 from cartilha.plans.silver.indicator import municipal_indicator
@@ -8,6 +10,8 @@ from cartilha.sources.lake import Lake
 from tests.comparison import assert_as_stated, assert_same_rows, rows_of
 from tests.tables import OTHER_TOWN, TOWN, odd_tables, pupil, submission
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_only_new_or_strictly_better_rows_change_the_table_and_only_once(
     spark, raw_dir_with, lake_dir

@@ -18,10 +18,12 @@ from cartilha.sources.lake import Lake
 from tests.comparison import assert_as_stated, assert_same_rows, plan_of, rows_of
 from tests.tables import OTHER_TOWN, TOWN, place, pupil, report
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture
-def derive(spark, raw_dir_with):
-    return lambda table, **rows: Lake(spark, raw_dir_with(**rows)).get(table)
+
+@pytest.fixture(scope="module")
+def derive(application, raw_dir_with):
+    return lambda table, **rows: Lake(application, raw_dir_with(**rows)).get(table)
 
 
 def test_the_highest_score_as_a_number_is_kept_and_ties_go_to_the_lowest_text(derive):

@@ -11,12 +11,14 @@ from cartilha.plans.models.risk import predict_target_miss, risk_accuracy
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.tables import TOWN, odd_tables, place, pupil, report
 
+pytestmark = pytest.mark.side_by_side
+
 RATED = "FROM municipal_features WHERE indicador_alfabetizacao IS NOT NULL"
 
 
 @pytest.fixture(scope="module")
-def raw_dir(data_dir):
-    return str(data_dir / "sf0.1")
+def raw_dir(raw_dirs):
+    return raw_dirs["sf0.1"]
 
 
 @pytest.fixture(scope="module")
@@ -150,7 +152,7 @@ def test_an_outside_figure_that_decides_the_outcome_is_named_as_the_main_factor(
     assert np.ptp(log_odds - rows.groupby("id_municipio").contribution.sum()) < 0.02
 
 
-def test_profiles_are_stable_compact_and_ordered(spark, raw_dir, settings):
+def test_profiles_are_stable_compact_and_ordered(spark, raw_dir):
     def squares(points, groups):
         return ((points - points.groupby(groups).transform("mean")) ** 2).sum().sum()
 
@@ -165,7 +167,7 @@ def test_profiles_are_stable_compact_and_ordered(spark, raw_dir, settings):
     assert list(centres.indicador_alfabetizacao.sort_values().index) == [1, 2, 3, 4]
     assert np.mean(nearest == rows.profile) >= 0.97
     assert squares(points, rows.profile) <= squares(points, rows.index * 4 // len(rows))
-    settings("spark.sql.shuffle.partitions", 5)
+    spark.conf.set("spark.sql.shuffle.partitions", 5)
     assert rows_of(cluster_vulnerability(spark, raw_dir)) == rows_of(profiles)
 
 

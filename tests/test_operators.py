@@ -29,9 +29,10 @@ def dimension(spark):
 
 
 @pytest.fixture
-def sixteen_tasks(settings, nothing_fits_broadcast):
-    settings("spark.sql.shuffle.partitions", 16)
-    settings("spark.sql.adaptive.enabled", False)
+def sixteen_tasks(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", 16)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
 def largest_task_share(rows):

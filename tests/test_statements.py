@@ -1,6 +1,6 @@
 """Every job whose result can be stated exactly, against its SQL statement."""
 
-from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 import pytest
 
@@ -8,44 +8,38 @@ from cartilha.jobs import JOBS
 from cartilha.statements import statements
 from tests.comparison import assert_as_stated
 
+pytestmark = pytest.mark.side_by_side
+
 STATED = [name for name in JOBS if name in statements()]
 UNSTATED = [name for name in JOBS if name not in statements()]
 
-
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def raw_dir(request, data_dir, odd_dir, raw_dir_with):
-    folders = {"sample": str(data_dir / "sf0.001"), "odd": odd_dir}
-    return folders.get(request.param) or raw_dir_with()
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, raw_dir):
-    """Starts the selected comparisons side by side; one alone would leave most cores idle."""
-
-    def compare(job):
-        assert_as_stated(JOBS[job](spark.newSession(), raw_dir), raw_dir, job)
-
-    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    jobs = dict.fromkeys(item.callspec.params["job"] for item in selected)
-    pool = ThreadPoolExecutor(6)
-    yield {job: pool.submit(compare, job) for job in jobs}
-    pool.shutdown(cancel_futures=True)
+# Two runs of a job that registers tables would compete for the same names in the catalog.
+ONE_AT_A_TIME = {name: Lock() for name in JOBS}
 
 
 @pytest.mark.parametrize("job", STATED)
-def test_job_returns_what_its_statement_says(comparisons, job):
-    comparisons[job].result()
+@pytest.mark.parametrize("tables", ["sf0.001", "odd", "empty"])
+def test_job_returns_what_its_statement_says(spark, raw_dirs, tables, job):
+    with ONE_AT_A_TIME[job]:
+        assert_as_stated(JOBS[job](spark, raw_dirs[tables]), raw_dirs[tables], job)
 
 
 @pytest.mark.parametrize(
-    "job", ["silver_consolidated", "school_indicator", "repeated_pupil_audit", "redelivery_report"]
+    "job",
+    [
+        "cut_sensitivity",
+        "redelivery_report",
+        "refresh_indicator_incrementally",
+        "repeated_pupil_audit",
+        "school_indicator",
+        "silver_consolidated",
+    ],
 )
-def test_result_is_the_same_when_nothing_fits_broadcast(
-    spark, odd_dir, nothing_fits_broadcast, job
-):
+def test_result_is_the_same_when_nothing_fits_broadcast(spark, odd_dir, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_as_stated(JOBS[job](spark, odd_dir), odd_dir, job)
 
 
 @pytest.mark.parametrize("job", UNSTATED)
-def test_other_jobs_return_nothing_for_empty_tables(spark, raw_dir_with, job):
-    assert JOBS[job](spark, raw_dir_with()).collect() == []
+def test_other_jobs_return_nothing_for_empty_tables(spark, raw_dirs, job):
+    assert JOBS[job](spark, raw_dirs["empty"]).collect() == []

@@ -14,6 +14,8 @@ from cartilha.sources.changelog import DELETED, INSERTED, UPDATED, ChangeLog
 from cartilha.sources.lake import Lake, Table
 from tests.comparison import rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 SCHEMA = "k string, v bigint"
 
 HISTORY = [

@@ -35,6 +35,8 @@ from tests.tables import (
     submission,
 )
 
+pytestmark = pytest.mark.side_by_side
+
 FEEDS = ("alunos_streaming", "mensagens_alunos")
 FILE_BY_FILE = Pacing(batch_files=1)
 PLACED = "FROM alunos a JOIN silver_directory USING (id_municipio)"
@@ -53,47 +55,37 @@ RESUMABLE = [
 ]
 
 
-def crashing_in(sessions):
-    """A `foreachBatch` that, in those sessions, fails after storing the second batch."""
-    for_each_batch = DataStreamWriter.foreachBatch
+@pytest.fixture(scope="module")
+def doomed_sessions():
+    """Streams of the sessions in this set fail after storing their second batch, uncommitted."""
+    doomed, for_each_batch = set(), DataStreamWriter.foreachBatch
 
     def with_crash(writer, store):
         def store_and_crash(batch, number):
             store(batch, number)
-            if number == 1 and writer._spark in sessions:
+            if number == 1 and writer._spark in doomed:
                 raise InterruptedError
 
         return for_each_batch(writer, store_and_crash)
 
-    return with_crash
-
-
-@pytest.fixture(scope="module")
-def crashed_and_resumed(spark, raw_dir_with):
-    """Runs all jobs side by side: two batches, a crash before the commit, a third batch."""
-    tables, doomed = odd_tables(), set()
-
-    def run(job, raw_dir):
-        session, lake_dir = spark.newSession(), f"{raw_dir}/lake"
-        doomed.add(session)
-        for feed in FEEDS:
-            add_file(raw_dir, feed, tables[feed][1::3])
-        with pytest.raises(StreamingQueryException, match="InterruptedError"):
-            JOBS[job](session, raw_dir, lake_dir, pacing=FILE_BY_FILE)
-        for feed in FEEDS:
-            add_file(raw_dir, feed, tables[feed][2::3])
-        resumed = JOBS[job](spark.newSession(), raw_dir, lake_dir, pacing=FILE_BY_FILE)
-        assert_as_stated(resumed, raw_dir, job)
-
-    first_files = tables | {feed: tables[feed][0::3] for feed in FEEDS}
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
-        patch.setattr(DataStreamWriter, "foreachBatch", crashing_in(doomed))
-        return {job: pool.submit(run, job, raw_dir_with(**first_files)) for job in RESUMABLE}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", with_crash)
+        yield doomed
 
 
 @pytest.mark.parametrize("job", RESUMABLE)
-def test_batches_and_a_crash_change_nothing(crashed_and_resumed, job):
-    crashed_and_resumed[job].result()
+def test_batches_and_a_crash_change_nothing(spark, raw_dir_with, lake_dir, doomed_sessions, job):
+    tables = odd_tables()
+    raw_dir = raw_dir_with(**tables | {feed: tables[feed][0::3] for feed in FEEDS})
+    for feed in FEEDS:
+        add_file(raw_dir, feed, tables[feed][1::3])
+    doomed_sessions.add(spark)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        JOBS[job](spark, raw_dir, lake_dir, pacing=FILE_BY_FILE)
+    doomed_sessions.remove(spark)
+    for feed in FEEDS:
+        add_file(raw_dir, feed, tables[feed][2::3])
+    assert_as_stated(JOBS[job](spark, raw_dir, lake_dir, pacing=FILE_BY_FILE), raw_dir, job)
 
 
 def test_each_run_lands_only_what_is_new_and_files_each_row_under_its_own_year(
