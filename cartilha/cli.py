@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 
-from cartilha.jobs import JOBS, SUBJECTS
+from cartilha.jobs import JOBS, PASS_OR_FAIL, SUBJECTS
 from cartilha.session import build_session
 from cartilha.streaming.feeds import Pacing
 
@@ -28,6 +28,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--lake-dir", required=True, help="folder in which tables are stored")
         command.add_argument("--output", help="a new folder for the whole result, as Parquet")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        if job in PASS_OR_FAIL:
+            command.add_argument(
+                "--strict", action="store_true", help="exit with 1 if any row has passed = false"
+            )
         for option, default in _options(job).items():
             _add_option(command, option, default)
     return parser
@@ -48,6 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = spark.read.schema(result.schema).parquet(given["output"])
     if given["show"]:
         result.show(given["show"], truncate=40)
+    if given.get("strict") and (failures := result.where("NOT passed").count()):
+        raise SystemExit(f"{job.__name__}: {failures} of its tests did not pass")
 
 
 def _summary(job: Callable) -> str:

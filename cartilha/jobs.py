@@ -171,3 +171,6 @@ SUBJECTS = {
 }
 
 JOBS = {job.__name__: job for jobs in SUBJECTS.values() for job in jobs}
+
+# The checks whose rows say whether they `passed`.
+PASS_OR_FAIL = (check_not_null, check_official_indicator, check_rows_by_year, check_unique_grain)

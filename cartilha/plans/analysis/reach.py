@@ -17,7 +17,7 @@ def reach(rows: DataFrame) -> DataFrame:
     """Estimated distinct counts per year and `sigla_uf`, per year and overall.
 
     Rows are sketched once per state and year. The wider scopes are unions of those sketches,
-    so a value counts once in each and no id is ever shuffled.
+    so a value counts once in each without the rows being read again.
     """
     # Sketches skip empty texts, so they are given the hashes of the ids.
     sketches = [

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cartilha.session import cached
 
-# The ridge penalty weighs as much as this many rows. It steadies small fits and fades in large.
-_PENALTY_ROWS = 3.0
+# Ridge penalties on standardised slopes. They are set against the loss summed over all rows, so
+# they steady a small fit and fade in a large one.
+_LOGISTIC_PENALTY, _LINEAR_PENALTY = 3.0, 50.0
 
 
 @dataclass(frozen=True)
@@ -43,16 +44,19 @@ def fit(rows: DataFrame, factors: Sequence[str], outcome: Column) -> LinearModel
     known = rows.select(*factors, outcome.alias("label")).where("label IS NOT NULL")
     is_binary = dict(known.dtypes)["label"] == "boolean"
     with cached(known.withColumn("label", F.col("label").cast("double"))) as training:
-        size, mean_outcome, *averages = training.agg(
-            F.count("*"), *(F.zeroifnull(F.avg(name)) for name in ("label", *factors))
+        size, spread, *averages = training.agg(
+            F.count("*"), F.stddev_pop("label"), *(F.zeroifnull(F.avg(name)) for name in factors)
         ).first()
         means = dict(zip(factors, averages, strict=True))
-        if size == 0 or (is_binary and mean_outcome in (0.0, 1.0)):
+        if size == 0 or (is_binary and spread == 0):
             return LinearModel(0.0, means, dict.fromkeys(factors, 0.0))
         centred = training.withColumns({name: _centred(name, means[name]) for name in factors})
         vectors = VectorAssembler(inputCols=list(factors), outputCol="features").transform(centred)
-        learner = LogisticRegression if is_binary else LinearRegression
-        model = learner(regParam=_PENALTY_ROWS / size).fit(vectors)
+        if is_binary:
+            model = LogisticRegression(regParam=_LOGISTIC_PENALTY / size).fit(vectors)
+        else:
+            # MLlib divides this penalty by the outcome's spread.
+            model = LinearRegression(regParam=_LINEAR_PENALTY * spread / size).fit(vectors)
     slopes = dict(zip(factors, model.coefficients.toArray().tolist(), strict=True))
     return LinearModel(model.intercept, means, slopes)
 

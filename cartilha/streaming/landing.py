@@ -21,6 +21,20 @@ from cartilha.streaming.state import first_arrivals
 LANDED = (BRONZE, STREAMED_PUPILS.name)
 REJECTION = ("id_mensagem", "reason", "uf", "ts_publicacao", "dados")
 
+# The most that Spark gives one task to read, by default.
+_SPLIT_BYTES = 128 * 2**20
+
+
+def message_feed(lake: Lake, pacing: Pacing) -> DataFrame:
+    """The deliveries as a stream, spread over the cores if they are too few to fill them.
+
+    Decoding a payload costs far more than moving it. A large feed is never shuffled for this.
+    """
+    messages = read_feed(lake, MESSAGES, pacing)
+    splits = files.size(lake.spark, lake.raw_path(MESSAGES)) / _SPLIT_BYTES
+    fills_cores = splits >= lake.spark.sparkContext.defaultParallelism
+    return messages if fills_cores else messages.hint("rebalance")
+
 
 def decoded(messages: DataFrame) -> DataFrame:
     """Each delivery with its payload's members and, unless it is accepted, the `reason` why not.
@@ -41,7 +55,7 @@ def accepted(messages: DataFrame, *attributes: str) -> DataFrame:
 
 def land_submissions(lake: Lake, pacing: Pacing) -> DataFrame:
     """Land the deliveries not seen before, each under its own year, and read the whole folder."""
-    submissions = accepted(read_feed(lake, MESSAGES, pacing))
+    submissions = accepted(message_feed(lake, pacing))
     return append_batches(lake, LANDED, submissions, pacing, partition_by=["ano"])
 
 
@@ -83,7 +97,7 @@ def stream_rejected_messages(
 ) -> DataFrame:
     """Quarantine the messages that the landing can't use, whole and with the reason."""
     lake = Lake(spark, raw_dir, lake_dir)
-    rejected = decoded(read_feed(lake, MESSAGES, pacing)).where("reason IS NOT NULL")
+    rejected = decoded(message_feed(lake, pacing)).where("reason IS NOT NULL")
 
     def tally(deliveries: DataFrame) -> DataFrame:
         return deliveries.groupBy(*REJECTION).agg(F.sum("deliveries").alias("deliveries"))
@@ -97,6 +111,6 @@ def stream_drop_redeliveries(
 ) -> DataFrame:
     """Write each accepted message once, decoded, however late the broker delivers it again."""
     lake = Lake(spark, raw_dir, lake_dir)
-    deliveries = accepted(read_feed(lake, MESSAGES, pacing), "id_mensagem", "ts_publicacao")
+    deliveries = accepted(message_feed(lake, pacing), "id_mensagem", "ts_publicacao")
     unique = first_arrivals(deliveries)
     return append_batches(lake, ("live", "submissoes"), unique, pacing, partition_by=["ano"])

@@ -14,8 +14,7 @@ from cartilha.plans.silver.directory import DIRECTORY, with_places
 from cartilha.plans.silver.pupils import scored, typed
 from cartilha.sources.lake import Lake
 from cartilha.streaming.feeds import DRAIN, Pacing, append_batches, read_feed
-from cartilha.streaming.landing import decoded
-from cartilha.streaming.publish import MESSAGES
+from cartilha.streaming.landing import decoded, message_feed
 from cartilha.streaming.state import first_arrivals
 
 HOURLY_COUNTS = ("deliveries", "events", "valid_events", "diverging_events")
@@ -101,6 +100,6 @@ def stream_arrival_delay(
 ) -> DataFrame:
     """Count per day and state the messages that reach the broker late, early or without a time."""
     lake = Lake(spark, raw_dir, lake_dir)
-    marks = delay_marks(read_feed(lake, MESSAGES, pacing))
+    marks = delay_marks(message_feed(lake, pacing))
     tallies = append_batches(lake, ("live", "atrasos"), marks, pacing, summarise=delay_totals)
     return delay_totals(tallies)

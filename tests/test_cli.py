@@ -32,6 +32,15 @@ def test_a_job_prints_and_writes_its_result(spark, raw_dir_with, lake_dir, tmp_p
     assert "expected_rate" in capsys.readouterr().out
 
 
+def test_findings_fail_a_run_only_on_request(spark, raw_dir_with, lake_dir):
+    folders = ["--raw-dir", raw_dir_with(alunos=[pupil()]), "--lake-dir", lake_dir]
+    check = ["check_official_indicator", *folders, "--announced"]
+    main([*check, "2024=50"])
+    main([*check, "2024=100", "--strict"])
+    with pytest.raises(SystemExit, match="1 of its tests"):
+        main([*check, "2024=50", "--strict"])
+
+
 def test_the_batch_size_bounds_each_landed_batch(spark, raw_dir_with, lake_dir):
     raw_dir = raw_dir_with(mensagens_alunos=[message(0, submission())])
     for number in (1, 2):

@@ -12,9 +12,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartilha.jobs import JOBS
+from cartilha.sources import files
+from cartilha.sources.lake import Lake
 from cartilha.sources.schemas import PUPIL_COLUMNS
 from cartilha.streaming.feeds import Pacing
 from cartilha.streaming.landing import (
+    accepted,
+    message_feed,
     stream_drop_redeliveries,
     stream_land_submissions,
     stream_landing_report,
@@ -22,7 +26,7 @@ from cartilha.streaming.landing import (
 from cartilha.streaming.live import stream_best_row_per_pupil, stream_live_indicator
 from cartilha.streaming.publish import publish_state_events, replay_pupils_as_events
 from cartilha.streaming.sessions import stream_school_sessions
-from tests.comparison import assert_as_stated, assert_matches_sql, rows_of, run_sql
+from tests.comparison import assert_as_stated, assert_matches_sql, plan_of, rows_of, run_sql
 from tests.tables import (
     OTHER_TOWN,
     TOWN,
@@ -101,6 +105,12 @@ def test_each_run_lands_only_what_is_new_and_files_each_row_under_its_own_year(
     assert sorted(folder.name for folder in folders) == ["ano=2024", "ano=2025"]
 
 
+def test_a_feed_that_fills_the_cores_lands_the_same_rows_unshuffled(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(files, "size", lambda *_: 2**50)
+    assert "Exchange" not in plan_of(accepted(message_feed(Lake(spark, odd_dir), Pacing())))
+    assert_as_stated(stream_land_submissions(spark, odd_dir), odd_dir, "stream_land_submissions")
+
+
 def test_with_an_idle_timeout_the_landing_waits_for_more_and_then_stops(
     spark, raw_dir_with, lake_dir
 ):
