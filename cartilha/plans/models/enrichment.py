@@ -1,5 +1,7 @@
 """The risk of missing the target, with the municipality's circumstances and an explanation."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -47,6 +49,7 @@ def school_systems(pupils: DataFrame) -> DataFrame:
 
 def outside_figures(table: DataFrame) -> DataFrame:
     """One row per municipality with the mean finite value of each numeric column of a table."""
+    table = table.toDF(*(re.sub(r"\W", "_", name) for name in table.columns))
     numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
     figures = [
         F.avg(F.when(F.abs(name) < float("inf"), F.col(name))).alias(f"context_{name}")

@@ -28,7 +28,8 @@ def register_folder(
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table")
         spark.sql(f"DROP TABLE {table}")
-    layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    split = ", ".join(f"`{column}`" for column in partition_by)
+    layout = f"PARTITIONED BY ({split})" if split else ""
     location = _location(spark, folder)
     spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet {layout} LOCATION {location}")
     if partition_by:
