@@ -10,7 +10,7 @@ def rounded(number: Column) -> Column:
     A sum of doubles differs in its last bits with the order of the rows. Rounding that noise
     away first keeps a true half from falling on either side from one run to the next.
     """
-    return F.round(F.round(number, 9), 2)
+    return F.round(F.round(number, 11), 2)
 
 
 def percent(part: Column, whole: Column) -> Column:

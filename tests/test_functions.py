@@ -91,7 +91,7 @@ def test_json_numbers_keep_their_digits(spark):
 
 
 def test_halves_go_away_from_zero_despite_summation_noise(spark):
-    expected = {0.125: 0.13, -0.125: -0.13, 56.004999999999995: 56.01, 56.0049: 56.0}
+    expected = {0.125: 0.13, -0.125: -0.13, 56.004999999999995: 56.01, 3.7649999996: 3.76}
     numbers = literal_rows(spark, [(number,) for number in expected], "number double")
     assert dict(numbers.select("number", rounded(F.col("number"))).collect()) == expected
 
