@@ -38,6 +38,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def overlapping(data: np.ndarray, dtype: str) -> np.ndarray:
+    """A view of bytes that reads a number of the given type at every offset."""
+    count = max(len(data) - np.dtype(dtype).itemsize + 1, 0)
+    return np.ndarray(count, dtype, data, strides=(1,))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where items of these sizes begin when laid end to end, followed by where the last ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
