@@ -176,10 +176,12 @@ def redact_secrets(
     models: CharacterModels | None = None,
     placeholder: str = "[REDACTED]",
     text: str = "text",
+    length: str | None = None,
 ) -> DataFrame:
     """The same rows and columns, with one placeholder for each run of overlapping finds.
 
-    A text without a find, null and empty ones included, stays as it is.
+    A row without a find, one with a null or empty text included, stays as it is. In the others,
+    the column named by `length` is set to the new number of characters.
     """
     found = find_secrets(packed(docs, text=F.col(text)), models)
     secrets = F.col("secrets")
@@ -206,8 +208,12 @@ def redact_secrets(
         F.encode("text", "UTF-32"),
         lambda wide: let(F.sort_array(edges), lambda ordered: rewritten(ordered, wide)),
     )
-    clean = F.when(F.size(secrets) > 0, redacted).otherwise(F.col("text"))
-    return unpacked(found.select(once(F.col("row").withField(f"`{text}`", clean)).alias("row")))
+    row, clean = F.col("row"), F.col("clean")
+    changed = row.withField(f"`{text}`", clean)
+    if length:
+        changed = changed.withField(f"`{length}`", F.length(clean).cast(docs.schema[length].dataType))
+    cleaned = found.select(row, once(F.when(F.size(secrets) > 0, redacted)).alias("clean"))
+    return unpacked(cleaned.withColumn("row", F.when(clean.isNull(), row).otherwise(changed)))
 
 
 def _transitions(token: Column) -> Column:
