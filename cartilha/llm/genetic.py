@@ -65,7 +65,8 @@ def crossover(
     """Inject well-filled bins of the donor into the receiver.
 
     The receiver's bins that duplicate one of their items are dissolved and, as a mutation, so are a
-    few of its emptiest. The items that this displaces are placed again by best fit.
+    few of its emptiest. The items that this displaces first take the place of smaller ones where
+    that fills a bin better, and what is left over is placed by best fit.
     """
     loads = np.bincount(donor, sizes)
     well_filled = np.flatnonzero(loads >= loads.mean())
@@ -80,11 +81,28 @@ def crossover(
 
     child = np.where(is_dissolved[receiver], UNPLACED, receiver)
     child[injected] = len(loads) + donor[injected]
+    _trade_up(sizes, capacity, child)
     displaced = np.flatnonzero(child == UNPLACED)
     seen = sizes[displaced] * random.lognormal(0, 0.1, len(displaced))
     return best_fit(sizes, capacity, child, displaced[np.argsort(-seen)])
 
 
+def _trade_up(sizes: np.ndarray, capacity: int, bins: np.ndarray) -> None:
+    """Swap each unplaced item for the smaller one whose bin it fills best; those fit more easily."""
+    placed = bins != UNPLACED
+    # The added last entry is the one that unplaced items index: they have no room.
+    room = np.append(capacity - np.bincount(bins[placed], sizes[placed]).astype(np.int64), 0)
+    open_items = np.flatnonzero(room[bins])
+    for item in np.flatnonzero(~placed):
+        gain = sizes[item] - sizes[open_items]
+        slack = room[bins[open_items]] - gain
+        if (possible := np.flatnonzero((gain > 0) & (slack >= 0))).size:
+            best = possible[np.argmin(slack[possible])]
+            smaller, open_items[best] = open_items[best], item
+            bins[item], bins[smaller] = bins[smaller], UNPLACED
+            room[bins[item]] = slack[best]
+
+
 def evolve(
     sizes: np.ndarray,
     capacity: int,
