@@ -49,6 +49,11 @@ def same_partitions(table: DataFrame, rows: DataFrame, column: str) -> DataFrame
     return table.where(shared | F.col(column).isNull() if None in values else shared)
 
 
+def key_bucket(*keys: str, buckets: int = 16) -> Column:
+    """A partition column by which `same_partitions` can skip most rows when few keys are wanted."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -57,11 +62,13 @@ def lookup(
     *,
     match_nulls: bool = False,
     census: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """A left or inner join of rows that may have hot keys to a dimension with one row per key.
 
     Hot keys are counted in `census`, by default the rows themselves. If those are costly to
-    compute twice, pass a cheaper table with about the same spread of keys.
+    compute twice, pass a cheaper table with about the same spread of keys. If the dimension
+    already has each key's number of rows, name that column as `counted_in` instead.
     """
 
     def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
@@ -73,7 +80,10 @@ def lookup(
         dimension = materialized(dimension)
     if fits_broadcast(dimension):
         return join(rows, dimension, keys)
-    heavy = _heavy_keys(rows if census is None else census, keys)
+    if counted_in:
+        heavy = _heavy_keys(dimension, keys, F.sum(counted_in))
+    else:
+        heavy = _heavy_keys(rows if census is None else census, keys, F.count("*"))
     copies = _replicated(dimension, heavy, keys).drop("_pieces")
     return join(_scattered(rows, heavy, keys), copies, [*keys, "_salt"]).drop("_salt")
 
@@ -87,21 +97,21 @@ def fan_out(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFra
     if fits_broadcast(details):
         return rows.join(details, keys, "left")
     details = details.dropna(subset=keys)
-    heavy = _heavy_keys(details, keys)
+    heavy = _heavy_keys(details, keys, F.count("*"))
     scattered = _scattered(details, heavy, keys).withColumn("_matched", F.lit(True))
     joined = _replicated(rows, heavy, keys).join(scattered, [*keys, "_salt"], "left")
     # A heavy key has details for certain, so a copy of its row that met none is surplus.
     return joined.where("_pieces IS NULL OR _matched").drop("_pieces", "_salt", "_matched")
 
 
-def _heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _heavy_keys(rows: DataFrame, keys: list[str], size: Column) -> DataFrame:
     """The keys that would fill over a quarter of an even task, and how many pieces each needs.
 
     There are fewer than four such keys per shuffle partition, whatever the size of the data,
     so they can always be broadcast.
     """
-    piece = max(rows.count() / (4 * shuffle_width(rows.sparkSession)), 1.0)
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / piece).cast("int").alias("_pieces"))
+    piece = max((rows.agg(size).first()[0] or 0) / (4 * shuffle_width(rows.sparkSession)), 1.0)
+    sizes = rows.groupBy(*keys).agg(F.ceil(size / piece).cast("int").alias("_pieces"))
     return F.broadcast(materialized(sizes.where("_pieces > 1").hint("rebalance")))
 
 

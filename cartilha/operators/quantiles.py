@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.session import shuffle_width
-
 
 def weighted_quantiles(
     rows: DataFrame,
@@ -15,21 +13,21 @@ def weighted_quantiles(
     weight: str,
     percentiles: Sequence[int],
     rank_error: float = 0.005,
+    slices: int = 1024,
 ) -> DataFrame:
     """Per key and `percentile`, an observed `value` and the key's exact `row_count`.
 
     At least that share of the key's weight lies at or below the value, and less than that share
     plus `rank_error` lies below it. Values must not be null, and weights must be positive.
 
-    No task sorts a whole group. Its distinct values are dealt into slices, and each slice is
+    No task sorts a whole group. Its distinct values are dealt into `slices`, and each slice is
     thinned to one point per `rank_error` of its weight. Thinning misplaces less than that share
     of any slice, hence of the group, and only the thinned points are brought together.
     """
-    slices = F.lit(shuffle_width(rows.sparkSession))
     points = (
         rows.groupBy(*keys, value)
         .agg(F.sum(weight).alias("_weight"), F.count("*").alias("_rows"))
-        .withColumn("_slice", F.pmod(F.xxhash64(value), slices))
+        .withColumn("_slice", F.pmod(F.xxhash64(value), F.lit(slices)))
     )
     below = _running_share([*keys, "_slice"], value, last_row=-1)
     thinned = (

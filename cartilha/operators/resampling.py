@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartilha.operators.joins import null_safe_join
+
 
 def resampled_sums(
     units: DataFrame,
@@ -21,28 +23,56 @@ def resampled_sums(
     """Per key and `replicate`, the measures summed over as many draws as the key has units.
 
     `units` has one row per key and `unit`, with the key's number of units in `group_size` and
-    the measures as doubles. Units are drawn uniformly with replacement.
+    the measures as doubles. Units are drawn uniformly with replacement from all of the key's.
 
-    A key with up to `block_size` units is resampled exactly so. A larger one is dealt at random
-    into blocks of about that size, each of which draws from itself; that narrows the variance
-    by one part in a block's size. The draws depend on the seed and the data alone, so neither
-    the partitioning nor a repeated task changes them.
+    They are dealt into blocks of about `block_size`. The blocks of a key derive their numbers of
+    draws from one multinomial, so the distribution is the same for any block size. The draws
+    depend on the seed and the data alone: neither partitioning nor a repeated task changes them.
     """
     keys, measures = list(keys), list(measures)
 
     def resample(block: pa.Table) -> pa.Table:
         block = block.sort_by(unit)
-        generator = np.random.default_rng(block["_seed"][0].as_py() % 2**64)
-        draws = generator.integers(len(block), size=(replicates, len(block)))
+        key_seed, size, end = (block[name][0].as_py() for name in ("_seed", group_size, "_end"))
+        before, through = (
+            _draws_below(limit, size, replicates, key_seed) for limit in (end - len(block), end)
+        )
+        generator = np.random.default_rng([key_seed, 1, end])
+        times = generator.multinomial(through - before, np.full(len(block), 1 / len(block)))
         labels = {key: pa.repeat(block[key][0], replicates) for key in keys}
-        sums = {name: block[name].to_numpy()[draws].sum(axis=1) for name in measures}
+        sums = {name: times @ block[name].to_numpy() for name in measures}
         return pa.table(labels | sums | {"replicate": np.arange(replicates, dtype=np.int32)})
 
-    blocks = F.ceil(F.col(group_size) / block_size)
-    dealt = units.withColumn("_block", F.pmod(F.xxhash64(F.lit(seed), unit), blocks))
-    seeded = dealt.select(
-        *keys, unit, *measures, F.xxhash64(F.lit(seed), "_block", *keys).alias("_seed")
+    dealt = units.select(
+        *keys,
+        unit,
+        group_size,
+        *measures,
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1).alias("_seed"),
+        F.pmod(F.xxhash64(unit), F.ceil(F.col(group_size) / block_size)).alias("_block"),
     )
+    block = [*keys, "_block"]
+    so_far = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy("_block"))
+    placed = null_safe_join(dealt, dealt.groupBy(*block).agg(so_far.alias("_end")), block, "inner")
     schema = units.select(*keys, *measures, F.lit(0).alias("replicate")).schema.toNullable()
-    per_block = seeded.groupBy(*keys, "_seed").applyInArrow(resample, schema)
+    per_block = placed.groupBy(*block).applyInArrow(resample, schema)
     return per_block.groupBy(*keys, "replicate").agg(*(F.sum(m).alias(m) for m in measures))
+
+
+def _draws_below(limit: int, size: int, replicates: int, seed: int) -> np.ndarray:
+    """For each replicate, how many of `size` draws from `range(size)` fall below `limit`.
+
+    A range's draws split between its halves by a binomial that is seeded with the range, so tasks
+    agree on every split without talking to each other.
+    """
+    low, high = 0, size
+    below, inside = np.zeros(replicates, np.int64), np.full(replicates, size)
+    while low < limit < high:
+        middle = (low + high) // 2
+        generator = np.random.default_rng([seed, 0, low, high])
+        lower = generator.binomial(inside, (middle - low) / (high - low))
+        if limit < middle:
+            high, inside = middle, lower
+        else:
+            low, below, inside = middle, below + lower, inside - lower
+    return below + inside if limit == high else below

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.arithmetic import percent, rounded
 from cartilha.functions.networks import PUBLIC
-from cartilha.functions.rates import carries_weight, pupil_sums, rate
+from cartilha.functions.rates import carries_weight, pooled_sums, pupil_sums, rate
 from cartilha.operators.joins import lookup, null_safe_join
 from cartilha.operators.resampling import resampled_sums
 from cartilha.plans.silver.directory import DIRECTORY, with_state
@@ -21,9 +21,13 @@ WEIGHTS = ("peso_alfabetizados", "peso_total")
 LIMITS = {"lower_limit": 0.025, "upper_limit": 0.975}
 
 
-def state_intervals(pupils: DataFrame, replicates: int, seed: int) -> DataFrame:
+def state_intervals(
+    pupils: DataFrame, directory: DataFrame, replicates: int, seed: int
+) -> DataFrame:
     """Per year and `sigla_uf`, the pupils' rate and its 95% interval; none for a lone school."""
-    schools = materialized(pupils.groupBy(*STATE_YEAR, "id_escola").agg(*pupil_sums()))
+    sites = materialized(pupils.groupBy("ano", "id_municipio", "id_escola").agg(*pupil_sums()))
+    placed = with_state(sites, directory)
+    schools = materialized(placed.groupBy(*STATE_YEAR, "id_escola").agg(*pooled_sums()))
     states = schools.groupBy(*STATE_YEAR).agg(
         F.count("*").alias("schools"), rate(*map(F.sum, WEIGHTS)).alias("rate")
     )
@@ -49,5 +53,4 @@ def bootstrap_indicator_interval(
     lake = Lake(spark, raw_dir, lake_dir)
     public = in_networks(lake.get(PUPILS), PUBLIC)
     chosen = public.where(carries_weight() & F.isnotnull("id_escola"))
-    placed = with_state(chosen, lake.get(DIRECTORY), census=lake.raw("alunos"))
-    return state_intervals(placed, replicates, seed)
+    return state_intervals(chosen, lake.get(DIRECTORY), replicates, seed)

@@ -9,6 +9,7 @@ from cartilha.plans.silver.directory import DIRECTORY, PLACE_COLUMNS, with_place
 from cartilha.plans.silver.indicator import INDICATOR
 from cartilha.plans.silver.targets import MUNICIPAL_TARGETS, network_targets
 from cartilha.sources.lake import Lake, Table
+from cartilha.sources.schemas import TARGET_CELLS
 
 
 def against_targets(
@@ -19,7 +20,9 @@ def against_targets(
     A result without a rate stays, and counts as not having met its target.
     """
     due = network_targets(targets, network).withColumnRenamed("ano_meta", "ano")
-    results = indicator.where(F.col("rede") == network).join(due, ["ano", "id_municipio"])
+    # The join alone would drop other years only after their pupils had been read and ranked.
+    wanted = (F.col("rede") == network) & F.col("ano").isin(*TARGET_CELLS.values())
+    results = indicator.where(wanted).join(due, ["ano", "id_municipio"])
     result, target = F.col("indicador_alfabetizacao"), F.col("meta_alfabetizacao")
     return results.withColumns(
         {"diferenca_meta": gap(result, target), "atingiu_meta": (result >= target).eqNullSafe(True)}

@@ -30,8 +30,9 @@ def repeated_pupils(raw: DataFrame) -> DataFrame:
 
     Few pupils repeat. Finding their keys first keeps all others out of the distinct counts.
     """
-    keys = raw.groupBy(*PUPIL_KEY).count().where("count > 1").drop("count")
-    repeats = scored(versions(lookup(raw, keys, PUPIL_KEY, "inner", match_nulls=True)))
+    keys = raw.groupBy(*PUPIL_KEY).count().where("count > 1")
+    found = lookup(raw, keys, PUPIL_KEY, "inner", match_nulls=True, counted_in="count")
+    repeats = scored(versions(found.drop("count")))
     straddles_cut = (F.max(SCORE) >= LITERACY_CUT) & (F.min(SCORE) < LITERACY_CUT)
     return repeats.groupBy("ano", "id_aluno").agg(
         F.sum("copies").alias("row_count"),

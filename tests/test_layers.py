@@ -133,6 +133,12 @@ def test_a_year_filter_reaches_the_scan_through_deduplication(spark, odd_dir):
     assert "EqualTo(ano,2024)" in plan
 
 
+def test_only_pupils_of_target_years_are_read_to_compare_with_targets(spark, odd_dir):
+    plan = plan_of(Lake(spark, odd_dir).get(ATTAINMENT), "formatted")
+    (scan,) = [part for part in plan.split("\n\n") if "alunos.parquet" in part]
+    assert "PushedFilters: [In(ano, [2024,2025,2026,2027,2028,2029,2030])" in scan
+
+
 def test_one_year_is_served_from_clustered_files_without_opening_other_years(
     spark, odd_dir, lake_dir
 ):
