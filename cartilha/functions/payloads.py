@@ -3,18 +3,19 @@
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.functions.json_members import NUMBER, SPACE, top_level_members
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
 
-_SPACE = r"[ \t\r\n]*+"
-_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-
 # Spark respells numbers such as 735.80 or 7.43e2 on reading. These are the ones it leaves alone.
 _PLAIN_NUMBER = r"(?:[0-9]++|(?!0\.000)[0-9]{1,7}+\.[0-9]{1,8}+(?<!0))(?![0-9.eE])"
 
@@ -27,12 +28,35 @@ def encode_object(members: Sequence[Column | str]) -> Column:
 def with_decoded(rows: DataFrame, text: str, members: Sequence[str], name: str) -> DataFrame:
     """Add the top-level members as a struct of texts; null unless `text` is one JSON object.
 
+    Spark decodes the usual payload, a flat object without escapes. It would respell nested values
+    and refuses very deep or long ones, so only the remaining payloads are sent to Python.
+    """
+
+    @F.arrow_udf("array<string>")
+    def spelled_out(texts: pa.Array) -> pa.Array:
+        sent = texts.dictionary_encode()
+        objects = map(top_level_members, sent.dictionary.to_pylist())
+        values = [None if each is None else list(map(each.get, members)) for each in objects]
+        return pc.take(pa.array(values, pa.list_(pa.string())), sent.indices)
+
+    flat, other = F.col(name), F.col("_other")
+    both = _with_flat_decoded(rows, text, members, name).withColumn(
+        "_other", F.explode(F.array(spelled_out(F.when(flat.isNull(), F.col(text)))))
+    )
+    named = F.struct(*(other[at].alias(member) for at, member in enumerate(members)))
+    return both.withColumn(name, F.when(other.isNull(), flat).otherwise(named)).drop("_other")
+
+
+def _with_flat_decoded(rows: DataFrame, text: str, members: Sequence[str], name: str) -> DataFrame:
+    """Decode the payloads without nesting or escapes, and give null for all others.
+
     `from_json` stops reading after the first value, so it would accept an object followed by
     anything. Parsing the text as the first item of a list, ahead of its own checksum, proves
     that all of it was read.
     """
-    checksum = F.col("_checksum")
-    literal = _numbers_quoted(F.col(text), members)
+    checksum, whole = F.col("_checksum"), F.col(text)
+    is_intricate = whole.contains("\\") | whole.contains("[") | (F.locate("{", whole, 2) > 0)
+    literal = F.when(~is_intricate, _numbers_quoted(whole, members))
     fields = ", ".join(f"`{member}` string" for member in (*members, "_checksum"))
     envelope = F.from_json(
         F.concat(F.lit('{"items":['), literal, F.lit(',{"_checksum":"'), checksum, F.lit('"}]}')),
@@ -43,12 +67,12 @@ def with_decoded(rows: DataFrame, text: str, members: Sequence[str], name: str)
     # Behind a generator the text is parsed once; as a plain column, again for each later filter.
     parsed = summed.withColumn(name, F.explode(F.array(envelope)))
     is_whole = F.isnull(f"{name}.broken") & (F.expr(f"get({name}.items, 1)._checksum") == checksum)
-    decoded = F.when(is_whole, F.expr(f"get({name}.items, 0)"))
+    decoded = F.when(is_whole, F.expr(f"get({name}.items, 0)").dropFields("_checksum"))
     return parsed.withColumn(name, decoded).drop("_checksum")
 
 
 def _numbers_quoted(text: Column, members: Sequence[str]) -> Column:
     """Put the members' numbers in quotes if any might lose the digits with which it was sent."""
     names = "|".join(map(re.escape, members))
-    quoted = F.regexp_replace(text, rf'("(?:{names})"{_SPACE}:{_SPACE})({_NUMBER})', '$1"$2"')
-    return F.when(text.rlike(rf":{_SPACE}(?=[-0-9])(?!{_PLAIN_NUMBER})"), quoted).otherwise(text)
+    quoted = F.regexp_replace(text, rf'("(?:{names})"{SPACE}:{SPACE})({NUMBER})', '$1"$2"')
+    return F.when(text.rlike(rf":{SPACE}(?=[-0-9])(?!{_PLAIN_NUMBER})"), quoted).otherwise(text)

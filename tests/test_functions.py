@@ -51,13 +51,19 @@ READINGS = {
 PAYLOADS = {
     ' {"b": "x", "a": 1}\n': ("1", "x"),
     '{"a": null}': (None, None),
-    '{"a": true, "b": [1, 2]}': ("true", "[1,2]"),
+    '{"a": true, "b": [1, 2]}': ("true", "[1, 2]"),
     '{"a": 735.80, "b" : 7.43e2}': ("735.80", "7.43e2"),
     '{"a": -0, "b": 0.00001}': ("-0", "0.00001"),
     '{"a": 12345678.5, "b": 0.12345678901234567890}': ("12345678.5", "0.12345678901234567890"),
     '{"a": 123456789012345678901234567890}': ("123456789012345678901234567890", None),
     json.dumps({"a": ': 1.50, "b": 2.50}', "b": " pátio\t"}): (': 1.50, "b": 2.50}', " pátio\t"),
     '{"c": {"a": 1}}': (None, None),
+    '{"a":{"a":3}, "b": 1.50}': ('{"a":3}', "1.50"),
+    '{"a": [735.80, 7.43e2,1e999] , "b": {}}': ("[735.80, 7.43e2,1e999]", "{}"),
+    r' {"a": 735.80, "b": "😀\n", "c": []} ': ("735.80", "😀\n"),
+    f'{{"a": 1, "c": {"[" * 50_000}{"]" * 50_000}}}': ("1", None),
+    f'{{"a": {"9" * 5000}, "b": null}}': ("9" * 5000, None),
+    **dict.fromkeys(['{"a": [1,]}', '{"a": [1}', '{"a": ["b": 1]}', '{"a": [], 1}', r'{"a": "\x"}']),
     **dict.fromkeys(["", " ", "null", "7", '"a"', "teste", "[]", '[{"a": 1}]', '{"a": 1']),
     **dict.fromkeys(['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]}']),
     **dict.fromkeys(["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1.}', '{"a": 1,}']),
