@@ -72,11 +72,14 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
             pacing = command.add_argument_group("pacing", inspect.getdoc(Pacing))
             pacing.add_argument("--batch-files", type=int, default=default.batch_files)
             pacing.add_argument("--batch-bytes", type=int, default=default.batch_bytes)
+            pacing.add_argument("--file-events", type=int, default=default.file_events)
             pacing.add_argument("--idle-timeout", type=float, default=default.idle_timeout)
         case Mapping():
             command.add_argument(flag, type=_year_and_rate, nargs="+", metavar="YEAR=RATE", **usual)
         case tuple():
             command.add_argument(flag, type=type(default[0]), nargs="+", **usual)
+        case False:
+            command.add_argument(flag, action="store_true")
         case None:
             command.add_argument(flag, metavar="PATH")
         case _:

@@ -1,32 +1,57 @@
 """Making the raw folders queryable by name."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cartilha.operators.reshape import stacked
-from cartilha.plans.bronze.ingest import BRONZE, STREAMED_PUPILS, adopt_streamed_pupils, land_source
+from cartilha.plans.bronze.ingest import (
+    BRONZE,
+    STREAMED_PUPILS,
+    adopt_streamed_pupils,
+    is_own_source,
+    land_source,
+)
 from cartilha.session import run_together
+from cartilha.sources import files
 from cartilha.sources.catalog import ensure_database, register_folder
 from cartilha.sources.lake import Lake
 from cartilha.sources.registry import Source, active_sources
 from cartilha.sources.schemas import RAW_SCHEMAS
 
+# Columns that may come from folder names, which don't say what type they are.
+_FOLDER_COLUMNS = {
+    "ano": StructField("ano", LongType()),
+    files.BATCH: StructField(files.BATCH, StringType()),
+}
 
-def _land(lake: Lake, source: Source) -> StructType:
+
+def _land(lake: Lake, source: Source) -> tuple[str, StructType]:
+    folder = lake.path(BRONZE, source.name)
     if source == STREAMED_PUPILS:
         adopt_streamed_pupils(lake)
-        return StructType.fromDDL(RAW_SCHEMAS[source.name])
-    # A source's years may come from folder names, which don't say how wide an integer they are.
-    year, landed = StructField("ano", LongType()), land_source(lake, source)
-    return StructType([year if field.name == "ano" else field for field in landed.schema])
+        return folder, _declared(source)
+    if not source.table and is_own_source(lake, source.name):
+        return _in_place(lake, source)
+    return folder, land_source(lake, source).schema
+
+
+def _in_place(lake: Lake, source: Source) -> tuple[str, StructType]:
+    found = lake.sources.discovered(source.name, mergeSchema=True)
+    return lake.sources.path(source.name), found or _declared(source)
+
 
+def _declared(source: Source) -> StructType:
+    schema = StructType.fromDDL(RAW_SCHEMAS[source.name])
+    return schema.add(_FOLDER_COLUMNS[files.BATCH]) if source == STREAMED_PUPILS else schema
 
-def _land_and_register(lake: Lake, source: Source, database: str) -> DataFrame:
-    schema = _land(lake, source)
-    split = [name for name in schema.names if name == source.partition_column]
-    table, folder = f"{database}.{source.name}", lake.path(BRONZE, source.name)
+
+def _register(lake: Lake, source: Source, table: str, folder: str, found: StructType) -> DataFrame:
+    schema = StructType([_FOLDER_COLUMNS.get(field.name, field) for field in found])
+    is_flat = files.is_file(lake.spark, folder) or files.matching(lake.spark, f"{folder}/*.parquet")
+    levels = () if is_flat else (source.partition_column, files.BATCH)
+    split = [name for name in levels if name in schema.names]
     year = "ano" if "ano" in schema.names else "bigint(NULL)"
-    return register_folder(lake.spark, table, folder, schema.toDDL(), split).selectExpr(
+    return register_folder(lake, table, folder, schema.toDDL(), split).selectExpr(
         f"'{source.name}' AS table_name",
         f"{bool(split)} AS is_partitioned",
         "count(*) AS row_count",
@@ -42,17 +67,28 @@ def bronze_register_tables(
     *,
     database: str = BRONZE,
     registry: str | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Land the sources and register each raw folder as a catalog table under its source's name.
 
-    Wherever batch pupils are registered, streamed pupils get a table of their own beside them.
-    Returns each table's size and span of years, read through the catalog.
+    Wherever batch pupils are registered, streamed pupils get a table of their own beside them,
+    which also tells the `batch` of each row. With `in_place` nothing is landed: those sources that
+    the raw folder has are registered where they are. Returns each table's size and span of years,
+    read through the catalog.
     """
     lake = Lake(spark, raw_dir, lake_dir)
     sources = active_sources(registry)
     if "alunos" in sources:
         sources[STREAMED_PUPILS.name] = STREAMED_PUPILS
+    chosen = list(sources.values())
+    if in_place:
+        chosen = [each for each in chosen if files.exists(spark, lake.sources.path(each.name))]
+    if not chosen:
+        raise ValueError(f"{raw_dir} holds none of the registry's sources")
+
+    def register(source: Source) -> DataFrame:
+        located = _in_place(lake, source) if in_place else _land(lake, source)
+        return _register(lake, source, f"{database}.{source.name}", *located)
+
     ensure_database(lake, database)
-    return stacked(
-        run_together(spark, lambda each: _land_and_register(lake, each, database), sources.values())
-    )
+    return stacked(run_together(spark, register, chosen))

@@ -1,6 +1,7 @@
 """Landing batch sources in the raw layer, with no value changed and no row left out."""
 
 import logging
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from cartilha.session import run_together
 from cartilha.sources import files
 from cartilha.sources.lake import Lake
 from cartilha.sources.registry import Source, active_sources
-from cartilha.streaming.feeds import DRAIN, Pacing, append_batches, read_feed
 
 log = logging.getLogger(__name__)
 
@@ -19,19 +19,25 @@ BRONZE = "bronze"
 
 # Streamed pupils have a raw folder of their own, so that the origin of every row stays known.
 STREAMED_PUPILS = Source("alunos_streaming", partition_column="ano")
+STREAMED = (BRONZE, STREAMED_PUPILS.name)
+
+# The batch under which that folder holds submissions that were landed outside the lake.
+ADOPTED = "adopted"
 
 
 def land_source(lake: Lake, source: Source) -> DataFrame:
-    """Copy a source to its raw folder and read that back.
+    """Make a raw folder mirror its source, and read it back.
 
-    The years that the source holds are replaced, and years it no longer holds stay as history.
-    Rows without a year get a subfolder of their own. Nothing is shuffled.
+    Years that have left the source go too, unless the source asks to `keep_history`. Rows without
+    a year get a subfolder of their own. Nothing is shuffled.
     """
     rows, folder = _read_for_landing(lake, source)
-    if source.partition_column in rows.columns:
-        files.replacing_partitions(rows, source.partition_column).parquet(folder)
+    split = [name for name in rows.columns if name == source.partition_column]
+    if split and source.keep_history:
+        files.replacing_partitions(rows, *split).parquet(folder)
+        lake.refresh_names(BRONZE, source.name)
     else:
-        files.replacing(rows).parquet(folder)
+        lake.replace(files.replacing(rows).partitionBy(*split).parquet, BRONZE, source.name)
     log.info("landed %s with the columns %s", source.name, ", ".join(rows.columns))
     return lake.spark.read.schema(rows.schema).parquet(folder)
 
@@ -47,36 +53,51 @@ def land_year(lake: Lake, source: Source, year: int) -> DataFrame:
     column = source.partition_column
     if column not in rows.columns:
         raise ValueError(f"{source.name} is not split by year")
-    extract = rows.where(F.col(column) == year)
-    if extract.isEmpty():
-        # Without a row for it, a partitioned write would leave the stale year in place.
-        files.replacing(extract.drop(column)).parquet(f"{folder}/{column}={year:d}")
-    else:
-        files.replacing_partitions(extract, column).parquet(folder)
+    extract = rows.where(F.col(column) == year).drop(column)
+    lake.settle(BRONZE, source.name)
+    lake.replace(files.replacing(extract).parquet, BRONZE, source.name, f"{column}={year:d}")
+    lake.refresh_names(BRONZE, source.name)
     return lake.spark.read.schema(rows.schema).parquet(folder)
 
 
-def adopt_streamed_pupils(lake: Lake, pacing: Pacing = DRAIN) -> None:
-    """Add any submissions that were landed outside this lake to its streamed folder.
+def streamed_folder(lake: Lake) -> str:
+    """The lake's folder of streamed pupils, made if need be and with no year half replaced."""
+    for waiting in files.matching(lake.spark, lake.workspace(*STREAMED, "ano=*")):
+        lake.settle(*STREAMED, waiting.rpartition("/")[2])
+    files.make_folder(lake.spark, lake.path(*STREAMED))
+    return lake.path(*STREAMED)
 
-    They are read as a stream, so each file is taken once and the lake's own landings stay.
-    """
-    name = STREAMED_PUPILS.name
-    files.make_folder(lake.spark, lake.path(BRONZE, name))
-    if files.exists(lake.spark, lake.raw_path(name)) and not _is_own_source(lake, name):
-        landed = read_feed(lake, name, pacing)
-        append_batches(lake, (BRONZE, name), landed, pacing, partition_by=["ano"], name="adoption")
 
+def adopt_streamed_pupils(lake: Lake) -> None:
+    """Mirror any submissions that were landed outside this lake in its streamed folder.
 
-def _is_own_source(lake: Lake, name: str) -> bool:
-    source, target = lake.raw_path(name), lake.path(BRONZE, name)
+    They form a batch of their own, which is replaced whenever their files have changed. The
+    lake's own landings stay.
+    """
+    spark, name, folder = lake.spark, STREAMED_PUPILS.name, streamed_folder(lake)
+    release, note = lake.sources.fingerprint(name), lake.path("_progress", ADOPTED, "release")
+    if is_own_source(lake, name) or release in (None, files.read_note(spark, note)):
+        return
+    rows, staging = lake.raw(name), lake.path("_progress", ADOPTED, uuid.uuid4().hex, ADOPTED)
+    files.stage_once(rows, staging, ["ano"])
+    files.write_note(spark, note, "")
+    for earlier in files.matching(spark, f"{folder}/*/{files.BATCH}={ADOPTED}"):
+        files.set_aside(spark, earlier, lake.workspace(*STREAMED, earlier.split("/")[-2]))
+    files.append_once(rows, folder, staging, ["ano"])
+    files.write_note(spark, note, release)
+    lake.refresh_names(*STREAMED)
+
+
+def is_own_source(lake: Lake, name: str) -> bool:
+    """Whether a raw table is read from the very folder that it would be landed in."""
+    source, target = lake.sources.path(name), lake.path(BRONZE, name)
     return files.qualified(lake.spark, source) == files.qualified(lake.spark, target)
 
 
 def _read_for_landing(lake: Lake, source: Source) -> tuple[DataFrame, str]:
-    if not source.table and _is_own_source(lake, source.name):
+    if not source.table and is_own_source(lake, source.name):
         raise ValueError(f"{source.name} can't be landed onto itself")
-    return source.read(lake.spark, lake.raw_dir), lake.path(BRONZE, source.name)
+    return source.read(lake.sources), lake.path(BRONZE, source.name)
 
 
 def bronze_batch_ingest(

@@ -15,15 +15,15 @@ def register_derived_tables(
 ) -> DataFrame:
     """Register the cleaned and analytic tables as `silver.NAME` and `gold.NAME`, without copying.
 
-    Tables that are missing are built first. `prefix` goes before both database names. Returns
-    each table's size, read through the catalog.
+    Tables that are missing or out of date are built first. `prefix` goes before both database
+    names. Returns each table's size, read through the catalog.
     """
     lake = Lake(spark, raw_dir, lake_dir)
 
     def register(table: Table) -> tuple[str, DataFrame]:
         lake.ensure(table)
         name, folder = f"{prefix}{table.layer}.{table.name}", lake.path(table.layer, table.name)
-        return name, register_folder(spark, name, folder, table.schema, table.partition_by)
+        return name, register_folder(lake, name, folder, table.schema, table.partition_by)
 
     for layer in ("silver", "gold"):
         ensure_database(lake, prefix + layer)

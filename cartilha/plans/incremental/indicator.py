@@ -1,19 +1,25 @@
 """Keeping a stored indicator in step with a changing table of pupils, version by version."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.rates import SUMS, rate
+from cartilha.functions.rates import SUMS, pooled_sums, rate
 from cartilha.operators.joins import null_safe_join, prefiltered, same_partitions
 from cartilha.operators.reshape import labelled, stacked
-from cartilha.plans.incremental.upsert import apply_submissions, current_pupils
+from cartilha.plans.incremental.upsert import CONTRIBUTION, apply_submissions, current_pupils
 from cartilha.plans.silver.indicator import INDICATOR, INDICATOR_KEY, municipal_indicator
+from cartilha.plans.silver.pupils import PUPILS
 from cartilha.session import cached
 from cartilha.sources.changelog import CHANGE_TYPE, DELETED, INSERTED, UPDATED, ChangeLog
 from cartilha.sources.lake import Lake
 
+# A sum is trusted while it is at least this share of all weight that has passed through it. Its
+# relative error then stays near 1e-12.
+_TRUSTED_SHARE = 1e-4
+
 
 def follow_pupils(
     indicator: ChangeLog,
@@ -23,47 +29,61 @@ def follow_pupils(
 ) -> None:
     """Commit new figures for the groups that a version of the pupils touches, under its number.
 
-    A group that only gains pupils adds their sums to its stored ones, so no earlier pupil is
-    read for it. A group that loses a row is counted afresh, because taking a weight back out of
-    a floating-point sum would leave a residue that grows with every version. `annotate` adds
-    any further columns that the indicator stores.
+    A group's stored sums gain those of its new rows and lose those that the updates carry as
+    `previous`, so no unchanged pupil is read. Only a group in which nearly all weight cancels out,
+    leaving mostly rounding error, is counted afresh. `annotate` adds any further columns that the
+    indicator stores.
     """
-    with cached(pupils.replaced(version).select(*INDICATOR_KEY).distinct()) as shrunk:
-        remaining = same_partitions(pupils.read(before=version + 1), shrunk, "ano")
-        parts = {
-            "stored": indicator.read(before=version).select(*INDICATOR_KEY, *SUMS),
-            "gained": municipal_indicator(pupils.changes(version)),
-            "shrunk": shrunk,
-            "recounted": municipal_indicator(prefiltered(remaining, shrunk)),
-        }
-        indicator.commit(version, annotate(_changed_groups(labelled(parts, "part"))))
+    ledger = replace(indicator, schema=f"{indicator.schema}, turnover double")
+    changes = pupils.changes(version, f"previous struct<{CONTRIBUTION}>")
+    replaced = changes.where("previous IS NOT NULL").select("ano", "previous.*")
+    moves = stacked([_signed_sums(changes, 1), _signed_sums(replaced, -1)])
+    with cached(moves) as moves:
+        stored = prefiltered(ledger.read(before=version), moves.select(*INDICATOR_KEY))
+        with cached(_balances(labelled({"stored": stored, "moved": moves}, "part"))) as groups:
+            doubtful = groups.where("is_doubtful").select(*INDICATOR_KEY, CHANGE_TYPE)
+            settled = groups.where("NOT is_doubtful").drop("is_doubtful")
+            if not doubtful.isEmpty():
+                settled = stacked([settled, _recounted(doubtful, pupils.read(before=version + 1))])
+            ledger.commit(version, annotate(settled.withColumn("indicador_alfabetizacao", rate())))
+
+
+def _signed_sums(pupils: DataFrame, sign: int) -> DataFrame:
+    valid_weight = F.when(F.col("registro_valido"), F.abs("peso_aluno"))
+    sums = municipal_indicator(pupils, F.sum(valid_weight).alias("turnover"))
+    return sums.select(*INDICATOR_KEY, *((sign * F.col(n)).alias(n) for n in SUMS), "turnover")
 
 
-def _changed_groups(parts: DataFrame) -> DataFrame:
-    """Settle each group from its parts, in one aggregation instead of three outer joins."""
+def _balances(parts: DataFrame) -> DataFrame:
+    """The new sums of each group that something moved in or out of, and whether to doubt them."""
 
     def has(part: str) -> Column:
         return F.bool_or(F.col("part") == part)
 
-    def total(name: str) -> Column:
-        recounted = F.expr(f"sum({name}) FILTER (WHERE part = 'recounted')")
-        increased = F.expr(f"sum({name}) FILTER (WHERE part IN ('stored', 'gained'))")
-        return F.when(has("shrunk"), recounted).otherwise(increased).alias(name)
-
-    change_type = (
-        F.when(has("shrunk") & ~has("recounted"), DELETED)
-        .when(~has("stored"), INSERTED)
-        .when(has("shrunk") | has("gained"), UPDATED)
+    is_empty = F.sum("qtd_alunos") == 0
+    change_type = F.when(is_empty, DELETED).when(has("stored"), UPDATED).otherwise(INSERTED)
+    turnover = F.sum(F.zeroifnull("turnover") + F.greatest(*map(F.abs, SUMS[1:]), F.lit(0.0)))
+    is_precise = (F.abs(F.sum("peso_total")) > _TRUSTED_SHARE * turnover).eqNullSafe(True)
+    groups = parts.groupBy(*INDICATOR_KEY).agg(
+        *pooled_sums(),
+        turnover.alias("turnover"),
+        F.when(has("moved"), change_type).alias(CHANGE_TYPE),
+        ((F.min("qtd_alunos") < 0) & ~is_empty & ~is_precise).alias("is_doubtful"),
     )
-    groups = parts.groupBy(*INDICATOR_KEY).agg(*map(total, SUMS), change_type.alias(CHANGE_TYPE))
-    return groups.dropna(subset=CHANGE_TYPE).withColumn("indicador_alfabetizacao", rate())
+    return groups.dropna(subset=CHANGE_TYPE)
+
+
+def _recounted(groups: DataFrame, pupils: DataFrame) -> DataFrame:
+    members = prefiltered(same_partitions(pupils, groups, "ano"), groups.select(*INDICATOR_KEY))
+    return null_safe_join(_signed_sums(members, 1), groups, INDICATOR_KEY, "inner")
 
 
 def before_and_after(indicator: ChangeLog, versions: range) -> DataFrame:
     """The size and rate, before and after some versions, of each group that they touched."""
-    touched = stacked(map(indicator.changes, versions)).select(*INDICATOR_KEY).distinct()
+    wanted = stacked(map(indicator.changes, versions)).select(*INDICATOR_KEY)
+    touched = wanted.distinct()
     for moment, version in (("before", versions.start), ("after", versions.stop)):
-        figures = indicator.read(before=version).selectExpr(
+        figures = prefiltered(indicator.read(before=version), wanted).selectExpr(
             *INDICATOR_KEY,
             f"qtd_alunos AS pupils_{moment}",
             f"indicador_alfabetizacao AS rate_{moment}",
@@ -75,7 +95,7 @@ def before_and_after(indicator: ChangeLog, versions: range) -> DataFrame:
 
 def current_indicator(lake: Lake, pupils: ChangeLog) -> ChangeLog:
     """The indicator that follows the current pupils. It starts from their first version."""
-    folder = lake.path("silver", "indicador_atual")
+    folder = lake.path("silver", "indicador_atual", lake.release(PUPILS, "alunos"))
     indicator = ChangeLog(lake.spark, folder, INDICATOR.schema, INDICATOR_KEY)
     if indicator.latest() is None:
         indicator.start_with(municipal_indicator(pupils.read(before=1)))

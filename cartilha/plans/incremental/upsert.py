@@ -7,6 +7,13 @@ from cartilha.operators.joins import null_safe_join, same_partitions
 from cartilha.plans.silver.pupils import PUPIL_KEY, PUPILS, SCORE, clean_pupils
 from cartilha.sources.changelog import CHANGE_TYPE, INSERTED, UPDATED, ChangeLog
 from cartilha.sources.lake import Lake
+from cartilha.sources.schemas import column_names
+
+# What a replaced row added to the indicator, which its update carries as the struct `previous`.
+CONTRIBUTION = """
+    id_municipio string, rede string, registro_valido boolean, alfabetizado_calculado boolean,
+    peso_aluno double
+"""
 
 
 def pupil_log(lake: Lake, *path: str) -> ChangeLog:
@@ -15,21 +22,31 @@ def pupil_log(lake: Lake, *path: str) -> ChangeLog:
 
 
 def current_pupils(lake: Lake) -> ChangeLog:
-    """The pupils to which submissions are applied. They start as the cleaned batch pupils."""
-    pupils = pupil_log(lake, "silver", "alunos_atuais")
+    """The pupils to which submissions are applied.
+
+    They start as the cleaned batch pupils, and start over with every new release of those. The
+    raw layer keeps all submissions, so the next run applies them to the new release.
+    """
+    pupils = pupil_log(lake, "silver", "alunos_atuais", lake.release(PUPILS, "alunos"))
     if pupils.latest() is None:
         pupils.start_with(lake.get(PUPILS))
     return pupils
 
 
+def as_previous(stored: DataFrame) -> DataFrame:
+    """Each pupil's key with the `previous_score` and `previous` that an update of them carries."""
+    previous = F.struct(*column_names(CONTRIBUTION)).alias("previous")
+    return stored.select(*PUPIL_KEY, F.col(SCORE).alias("previous_score"), previous)
+
+
 def improvements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming pupils that are new or strictly better, with any `previous_score`."""
-    known = stored.selectExpr(*PUPIL_KEY, f"{SCORE} AS previous_score", "true AS is_known")
-    is_new = F.col("is_known").isNull()
+    """The incoming pupils that are new or strictly better, with what they replace."""
+    known = as_previous(stored)
+    is_new = F.col("previous").isNull()
     is_better = F.coalesce(F.col(SCORE) > F.col("previous_score"), F.isnotnull(SCORE))
     changes = null_safe_join(incoming, known, PUPIL_KEY, "left").where(is_new | is_better)
     change_type = F.when(is_new, INSERTED).otherwise(UPDATED).alias(CHANGE_TYPE)
-    return changes.select(*incoming.columns, change_type, "previous_score")
+    return changes.select(*incoming.columns, change_type, "previous_score", "previous")
 
 
 def apply_submissions(pupils: ChangeLog, submissions: DataFrame) -> int:

@@ -17,13 +17,17 @@ def ensure_database(lake: Lake, database: str) -> None:
 
 
 def register_folder(
-    spark: SparkSession, table: str, folder: str, schema: str, partition_by: Sequence[str]
+    lake: Lake, table: str, folder: str, schema: str, partition_by: Sequence[str]
 ) -> DataFrame:
     """Point a table at a Parquet folder, in place of any earlier registration, and read it.
 
     No file is copied, and dropping the table later leaves the files. A managed table of the
     same name is refused, because dropping that would take its data with it.
+
+    Partitions are found in the folder and not listed in the catalog, so a new year needs no
+    repair. If the folder is the lake's, jobs that replace it also refresh the name.
     """
+    spark = lake.spark
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table")
@@ -31,10 +35,16 @@ def register_folder(
     split = ", ".join(f"`{column}`" for column in partition_by)
     layout = f"PARTITIONED BY ({split})" if split else ""
     location = _location(spark, folder)
-    spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet {layout} LOCATION {location}")
-    if partition_by:
-        spark.catalog.recoverPartitions(table)
-    return spark.table(table)
+    creator = spark.newSession()
+    creator.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+    creator.sql(f"CREATE TABLE {table} ({schema}) USING parquet {layout} LOCATION {location}")
+    root, inside = f"{files.qualified(spark, lake.root)}/", files.qualified(spark, folder)
+    if inside.startswith(root):
+        lake.note_name(table, inside.removeprefix(root))
+    rows = spark.table(table)
+    # Otherwise the session would hold on to the list of files that it has just made.
+    spark.catalog.refreshTable(table)
+    return rows
 
 
 def _location(spark: SparkSession, folder: str) -> str:

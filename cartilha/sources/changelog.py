@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartilha.operators.joins import null_safe_join, same_partitions
 from cartilha.operators.reshape import literal_rows
@@ -31,7 +32,7 @@ INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """An update replaces, and a delete removes, the earlier row of its key; null equals null.
+    """An update replaces, and a delete removes, the earlier rows of its key; null equals null.
 
     Every `compact_every` versions the table is also written whole, so that readers never have
     to go further back.
@@ -53,7 +54,7 @@ class ChangeLog:
         self.commit(0, rows.withColumn(CHANGE_TYPE, F.lit(INSERTED)))
 
     def commit(self, version: int, changes: DataFrame) -> None:
-        """Store rows that carry a `change_type`, one per key. The latest version may be redone."""
+        """Store rows that carry a `change_type`. The latest version may be redone."""
         if version < (self.latest() or 0):
             raise ValueError(f"{self.folder} is past version {version}; was its progress lost?")
         writer = files.replacing(changes).partitionBy(CHANGE_TYPE, *self.partition_by)
@@ -66,17 +67,15 @@ class ChangeLog:
     def changes(self, version: int, *notes: str) -> DataFrame:
         """The rows committed as a version. `notes` declares further columns that they carried."""
         schema = ", ".join([self.schema, f"{CHANGE_TYPE} string", *notes])
-        return read_parquet(self.spark, self._path("changes", version), schema)
+        rows = self.spark.read.schema(schema).parquet(self._path("changes", version))
+        return rows.select(StructType.fromDDL(schema).names)
 
-    def replaced(self, version: int) -> DataFrame:
-        """The earlier rows that a version updated or deleted."""
-        folders = self._folders([version], UPDATED, DELETED)
-        if not folders:
-            return literal_rows(self.spark, [], self.schema)
-        earlier, keys = self.read(before=version), self._scan(folders).select(*self.keys)
-        for column in set(self.partition_by) & set(self.keys):
+    def matching(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows with these keys as they were before a version, from their partitions only."""
+        earlier = self.read(before)
+        for column in set(self.partition_by) & set(keys.columns):
             earlier = same_partitions(earlier, keys, column)
-        return null_safe_join(earlier, keys, self.keys, "semi")
+        return null_safe_join(earlier, keys.select(*self.keys), self.keys, "semi")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a version."""

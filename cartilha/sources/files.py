@@ -1,11 +1,20 @@
-"""The few file operations that jobs need, on any file system Spark can reach."""
+"""The few file operations that jobs need, on any file system Spark can reach.
 
-from collections.abc import Sequence
+They work on whole folders. None of them visits a table's files one by one.
+"""
+
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# The lowest level of subfolders in a table that grows batch by batch.
+BATCH = "batch"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
@@ -17,12 +26,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.mkdirs(location)
@@ -46,13 +49,43 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     return with_suffix if exists(spark, with_suffix) else f"{folder}/{name}"
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    system, location = _resolve(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str | None:
+    """A digest of the names, sizes and times of a table's files; None if it does not exist."""
+    if not exists(spark, path):
+        return None
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    (digest,) = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{(digest or 0) % 2**64:016x}"
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a `replacing` write to the folder ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a whole table and marks it once it is complete."""
+    """A writer that fills a whole folder and marks it once it is complete."""
     return (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -66,34 +99,75 @@ def replacing_partitions(rows: DataFrame, column: str) -> DataFrameWriter:
     return writer.partitionBy(column)
 
 
+def swap_in(spark: SparkSession, folder: str, workspace: str, fill: Callable[[str], None]) -> None:
+    """Let `fill` write a new folder in the workspace, and only then put that in `folder`'s place.
+
+    If it fails, the folder stays as it was. The earlier folder is kept in `workspace/earlier`.
+    """
+    finish_swap(spark, folder, workspace)
+    draft = f"{workspace}/draft-{uuid.uuid4().hex}"
+    try:
+        fill(draft)
+    except BaseException:
+        system, location = _resolve(spark, draft)
+        system.delete(location, True)
+        raise
+    move(spark, draft, f"{workspace}/ready")
+    finish_swap(spark, folder, workspace)
+
+
+def finish_swap(spark: SparkSession, folder: str, workspace: str) -> None:
+    """Put a whole new folder in place if one is waiting, as it is after a stop between renames."""
+    if exists(spark, f"{workspace}/ready"):
+        if exists(spark, folder):
+            set_aside(spark, folder, workspace)
+        move(spark, f"{workspace}/ready", folder)
+
+
+def set_aside(spark: SparkSession, folder: str, workspace: str) -> None:
+    """Keep a superseded folder under the time at which it was superseded."""
+    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    move(spark, folder, f"{workspace}/earlier/{name}")
+
+
+def stage_once(
+    rows: DataFrame, staging: str, partition_by: Sequence[str] = (), file_rows: int | None = None
+) -> None:
+    """Write a batch, which is named after its `staging` folder, unless it has been written."""
+    if not is_complete(rows.sparkSession, staging):
+        writer = replacing(rows.withColumn(BATCH, F.lit(staging.rpartition("/")[2])))
+        writer = writer.option("maxRecordsPerFile", file_rows or 0)
+        writer.partitionBy(*partition_by, BATCH).parquet(staging)
+
+
 def append_once(
-    rows: DataFrame, folder: str, staging: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    staging: str,
+    partition_by: Sequence[str] = (),
+    file_rows: int | None = None,
 ) -> None:
     """Add rows to a Parquet folder exactly once, however often the call is repeated.
 
-    The rows are written to `staging`, which identifies this addition, and the finished files
-    then join the folder. A repeat after a crash finds the marker in `staging` and only brings
-    over the files that are still there. Spark's own stream sink is exactly-once too, but its
-    log hides every file that another writer put into the folder.
+    The rows are written to `staging` and then join the folder as one subfolder per partition. A
+    repeat after a crash only brings over what is still there. Spark's own stream sink is
+    exactly-once too, but its log hides every file that another writer put into the folder.
     """
     spark = rows.sparkSession
-    if not is_complete(spark, staging):
-        replacing(rows).partitionBy(*partition_by).parquet(staging)
-    system, root = _resolve(spark, folder)
-    system.mkdirs(root)
-    path_of = _path_class(spark)
+    stage_once(rows, staging, partition_by, file_rows)
+    make_folder(spark, folder)
     depth = len(partition_by)
-    for file in matching(spark, f"{staging}{'/*' * depth}/part-*"):
-        target = path_of("/".join([folder, *file.split("/")[-depth - 1 :]]))
-        system.mkdirs(target.getParent())
-        if not system.rename(path_of(file), target):
-            raise OSError(f"could not add {file} to {folder}")
+    for part in matching(spark, f"{staging}{'/*' * depth}/{BATCH}=*"):
+        move(spark, part, "/".join([folder, *part.split("/")[-depth - 1 :]]))
 
 
-def _path_class(spark: SparkSession):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+def move(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _resolve(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = _path_class(spark)(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+import json
 import logging
 import time
 from collections.abc import Callable
@@ -12,10 +14,14 @@ from pyspark.sql import functions as F
 
 from cartilha.session import scratch_folder
 from cartilha.sources import files
-from cartilha.sources.schemas import RAW_SCHEMAS, column_names
+from cartilha.sources.raw import RawTables
+from cartilha.sources.schemas import column_names
 
 log = logging.getLogger(__name__)
 
+# Beside a table's files: the fingerprints of the raw tables that it was derived from.
+INPUTS_NOTE = "_inputs.json"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,57 +43,107 @@ class Lake:
     """Reads raw tables from `raw_dir` and stores derived ones at `lake_dir/LAYER/NAME`.
 
     Without a `lake_dir`, tables go to a new folder inside `spark.checkpoint.dir`. That suits a
-    one-off run; give a `lake_dir` to share tables between jobs and to resume streams.
+    one-off run; give a `lake_dir` to share tables between jobs and to resume streams. A stored
+    table is used only while the raw files behind it are unchanged, so no answer depends on which
+    job ran before. An instance sees those files as they were when it first looked.
     """
 
     def __init__(self, spark: SparkSession, raw_dir: str, lake_dir: str | None = None) -> None:
+        # Asked for either way, so that a cluster without a shared folder is refused at once.
+        scratch = scratch_folder(spark)
         self.spark = spark
-        self.raw_dir = str(raw_dir)
-        self.root = str(lake_dir) if lake_dir else scratch_folder(spark)
+        self.sources = RawTables(spark, str(raw_dir))
+        self.root = str(lake_dir) if lake_dir else scratch
+        self._is_lasting = bool(lake_dir)
+        self._inputs: dict[str, str | None] | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def raw_path(self, name: str) -> str:
-        return files.table_path(self.spark, self.raw_dir, name)
-
     def raw(self, name: str) -> DataFrame:
-        """A raw table, read with its declared schema."""
-        return read_parquet(self.spark, self.raw_path(name), RAW_SCHEMAS[name])
+        """A raw table with its declared columns and types."""
+        if self._inputs is not None:
+            self._inputs[name] = self.sources.fingerprint(name)
+        return self.sources.read(name)
+
+    def release(self, table: Table, source: str) -> str:
+        """Names the state of a raw table that `get(table)` now reflects."""
+        return self.sources.fingerprint(source) or self._stored_inputs(table).get(source, "none")
 
     def holds(self, table: Table) -> bool:
-        """Whether the table is stored. One that a stopped run left half written is not."""
-        return files.is_complete(self.spark, self.path(table.layer, table.name))
+        """Whether the table is stored and up to date. A source that is absent can't outdate it."""
+        self.settle(table.layer, table.name)
+        return files.is_complete(self.spark, self.path(table.layer, table.name)) and all(
+            self.sources.fingerprint(name) in (then, None)
+            for name, then in self._stored_inputs(table).items()
+        )
+
+    def stored(self, table: Table) -> DataFrame:
+        """The table as it was last stored, even if its sources have changed since."""
+        if self._inputs is not None:
+            self._inputs |= self._stored_inputs(table)
+        return read_parquet(self.spark, self.path(table.layer, table.name), table.schema)
 
     def get(self, table: Table) -> DataFrame:
-        """The table as stored or, if it is not, as a plan that derives it without storing."""
-        return self._read(table) if self.holds(table) else self._derive(table)
+        """The table as stored or, failing that, as a plan that derives it without storing."""
+        return self.stored(table) if self.holds(table) else self._derive(table)
 
     def ensure(self, table: Table) -> DataFrame:
-        """The table as stored, built first if it is not."""
-        return self._read(table) if self.holds(table) else self.rebuild(table)
+        """The table as stored, built first if it is missing or out of date."""
+        return self.stored(table) if self.holds(table) else self.rebuild(table)
 
     def rebuild(self, table: Table) -> DataFrame:
         """Derive the table, store it in place of any earlier one and read it back."""
         started = time.monotonic()
-        rows = self._derive(table)
+        recorder = copy.copy(self)
+        recorder._inputs = {} if self._is_lasting else None
+        rows = recorder._derive(table)
         if table.cluster_by:
             rows = _clustered(rows, [*table.partition_by, *table.cluster_by])
-        writer = files.replacing(rows).partitionBy(*table.partition_by)
-        writer.parquet(self.path(table.layer, table.name))
+
+        def fill(folder: str) -> None:
+            files.replacing(rows).partitionBy(*table.partition_by).parquet(folder)
+            if inputs := recorder._inputs:
+                files.write_note(self.spark, f"{folder}/{INPUTS_NOTE}", json.dumps(inputs))
+
+        self.replace(fill, table.layer, table.name)
         log.info("stored %s/%s in %.1f s", table.layer, table.name, time.monotonic() - started)
-        return self._read(table)
+        return self.stored(table)
 
     def store(self, rows: DataFrame, *path: str) -> DataFrame:
         """Store rows that no other job builds on, in place of earlier ones, and read them back."""
-        files.replacing(rows).parquet(self.path(*path))
+        self.replace(files.replacing(rows).parquet, *path)
         return self.spark.read.schema(rows.schema).parquet(self.path(*path))
 
+    def replace(self, fill: Callable[[str], None], *path: str) -> None:
+        """Replace a folder by what `fill` writes, but only once that is whole."""
+        files.swap_in(self.spark, self.path(*path), self.workspace(*path), fill)
+        self.refresh_names(*path)
+
+    def settle(self, *path: str) -> None:
+        """Complete the replacement of a folder if a run was stopped at its very end."""
+        files.finish_swap(self.spark, self.path(*path), self.workspace(*path))
+
+    def workspace(self, *path: str) -> str:
+        """Where a folder's next version is written and its earlier ones are kept."""
+        return self.path("_versions", *path)
+
+    def note_name(self, name: str, *path: str) -> None:
+        """Remember that a catalog table points at a folder."""
+        files.write_note(self.spark, self.path("_names", *path, name), "")
+
+    def refresh_names(self, *path: str) -> None:
+        """Let the catalog tables that point at a folder see its present files."""
+        for note in files.matching(self.spark, self.path("_names", *path, "*")):
+            if self.spark.catalog.tableExists(name := note.rpartition("/")[2]):
+                self.spark.catalog.refreshTable(name)
+
     def _derive(self, table: Table) -> DataFrame:
         return table.derive(self).selectExpr(*table.columns)
 
-    def _read(self, table: Table) -> DataFrame:
-        return read_parquet(self.spark, self.path(table.layer, table.name), table.schema)
+    def _stored_inputs(self, table: Table) -> dict[str, str]:
+        note = files.read_note(self.spark, self.path(table.layer, table.name, INPUTS_NOTE))
+        return json.loads(note or "{}")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from importlib import resources
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from cartilha.sources import files
+from cartilha.sources.raw import RawTables
 
 
 @dataclass(frozen=True)
@@ -18,19 +18,20 @@ class Source:
     partition_column: str | None = None
     table: str | None = None
     skip: bool = False
+    keep_history: bool = False
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier():
             raise ValueError(f"{self.name!r} can't name both a folder and a catalog table")
 
-    def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
+    def read(self, sources: RawTables) -> DataFrame:
         """All columns that the source's own metadata lists, matched by name across its files.
 
         So a column that the source has gained is landed too, even if only newer files hold it.
         """
         if self.table:
-            return spark.table(self.table)
-        return spark.read.parquet(files.table_path(spark, source_dir, self.name), mergeSchema=True)
+            return sources.spark.table(self.table)
+        return sources.spark.read.parquet(sources.path(self.name), mergeSchema=True)
 
 
 def active_sources(registry: str | None = None) -> dict[str, Source]:

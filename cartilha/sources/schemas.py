@@ -1,8 +1,7 @@
 """Declared schemas of the raw tables.
 
-Raw tables are never read by inference: a year taken from a folder name would come back as a
-32-bit integer, and a table without files would have no schema at all. Ids are text, because
-their leading zeros matter. Flags and figures arrive as text and are typed by the cleaned layer.
+Whatever types a table's files hold, it is read as declared here. Ids are text, because their
+leading zeros matter. Flags and figures count as text too, and are typed by the cleaned layer.
 """
 
 PUPIL_COLUMNS = (
@@ -22,6 +21,7 @@ SUBMISSION_COLUMNS = (*PUPIL_COLUMNS, "ts_submissao")
 
 LEVEL_SHARES = tuple(f"proporcao_aluno_nivel_{level}" for level in range(9))
 PUBLISHED_FIGURES = ("taxa_alfabetizacao", "media_portugues", *LEVEL_SHARES)
+CENSUS_FIGURES = ("renda_per_capita", "alfabetizacao_adultos", "taxa_urbanizacao")
 
 # Target reports are wide: one column for each target year.
 TARGET_CELLS = {f"meta_alfabetizacao_{year}": year for year in range(2024, 2031)}
@@ -67,4 +67,5 @@ RAW_SCHEMAS = {
         id_municipio string, nome string, sigla_uf string, nome_uf string, nome_regiao string,
         capital_uf int, amazonia_legal int, ddd string
     """,
+    "socioeconomico_municipio": fields("string", "id_municipio", *CENSUS_FIGURES),
 }

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartilha.session import default_settings, is_local, shuffle_width
+from cartilha.session import default_settings, is_local
 from cartilha.sources import files
 from cartilha.sources.lake import Lake
-from cartilha.sources.schemas import RAW_SCHEMAS
+from cartilha.sources.raw import READ_OPTIONS, as_declared
 
 log = logging.getLogger(__name__)
 
-_BATCH_BYTES_PER_TASK = 256 * 2**20
 _POLL_SECONDS = 0.25
 
 # A query copies the session's settings as it starts, so starts on one session must not overlap.
@@ -28,38 +27,43 @@ _STARTING = threading.Lock()
 class Pacing:
     """How much a stream takes at a time, and when it stops.
 
-    A batch holds at most `batch_files` input files or else `batch_bytes` of them, by default
-    256 MiB for each shuffle partition. With an `idle_timeout` the stream waits that many seconds
-    for more input; without one it stops after the input that was there at its start.
+    A batch holds at most `batch_files` whole input files, or else `batch_bytes` of them. Rows are
+    landed in files of at most `file_events`, however large the input's files are. With an
+    `idle_timeout` the stream waits that many seconds for more input; without one it stops after
+    the input that was there at its start.
     """
 
     batch_files: int | None = None
-    batch_bytes: int | None = None
+    batch_bytes: int = 64 * 2**30
+    file_events: int = 1_000_000
     idle_timeout: float = 0.0
 
+    def __post_init__(self) -> None:
+        if self.file_events < 1:
+            raise ValueError("a file holds at least one event")
+
 
 DRAIN = Pacing()
 
 
 def read_feed(lake: Lake, name: str, pacing: Pacing) -> DataFrame:
     """A raw table as a stream of bounded batches, read with its declared schema."""
-    path = lake.raw_path(name)
+    path = lake.sources.path(name)
     if files.is_file(lake.spark, path):
         # A stream watches a folder or a pattern, so a lone file is given as a pattern.
         folder, _, file = path.rpartition("/")
         path = f"{folder}/{{{file}}}"
-    # Spark appends a year that it finds in folder names. Unless the year is declared last, a
-    # stream that starts before the first such folder exists would read its columns shifted.
-    schema = StructType.fromDDL(RAW_SCHEMAS[name])
-    year_last = StructType(sorted(schema, key=lambda field: field.name == "ano"))
-    reader = lake.spark.readStream.schema(year_last)
+    # Spark appends the year and batch that it finds in folder names. Unless they are declared last,
+    # a stream that starts before the first such folder exists would read its columns shifted.
+    year_last = sorted(lake.sources.stored_schema(name), key=lambda field: field.name == "ano")
+    reader = lake.spark.readStream.schema(StructType(year_last).add(files.BATCH, "string"))
     if pacing.batch_files:
         reader = reader.option("maxFilesPerTrigger", pacing.batch_files)
     else:
-        limit = pacing.batch_bytes or _BATCH_BYTES_PER_TASK * shuffle_width(lake.spark)
-        reader = reader.option("maxBytesPerTrigger", limit)
+        reader = reader.option("maxBytesPerTrigger", pacing.batch_bytes)
     # By default a file that turns up a week older than the newest one would be skipped.
-    return reader.option("maxFileAge", "36500d").parquet(path).selectExpr(*schema.names)
+    reader = reader.options(maxFileAge="36500d", **READ_OPTIONS.get(name, {}))
+    return as_declared(reader.parquet(path), name)
 
 
 def for_each_batch(
@@ -107,25 +111,26 @@ def append_batches(
     *,
     partition_by: Sequence[str] = (),
     summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    name: str | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Add each batch, or its summary, exactly once to a folder of the lake, and read that back.
 
-    A second stream into the same folder needs a `name` of its own to keep its progress under.
+    A summary that can't be planned on the stream itself needs its `schema` given.
     """
-    folder, name = lake.path(*path), name or "/".join(path)
+    folder, name = lake.path(*path), "/".join(path)
 
     def store(batch: DataFrame, number: int) -> None:
         staging = lake.path("_progress", name, "staged", str(number))
         if files.is_complete(lake.spark, staging):
             # A replayed batch is not written again, but must still run for its state to be saved.
             batch.write.format("noop").mode("append").save()
-        files.append_once(summarise(batch), folder, staging, partition_by)
+        files.append_once(summarise(batch), folder, staging, partition_by, pacing.file_events)
+        lake.refresh_names(*path)
 
     files.make_folder(lake.spark, folder)
     for_each_batch(lake, name, stream, store, pacing)
-    schema = summarise(stream).schema
-    return lake.spark.read.schema(schema).parquet(folder).select(*schema.names)
+    columns = StructType.fromDDL(schema) if schema else summarise(stream).schema
+    return lake.spark.read.schema(columns).parquet(folder).select(*columns.names)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -9,32 +9,16 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.payloads import with_decoded
 from cartilha.functions.text import read_integer
-from cartilha.plans.bronze.ingest import BRONZE, STREAMED_PUPILS
+from cartilha.plans.bronze.ingest import STREAMED, STREAMED_PUPILS, streamed_folder
 from cartilha.session import materialized
-from cartilha.sources import files
 from cartilha.sources.lake import Lake, read_parquet
 from cartilha.sources.schemas import RAW_SCHEMAS, SUBMISSION_COLUMNS
 from cartilha.streaming.feeds import DRAIN, Pacing, append_batches, read_feed
 from cartilha.streaming.publish import MESSAGES
-from cartilha.streaming.state import first_arrivals
+from cartilha.streaming.state import first_per_id
 
-LANDED = (BRONZE, STREAMED_PUPILS.name)
 REJECTION = ("id_mensagem", "reason", "uf", "ts_publicacao", "dados")
 
-# The most that Spark gives one task to read, by default.
-_SPLIT_BYTES = 128 * 2**20
-
-
-def message_feed(lake: Lake, pacing: Pacing) -> DataFrame:
-    """The deliveries as a stream, spread over the cores if they are too few to fill them.
-
-    Decoding a payload costs far more than moving it. A large feed is never shuffled for this.
-    """
-    messages = read_feed(lake, MESSAGES, pacing)
-    splits = files.size(lake.spark, lake.raw_path(MESSAGES)) / _SPLIT_BYTES
-    fills_cores = splits >= lake.spark.sparkContext.defaultParallelism
-    return messages if fills_cores else messages.hint("rebalance")
-
 
 def decoded(messages: DataFrame) -> DataFrame:
     """Each delivery with its payload's members and, unless it is accepted, the `reason` why not.
@@ -55,14 +39,14 @@ def accepted(messages: DataFrame, *attributes: str) -> DataFrame:
 
 def land_submissions(lake: Lake, pacing: Pacing) -> DataFrame:
     """Land the deliveries not seen before, each under its own year, and read the whole folder."""
-    submissions = accepted(message_feed(lake, pacing))
-    return append_batches(lake, LANDED, submissions, pacing, partition_by=["ano"])
+    streamed_folder(lake)
+    submissions = accepted(read_feed(lake, MESSAGES, pacing))
+    return append_batches(lake, STREAMED, submissions, pacing, partition_by=["ano"])
 
 
 def landed_submissions(lake: Lake) -> DataFrame:
     """The rows of the lake's streamed folder; none before the first landing."""
-    files.make_folder(lake.spark, lake.path(*LANDED))
-    return read_parquet(lake.spark, lake.path(*LANDED), RAW_SCHEMAS[STREAMED_PUPILS.name])
+    return read_parquet(lake.spark, streamed_folder(lake), RAW_SCHEMAS[STREAMED_PUPILS.name])
 
 
 def _landed_per_year(lake: Lake) -> DataFrame:
@@ -97,7 +81,7 @@ def stream_rejected_messages(
 ) -> DataFrame:
     """Quarantine the messages that the landing can't use, whole and with the reason."""
     lake = Lake(spark, raw_dir, lake_dir)
-    rejected = decoded(message_feed(lake, pacing)).where("reason IS NOT NULL")
+    rejected = decoded(read_feed(lake, MESSAGES, pacing)).where("reason IS NOT NULL")
 
     def tally(deliveries: DataFrame) -> DataFrame:
         return deliveries.groupBy(*REJECTION).agg(F.sum("deliveries").alias("deliveries"))
@@ -111,6 +95,6 @@ def stream_drop_redeliveries(
 ) -> DataFrame:
     """Write each accepted message once, decoded, however late the broker delivers it again."""
     lake = Lake(spark, raw_dir, lake_dir)
-    deliveries = accepted(message_feed(lake, pacing), "id_mensagem", "ts_publicacao")
-    unique = first_arrivals(deliveries)
+    messages = first_per_id(read_feed(lake, MESSAGES, pacing), "id_mensagem")
+    unique = accepted(messages, "id_mensagem", "ts_publicacao")
     return append_batches(lake, ("live", "submissoes"), unique, pacing, partition_by=["ano"])

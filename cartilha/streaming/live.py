@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.operators.joins import null_safe_join
 from cartilha.plans.incremental.indicator import follow_pupils
-from cartilha.plans.incremental.upsert import pupil_log
+from cartilha.plans.incremental.upsert import as_previous, pupil_log
 from cartilha.plans.silver.indicator import INDICATOR, INDICATOR_KEY
 from cartilha.plans.silver.pupils import PUPIL_KEY, SCORE, TIE_BREAKERS, scored, typed
 from cartilha.plans.silver.targets import MUNICIPAL_TARGETS, targets_in_force
-from cartilha.session import materialized
-from cartilha.sources.changelog import CHANGE_TYPE, ChangeLog
+from cartilha.session import cached, materialized
+from cartilha.sources.changelog import CHANGE_TYPE, UPDATED, ChangeLog
 from cartilha.sources.lake import Lake
 from cartilha.streaming.feeds import DRAIN, Pacing, for_each_batch, read_feed
 from cartilha.streaming.state import best_so_far
@@ -23,6 +24,15 @@ def pupil_changes(submissions: DataFrame) -> DataFrame:
     return typed(best, [CHANGE_TYPE])
 
 
+def with_previous(changes: DataFrame, pupils: ChangeLog, version: int) -> DataFrame:
+    """Let the updates among the changes carry what they replace. Inserts look nothing up."""
+    updated = changes.where(F.col(CHANGE_TYPE) == UPDATED)
+    if updated.isEmpty():
+        return changes
+    replaced = as_previous(pupils.matching(updated, before=version))
+    return null_safe_join(changes, replaced, PUPIL_KEY, "left")
+
+
 def flagged(indicator: DataFrame, targets: DataFrame) -> DataFrame:
     """Indicator rows with the target in force for their year, and whether they lie below it."""
     due = targets.selectExpr("ano_meta AS ano", "id_municipio", "rede", "meta_alfabetizacao")
@@ -59,7 +69,8 @@ def stream_live_indicator(
     targets = materialized(targets_in_force(lake.get(MUNICIPAL_TARGETS), "id_municipio"))
 
     def store(batch: DataFrame, number: int) -> None:
-        pupils.commit(number, batch)
+        with cached(batch) as changed:
+            pupils.commit(number, with_previous(changed, pupils, number))
         follow_pupils(indicator, pupils, number, annotate=lambda groups: flagged(groups, targets))
 
     changes = pupil_changes(read_feed(lake, "alunos_streaming", pacing))

@@ -4,27 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.arithmetic import percent
-from cartilha.operators.joins import same_partitions
+from cartilha.operators.joins import key_bucket, same_partitions
 from cartilha.operators.reshape import stacked
 from cartilha.plans.silver.pupils import PUPIL_KEY, PUPILS
-from cartilha.session import cached
-from cartilha.sources.changelog import CHANGE_TYPE, INSERTED, UPDATED, ChangeLog
+from cartilha.session import materialized
 from cartilha.sources.lake import Lake, Table
-from cartilha.sources.schemas import fields
-from cartilha.streaming.feeds import DRAIN, Pacing, for_each_batch, read_feed
+from cartilha.streaming.feeds import DRAIN, Pacing, append_batches, read_feed
 from cartilha.streaming.state import first_arrivals
 
 PLACE = ("ano", "id_municipio")
-COUNTS = ("expected", "received", "unexpected")
 
-# A copy taken when the stream first starts, so that a later rebuild of the cleaned pupils can't
-# make new batches disagree with those already counted.
+
+def _roster(lake: Lake) -> DataFrame:
+    known = lake.get(PUPILS).dropna(subset=[*PUPIL_KEY, "id_municipio"])
+    return known.withColumn("bucket", key_bucket("id_aluno")).hint("rebalance", "ano", "bucket")
+
+
 ROSTER = Table(
     "live",
     "alunos_esperados",
-    "ano bigint, id_aluno string, id_municipio string",
-    lambda lake: lake.get(PUPILS).dropna(subset=[*PUPIL_KEY, "id_municipio"]),
-    partition_by=("ano",),
+    "ano bigint, bucket int, id_aluno string, id_municipio string",
+    _roster,
+    partition_by=("ano", "bucket"),
 )
 
 
@@ -38,10 +39,13 @@ def tallies(first_sightings: DataFrame, roster: DataFrame) -> DataFrame:
     """What first sightings add to `received` and `unexpected`, in rows to be summed per place.
 
     Every sighting in a place counts as unexpected, and is taken back if the roster knows the
-    pupil. That needs only an inner join, so a small batch leaves the roster unshuffled.
+    pupil. That needs only an inner join, so a small batch leaves the roster unshuffled. It opens
+    only the years and buckets of its own pupils.
     """
-    enrolled = same_partitions(roster, first_sightings, "ano")
-    homes = enrolled.withColumnRenamed("id_municipio", "home")
+    wanted = first_sightings.withColumn("bucket", key_bucket("id_aluno"))
+    for column in ROSTER.partition_by:
+        roster = same_partitions(roster, wanted, column)
+    homes = roster.withColumnRenamed("id_municipio", "home")
     corrections = homes.join(first_sightings, list(PUPIL_KEY)).selectExpr(
         "ano",
         "coalesce(id_municipio, home) AS id_municipio",
@@ -52,41 +56,35 @@ def tallies(first_sightings: DataFrame, roster: DataFrame) -> DataFrame:
     return stacked([corrections, placed.selectExpr(*PLACE, "1L AS unexpected")])
 
 
-def updated_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The new counts, with a `change_type`, of the places to which something is added."""
-    parts = [stored.selectExpr("*", "true AS is_stored"), added.selectExpr("*", "true AS is_added")]
-    change_type = F.when(F.bool_or("is_stored"), UPDATED).otherwise(INSERTED)
-    places = stacked(parts).groupBy(*PLACE)
-    counts = places.agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in COUNTS),
-        F.when(F.bool_or("is_added"), change_type).alias(CHANGE_TYPE),
-    )
-    return counts.dropna(subset=CHANGE_TYPE)
-
-
 def stream_collection_progress(
     spark: SparkSession, raw_dir: str, lake_dir: str | None = None, *, pacing: Pacing = DRAIN
 ) -> DataFrame:
     """Track per municipality how many known pupils were submitted, and how many unknown ones.
 
-    A known pupil counts for the roster's municipality, whichever one the submission names.
+    A known pupil counts for the roster's municipality, whichever one the submission names. Each
+    batch stores only its own tally. With a new release of the pupils the count starts over, so that
+    all batches are always measured against the same roster.
     """
     lake = Lake(spark, raw_dir, lake_dir)
     roster = lake.ensure(ROSTER)
-    schema = f"ano bigint, id_municipio string, {fields('bigint', *COUNTS)}"
-    counts = ChangeLog(spark, lake.path("live", "coleta"), schema, PLACE)
-    if counts.latest() is None:
-        expected = roster.groupBy(*PLACE).agg(F.count("*").alias("expected"))
-        counts.start_with(expected.selectExpr("*", "0L AS received", "0L AS unexpected"))
-
-    def store(batch: DataFrame, number: int) -> None:
-        version = number + 1
-        with cached(batch) as first_sightings:
-            added = tallies(first_sightings, roster)
-            counts.commit(version, updated_counts(counts.read(before=version), added))
-
-    stream = first_arrivals(sightings(read_feed(lake, "alunos_streaming", pacing)))
-    for_each_batch(lake, "live/coleta", stream, store, pacing)
+
+    def tally(batch: DataFrame) -> DataFrame:
+        return _totals(tallies(materialized(batch), roster))
+
+    arrivals = append_batches(
+        lake,
+        ("live", "coleta", lake.release(ROSTER, "alunos")),
+        first_arrivals(sightings(read_feed(lake, "alunos_streaming", pacing))),
+        pacing,
+        summarise=tally,
+        schema="ano bigint, id_municipio string, received bigint, unexpected bigint",
+    )
+    counts = _totals(stacked([arrivals, roster.selectExpr(*PLACE, "1L AS expected")]))
     progress = percent(F.col("received"), F.col("expected")).alias("progress")
-    started = counts.read().where("received > 0")
+    started = counts.where("received > 0")
     return started.select(*PLACE, "expected", "received", progress, "unexpected")
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in counts.drop(*PLACE).columns)
+    return counts.groupBy(*PLACE).agg(*sums)

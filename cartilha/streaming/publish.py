@@ -4,6 +4,9 @@ Messages are added to `LAKE/bronze/mensagens_alunos` in the form in which the br
 them, so the landing job reads them when it is given `LAKE/bronze` as its raw folder.
 """
 
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +14,11 @@ from cartilha.functions.payloads import encode_object
 from cartilha.plans.bronze.ingest import BRONZE
 from cartilha.plans.silver.directory import DIRECTORY, with_state
 from cartilha.sources import files
-from cartilha.sources.lake import Lake, read_parquet
+from cartilha.sources.lake import Lake
 from cartilha.sources.schemas import PUPIL_COLUMNS, RAW_SCHEMAS
 
 MESSAGES = "mensagens_alunos"
+FILE_EVENTS = 1_000_000
 
 
 def as_events(pupils: DataFrame, directory: DataFrame, submitted: Column) -> DataFrame:
@@ -28,24 +32,35 @@ def as_events(pupils: DataFrame, directory: DataFrame, submitted: Column) -> Dat
     )
 
 
-def publish(lake: Lake, events: DataFrame) -> DataFrame:
+def publish(lake: Lake, events: DataFrame, name: str, file_events: int = FILE_EVENTS) -> DataFrame:
     """Add events to the topic, under ids above all earlier ones, and read those back.
 
-    Only one publisher may write to a topic at a time.
+    A publication appears whole or not at all, and one whose `name` has appeared adds nothing. Its
+    files hold at most `file_events`, which lets a consumer bound its batches in events. Only one
+    publisher may write to a topic at a time.
     """
-    topic, schema = lake.path(BRONZE, MESSAGES), f"{RAW_SCHEMAS[MESSAGES]}, id_aluno string"
-    last_id = 0
-    if files.exists(lake.spark, topic):
-        earlier = read_parquet(lake.spark, topic, schema)
-        (last_id,) = earlier.agg(F.zeroifnull(F.max("id_mensagem"))).first()
+    spark, topic = lake.spark, lake.path(BRONZE, MESSAGES)
+    staging, counter = (lake.path("_progress", "publisher", part) for part in (name, "last_id"))
+    publication = f"{topic}/{files.BATCH}={name}"
+
+    def read(folder: str) -> DataFrame:
+        reader = spark.read.schema(f"{RAW_SCHEMAS[MESSAGES]}, id_aluno string")
+        return reader.parquet(folder, recursiveFileLookup=True)
+
+    def highest_id(folder: str) -> int:
+        return read(folder).agg(F.zeroifnull(F.max("id_mensagem"))).first()[0]
+
+    files.make_folder(spark, topic)
+    last_id = int(files.read_note(spark, counter) or highest_id(topic))
     messages = events.select(
         (F.monotonically_increasing_id() + last_id + 1).alias("id_mensagem"),
         F.localtimestamp().alias("ts_publicacao"),
         "*",
     )
-    messages.write.mode("append").parquet(topic)
-    published = read_parquet(lake.spark, topic, schema).where(F.col("id_mensagem") > last_id)
-    return published.select(*events.columns)
+    files.stage_once(messages, staging, file_rows=file_events)
+    files.write_note(spark, counter, str(max(last_id, highest_id(staging))))
+    files.append_once(messages, topic, staging)
+    return read(publication if files.exists(spark, publication) else staging).select(events.columns)
 
 
 def publish_state_events(
@@ -56,13 +71,15 @@ def publish_state_events(
     state: str = "AC",
     year: int = 2024,
     limit: int = 500,
+    file_events: int = FILE_EVENTS,
 ) -> DataFrame:
     """Publish a sample of at most `limit` pupil rows of one state and year, submitted now."""
     lake = Lake(spark, raw_dir, lake_dir)
     pupils = lake.raw("alunos").where(F.col("ano") == year)
     municipalities = lake.get(DIRECTORY).where(F.col("sigla_uf") == state)
     now = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss")
-    return publish(lake, as_events(pupils, municipalities, now).limit(limit)).drop("id_aluno")
+    events = as_events(pupils, municipalities, now).limit(limit)
+    return publish(lake, events, f"sample-{uuid.uuid4().hex}", file_events).drop("id_aluno")
 
 
 def replay_pupils_as_events(
@@ -71,7 +88,12 @@ def replay_pupils_as_events(
     lake_dir: str | None = None,
     *,
     submitted: str = "2025-12-01T08:00:00",
+    file_events: int = FILE_EVENTS,
 ) -> DataFrame:
-    """Publish the whole pupil history under one submission time, to backfill the streaming side."""
+    """Publish the whole pupil history under one submission time, to backfill the streaming side.
+
+    Repeated with the same time, it publishes nothing more and returns the same events.
+    """
     lake = Lake(spark, raw_dir, lake_dir)
-    return publish(lake, as_events(lake.raw("alunos"), lake.get(DIRECTORY), F.lit(submitted)))
+    events = as_events(lake.raw("alunos"), lake.get(DIRECTORY), F.lit(submitted))
+    return publish(lake, events, re.sub(r"\W", "-", f"replay-{submitted}"), file_events)

@@ -4,6 +4,7 @@ A late row may extend a session or join two, however old they are, and pupils ar
 exactly. Spark's streaming session window would need a watermark for the first and a set of
 pupils per session for the second. Instead each batch is boiled down to slots of the clock as
 long as the pause. No pause fits inside a slot, so sessions can always be stitched from them.
+The sessions are stored, and a batch stitches again only those of its own schools.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,8 +12,17 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.clock import clock_seconds, seconds_between
 from cartilha.functions.text import read_time
+from cartilha.operators.joins import key_bucket, same_partitions
+from cartilha.session import cached
+from cartilha.sources import files
+from cartilha.sources.changelog import CHANGE_TYPE, UPDATED, ChangeLog
 from cartilha.sources.lake import Lake
-from cartilha.streaming.feeds import DRAIN, Pacing, append_batches, read_feed
+from cartilha.streaming.feeds import DRAIN, Pacing, for_each_batch, read_feed
+
+SESSIONS = """
+    id_escola string, session_start timestamp_ntz, session_end timestamp_ntz, deliveries bigint,
+    pupils bigint
+"""
 
 _SPAN = (
     "min(session_start) AS session_start",
@@ -70,12 +80,22 @@ def stream_school_sessions(
     if idle_seconds < 1:
         raise ValueError("a pause lasts at least one second")
     lake = Lake(spark, raw_dir, lake_dir)
+    name = f"live/sessoes_{idle_seconds}s"
+    sessions = ChangeLog(spark, lake.path(name), SESSIONS, ["id_escola"])
+    history = lake.path("_progress", name, "visits")
+
+    def store(batch: DataFrame, number: int) -> None:
+        slots = slotted(batch, idle_seconds).withColumn("bucket", key_bucket("id_escola"))
+        with cached(slots) as visits:
+            staging = lake.path("_progress", name, "staged", str(number))
+            files.append_once(visits.hint("rebalance", "bucket"), history, staging, ["bucket"])
+            known = visits.sparkSession.read.schema(visits.schema).parquet(history)
+            schools = visits.select("id_escola").distinct()
+            own = same_partitions(known, visits, "bucket").join(schools, "id_escola", "semi")
+            renewed = stitched(own, idle_seconds).withColumn(CHANGE_TYPE, F.lit(UPDATED))
+            sessions.commit(number, renewed)
+
     submissions = read_feed(lake, "alunos_streaming", pacing)
-    visits = append_batches(
-        lake,
-        ("live", f"sessoes_{idle_seconds}s"),
-        submissions.select("id_escola", "id_aluno", "ts_submissao"),
-        pacing,
-        summarise=lambda batch: slotted(batch, idle_seconds),
-    )
-    return stitched(visits, idle_seconds)
+    timed = submissions.select("id_escola", "id_aluno", "ts_submissao")
+    for_each_batch(lake, name, timed, store, pacing)
+    return sessions.read()

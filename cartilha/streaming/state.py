@@ -1,12 +1,14 @@
 """Stateful steps that pass on only what a batch changes.
 
-Both are streaming aggregations. Unlike `dropDuplicates` or a custom state function, those
-combine a key's rows before the shuffle, so a storm of copies never lands on one task. They tell
-batches apart by `current_timestamp`, which Spark fixes for a batch and restores on a replay.
+All combine a key's rows before the shuffle, so a storm of copies never lands on one task. Those
+that are aggregations tell batches apart by `current_timestamp`, which Spark fixes for a batch and
+restores on a replay.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,16 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
+def first_per_id(stream: DataFrame, identifier: str) -> DataFrame:
+    """One row per id, for a stream whose rows with equal ids are copies. State holds only ids."""
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[identifier].unique(), batch[identifier]))
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([identifier])
+
+
 def best_so_far(
     stream: DataFrame, keys: Sequence[str], highest: str, lowest: Sequence[str]
 ) -> DataFrame:

@@ -21,6 +21,15 @@ QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 OUTCOME = pytest.StashKey[Future]()
 
 
+class TableFolders(dict):
+    """Folders by name. Any other name is a scale of the sample tables, without which a test skips."""
+
+    def __missing__(self, scale: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
+        return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def application(tmp_path_factory) -> SparkSession:
     session = build_session(
@@ -67,9 +76,7 @@ def odd_dir(raw_dir_with) -> str:
 @pytest.fixture(scope="session")
 def raw_dirs(raw_dir_with, odd_dir) -> dict[str, str]:
     """The sample tables by scale, beside the `odd` and the `empty` ones."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    scales = {scale: str(samples / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")}
-    return scales | {"odd": odd_dir, "empty": raw_dir_with()}
+    return TableFolders(odd=odd_dir, empty=raw_dir_with())
 
 
 @pytest.fixture(scope="module", autouse=True)

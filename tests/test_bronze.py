@@ -33,13 +33,16 @@ def test_landed_folders_hold_exactly_their_sources_also_after_a_rerun(spark, odd
     assert not list(Path(lake_dir, "bronze/diretorio_municipio").glob("ano=*"))
 
 
-def test_a_year_that_the_source_no_longer_holds_stays_as_history(
-    spark, raw_dir_with, lake_dir, pupils_only
+@pytest.mark.parametrize(("keep_history", "years"), [("false", [2024]), ("true", [2023, 2024])])
+def test_a_year_that_the_source_no_longer_holds_stays_only_on_request(
+    spark, raw_dir_with, tmp_path, lake_dir, keep_history, years
 ):
+    registry = tmp_path / "registry.toml"
+    registry.write_text(f'[sources.alunos]\npartition_column = "ano"\nkeep_history = {keep_history}')
     for year in (2023, 2024):
         source = raw_dir_with(alunos=[pupil(ano=year)])
-        landed = bronze_batch_ingest(spark, source, lake_dir, registry=pupils_only)
-    assert rows_of(landed) == [("alunos", 2023, 1, 11), ("alunos", 2024, 1, 11)]
+        landed = bronze_batch_ingest(spark, source, lake_dir, registry=str(registry))
+    assert rows_of(landed) == [("alunos", year, 1, 11) for year in years]
     assert [folder.name for folder in Path(lake_dir, "bronze").iterdir()] == ["alunos"]
 
 

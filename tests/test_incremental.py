@@ -1,14 +1,24 @@
 """Stored pupils and their indicator under repeated, successive and interrupted updates."""
 
+from pathlib import Path
+
 import pytest
 
-from cartilha.plans.incremental.indicator import current_indicator, refresh_indicator_incrementally
-from cartilha.plans.incremental.upsert import current_pupils, upsert_streamed_pupils
+from cartilha.plans.incremental.indicator import (
+    current_indicator,
+    follow_pupils,
+    refresh_indicator_incrementally,
+)
+from cartilha.plans.incremental.upsert import (
+    apply_submissions,
+    current_pupils,
+    upsert_streamed_pupils,
+)
 from cartilha.plans.silver.indicator import municipal_indicator
 from cartilha.plans.silver.pupils import PUPIL_KEY
 from cartilha.sources.lake import Lake
 from tests.comparison import assert_as_stated, assert_same_rows, rows_of
-from tests.tables import OTHER_TOWN, TOWN, odd_tables, pupil, submission
+from tests.tables import OTHER_TOWN, TOWN, add_file, odd_tables, pupil, submission
 
 pytestmark = pytest.mark.side_by_side
 
@@ -54,16 +64,42 @@ def test_an_emptied_group_is_deleted_and_a_huge_weight_leaves_no_residue(
     assert refresh_indicator_incrementally(spark, raw_dir, lake_dir).isEmpty()
 
 
-def test_the_indicator_catches_up_and_equals_a_full_recomputation(
-    spark, raw_dir_with, odd_dir, lake_dir
-):
-    upsert_streamed_pupils(spark, odd_dir, lake_dir)
-    caught_up = refresh_indicator_incrementally(spark, odd_dir, lake_dir)
-    assert_as_stated(caught_up, odd_dir, "refresh_indicator_incrementally")
+def test_an_ordinary_correction_reads_no_unchanged_pupil(spark, raw_dir_with, lake_dir):
+    raw_dir = raw_dir_with(
+        alunos=[pupil("corrected", "700"), pupil("stays", "700", peso_aluno="3")],
+        alunos_streaming=[submission("corrected", "800")],
+    )
+    lake = Lake(spark, raw_dir, lake_dir)
+    pupils = current_pupils(lake)
+    indicator = current_indicator(lake, pupils)
+    version = apply_submissions(pupils, lake.raw("alunos_streaming"))
+    # The earlier pupils are made unreadable on purpose.
+    (unchanged,) = Path(pupils.folder).glob("changes/version=0/**/*.parquet")
+    unchanged.write_bytes(b"no longer Parquet")
+    follow_pupils(indicator, pupils, version)
+    assert rows_of(indicator.read()) == [(2024, TOWN, "3", 2, 4.0, 1.0, 25.0)]
 
-    later = raw_dir_with(alunos_streaming=odd_tables(seed=2)["alunos_streaming"])
-    assert not refresh_indicator_incrementally(spark, later, lake_dir).isEmpty()
-    lake = Lake(spark, odd_dir, lake_dir)
+
+def test_a_group_left_without_any_weight_has_none_rather_than_zero(spark, raw_dir_with, lake_dir):
+    raw_dir = raw_dir_with(
+        alunos=[pupil("moves", "700", presenca="0"), pupil("stays", peso_aluno=None)],
+        alunos_streaming=[submission("moves", id_municipio=OTHER_TOWN)],
+    )
+    refresh_indicator_incrementally(spark, raw_dir, lake_dir)
+    lake = Lake(spark, raw_dir, lake_dir)
+    stored = current_indicator(lake, current_pupils(lake)).read()
+    assert rows_of(stored)[0] == (2024, TOWN, "3", 1, None, None, None)
+
+
+def test_the_indicator_catches_up_and_equals_a_full_recomputation(spark, raw_dir_with, lake_dir):
+    raw_dir = raw_dir_with(**odd_tables())
+    upsert_streamed_pupils(spark, raw_dir, lake_dir)
+    caught_up = refresh_indicator_incrementally(spark, raw_dir, lake_dir)
+    assert_as_stated(caught_up, raw_dir, "refresh_indicator_incrementally")
+
+    add_file(raw_dir, "alunos_streaming", odd_tables(seed=2)["alunos_streaming"])
+    assert not refresh_indicator_incrementally(spark, raw_dir, lake_dir).isEmpty()
+    lake = Lake(spark, raw_dir, lake_dir)
     pupils = current_pupils(lake)
     assert pupils.read().groupBy(*PUPIL_KEY).count().where("count > 1").isEmpty()
     assert_same_rows(current_indicator(lake, pupils).read(), municipal_indicator(pupils.read()))

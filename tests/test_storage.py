@@ -42,7 +42,7 @@ def test_change_log_reads_like_a_dictionary_at_every_version(spark, lake_dir, co
     for version, rows in enumerate(HISTORY):
         replaced = {key: expected.pop(key) for key, _, kind in rows if kind != INSERTED}
         expected |= {key: value for key, value, kind in rows if kind != DELETED}
-        assert dict(log.replaced(version).collect()) == replaced
+        assert dict(log.matching(changes(spark, rows), version).collect()) == replaced
         assert rows_of(log.read(before=version + 1)) == rows_of(expected.items())
 
 
@@ -60,7 +60,7 @@ def test_a_version_counts_only_once_it_is_complete_and_can_be_repeated(spark, la
     assert (log.latest(), rows_of(log.read())) == (1, [("a", 2)])
 
 
-def test_lake_derives_a_table_until_it_is_stored_and_ignores_a_broken_one(spark, lake_dir):
+def test_lake_derives_a_table_until_it_is_stored_and_a_failed_rebuild_keeps_it(spark, lake_dir):
     values = iter(["1", "2", "raise_error('stopped')", "4"])
     table = Table(
         "silver", "t", "v bigint", lambda _: spark.sql(f"SELECT bigint({next(values)}) AS v")
@@ -70,7 +70,28 @@ def test_lake_derives_a_table_until_it_is_stored_and_ignores_a_broken_one(spark,
     assert rows_of(lake.ensure(table)) == rows_of(lake.get(table)) == [(2,)]
     with pytest.raises(SparkRuntimeException):
         lake.rebuild(table)
-    assert rows_of(lake.ensure(table)) == [(4,)]
+    assert rows_of(lake.ensure(table)) == [(2,)]
+    assert rows_of(lake.rebuild(table)) == [(4,)]
+
+
+@pytest.mark.parametrize(("renames", "expected"), [(0, "old"), (1, "new"), (2, "new")])
+def test_a_run_stopped_between_renames_leaves_one_whole_table(
+    spark, lake_dir, monkeypatch, renames, expected
+):
+    def holding(value):
+        return Table("silver", "t", "v string", lambda _: spark.sql(f"SELECT '{value}' AS v"))
+
+    def move_or_stop(*arguments):
+        if not allowed:
+            raise InterruptedError
+        allowed.pop()(*arguments)
+
+    lake, allowed = Lake(spark, "unused", lake_dir), [files.move] * renames
+    lake.rebuild(holding("old"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", move_or_stop)
+        lake.rebuild(holding("new"))
+    assert rows_of(lake.get(holding("derived"))) == [(expected,)]
 
 
 def test_rows_are_appended_once_per_staging_folder(spark, lake_dir):
@@ -89,6 +110,8 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        Lake(SimpleNamespace(conf={}, sparkContext=context), "sources", "lake")
 
 
 def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):

@@ -15,10 +15,11 @@ from cartilha.jobs import JOBS
 from cartilha.sources import files
 from cartilha.sources.lake import Lake
 from cartilha.sources.schemas import PUPIL_COLUMNS
-from cartilha.streaming.feeds import Pacing
+from cartilha.streaming.compaction import compact_landed, stream_land_and_compact
+from cartilha.streaming.feeds import Pacing, read_feed
 from cartilha.streaming.landing import (
     accepted,
-    message_feed,
+    landed_submissions,
     stream_drop_redeliveries,
     stream_land_submissions,
     stream_landing_report,
@@ -105,10 +106,52 @@ def test_each_run_lands_only_what_is_new_and_files_each_row_under_its_own_year(
     assert sorted(folder.name for folder in folders) == ["ano=2024", "ano=2025"]
 
 
-def test_a_feed_that_fills_the_cores_lands_the_same_rows_unshuffled(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(files, "size", lambda *_: 2**50)
-    assert "Exchange" not in plan_of(accepted(message_feed(Lake(spark, odd_dir), Pacing())))
-    assert_as_stated(stream_land_submissions(spark, odd_dir), odd_dir, "stream_land_submissions")
+def test_the_landing_never_shuffles(spark, odd_dir):
+    messages = read_feed(Lake(spark, odd_dir), "mensagens_alunos", Pacing())
+    assert "Exchange" not in plan_of(accepted(messages))
+
+
+def test_dropping_redeliveries_keeps_only_ids_in_state(spark, odd_dir, lake_dir):
+    # The checkpoint manager that a cluster uses.
+    manager = "streaming.checkpointing.FileContextBasedCheckpointFileManager"
+    spark.conf.set(
+        "spark.sql.streaming.checkpointFileManagerClass", f"org.apache.spark.sql.execution.{manager}"
+    )
+    stream_drop_redeliveries(spark, odd_dir, lake_dir)
+    state = spark.read.format("statestore").load(f"{lake_dir}/_progress/live/submissoes/checkpoint")
+    assert state.select("key.*").columns == ["id_mensagem"]
+    assert "string" not in state.schema.simpleString()
+
+
+@pytest.mark.parametrize("compacted", [7, 1000])
+def test_files_are_bounded_in_events_and_compaction_keeps_every_row(
+    spark, odd_dir, lake_dir, compacted
+):
+    stages = stream_land_and_compact(
+        spark, odd_dir, lake_dir, compacted_events=compacted, pacing=Pacing(file_events=25)
+    ).collect()
+    assert len({(row.ano, row.row_count, row.pupils) for row in stages}) == len(stages) / 3
+    for row in stages:
+        assert row.largest_file <= (25 if row.stage == "landed" else compacted)
+        assert row.stage == "landed" or row.file_count <= 2 * -(-row.row_count // compacted)
+    landed = landed_submissions(Lake(spark, odd_dir, lake_dir))
+    assert_as_stated(landed, odd_dir, "stream_land_submissions")
+
+
+def test_a_compaction_stopped_midway_loses_and_doubles_nothing(
+    spark, odd_dir, lake_dir, monkeypatch
+):
+    def stop_before_the_last_rename(spark, source, target, move=files.move):
+        if source.endswith("/ready"):
+            raise InterruptedError
+        move(spark, source, target)
+
+    stream_land_submissions(spark, odd_dir, lake_dir, pacing=Pacing(file_events=10))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", stop_before_the_last_rename)
+        compact_landed(Lake(spark, odd_dir, lake_dir), 1000)
+    landed = stream_land_submissions(spark, odd_dir, lake_dir)
+    assert_as_stated(landed, odd_dir, "stream_land_submissions")
 
 
 def test_with_an_idle_timeout_the_landing_waits_for_more_and_then_stops(
@@ -119,7 +162,7 @@ def test_with_an_idle_timeout_the_landing_waits_for_more_and_then_stops(
         landing = pool.submit(
             stream_land_submissions, spark, raw_dir, lake_dir, pacing=Pacing(idle_timeout=3)
         )
-        while not (landing.done() or list(Path(lake_dir).glob("bronze/*/ano=*/*.parquet"))):
+        while not (landing.done() or list(Path(lake_dir).glob("bronze/*/ano=*/*/*.parquet"))):
             time.sleep(0.05)
         add_file(raw_dir, "mensagens_alunos", [message(2, submission("second"))])
         assert rows_of(landing.result().select("id_aluno")) == [("first",), ("second",)]
@@ -174,9 +217,10 @@ def test_a_late_row_joins_two_sessions(spark, raw_dir_with, lake_dir):
     assert sessions() == [("08:00:00", "09:00:01", 5, 2)]
 
 
-def test_replayed_pupils_land_exactly_as_they_were(spark, odd_dir, lake_dir):
+def test_replayed_pupils_land_exactly_as_they_were_and_only_once(spark, odd_dir, lake_dir):
     chosen = f"{PLACED} WHERE ano IS NOT NULL AND sigla_uf IS NOT NULL"
-    events = replay_pupils_as_events(spark, odd_dir, lake_dir)
+    for _ in range(2):
+        events = replay_pupils_as_events(spark, odd_dir, lake_dir)
     attributes = f"SELECT sigla_uf AS uf, ano::VARCHAR AS ano, id_aluno {chosen}"
     assert_matches_sql(events.drop("dados"), odd_dir, attributes)
     landed = stream_land_submissions(spark, f"{lake_dir}/bronze", lake_dir)
