@@ -1,6 +1,7 @@
 """Every job of the package, by subject and by name."""
 
 from cartilha.plans.analysis.calibration import calibrate_weights
+from cartilha.plans.analysis.circumstances import income_gradient, peer_benchmark
 from cartilha.plans.analysis.decomposition import change_decomposition, inequality_decomposition
 from cartilha.plans.analysis.geography import indicator_by_geography, inequality_by_territory
 from cartilha.plans.analysis.reach import approx_distinct_counts
@@ -46,6 +47,7 @@ from cartilha.plans.quality.reconcile import (
 )
 from cartilha.plans.quality.repeats import redelivery_report, repeated_pupil_audit
 from cartilha.plans.refresh import end_to_end_refresh
+from cartilha.plans.releases import indicator_beside_published, refresh_and_compare
 from cartilha.plans.silver.build import silver_full_build
 from cartilha.plans.silver.consolidated import consolidated_year_state_read, silver_consolidated
 from cartilha.plans.silver.directory import silver_directory
@@ -58,6 +60,7 @@ from cartilha.plans.silver.targets import (
     silver_national_targets,
     silver_state_targets,
 )
+from cartilha.streaming.compaction import stream_land_and_compact
 from cartilha.streaming.hybrid import hybrid_indicator_refresh
 from cartilha.streaming.landing import (
     stream_drop_redeliveries,
@@ -101,7 +104,11 @@ SUBJECTS = {
         gold_targets_vs_results,
         register_derived_tables,
     ),
-    "Whole refresh": (end_to_end_refresh,),
+    "Whole refresh": (
+        end_to_end_refresh,
+        indicator_beside_published,
+        refresh_and_compare,
+    ),
     "Streaming": (
         hybrid_indicator_refresh,
         publish_state_events,
@@ -111,6 +118,7 @@ SUBJECTS = {
         stream_collection_progress,
         stream_drop_redeliveries,
         stream_hourly_submissions,
+        stream_land_and_compact,
         stream_land_submissions,
         stream_landing_report,
         stream_live_indicator,
@@ -148,9 +156,11 @@ SUBJECTS = {
         calibrate_weights,
         change_decomposition,
         cut_sensitivity,
+        income_gradient,
         indicator_by_geography,
         inequality_by_territory,
         inequality_decomposition,
+        peer_benchmark,
         priority_municipalities,
         school_indicator,
         state_targets_vs_results,

@@ -1,5 +1,7 @@
 """The indicator of areas larger than a municipality, always pooled over their pupils."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,16 @@ from cartilha.plans.silver.indicator import INDICATOR
 from cartilha.plans.silver.pupils import PUPILS, in_networks
 from cartilha.sources.lake import Lake
 
+AREA = ("ano", "geo_level", "area")
+
+
+def in_areas(sums: DataFrame, directory: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns of yearly municipal rows three times: for the country, the region and the state."""
+    placed = with_places(
+        sums, directory, "string(NULL) AS country", "nome_regiao AS region", "sigla_uf AS state"
+    )
+    return placed.unpivot(["ano", *columns], ["country", "region", "state"], "geo_level", "area")
+
 
 def by_geography(pupils: DataFrame, directory: DataFrame) -> DataFrame:
     """The public networks' weighted and plain rates for the country, its regions and states."""
@@ -20,13 +32,8 @@ def by_geography(pupils: DataFrame, directory: DataFrame) -> DataFrame:
         F.expr("count_if(registro_valido) AS valid"),
         F.expr("count_if(registro_valido AND alfabetizado_calculado) AS literate"),
     )
-    placed = with_places(
-        sums, directory, "string(NULL) AS country", "nome_regiao AS region", "sigla_uf AS state"
-    )
-    areas = placed.unpivot(
-        ["ano", *SUMS, "valid", "literate"], ["country", "region", "state"], "geo_level", "area"
-    )
-    return areas.groupBy("ano", "geo_level", "area").agg(
+    areas = in_areas(sums, directory, [*SUMS, "valid", "literate"])
+    return areas.groupBy(*AREA).agg(
         F.sum("qtd_alunos").alias("pupils"),
         F.sum("valid").alias("valid_pupils"),
         rate(F.sum("peso_alfabetizados"), F.sum("peso_total")).alias("rate"),

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cartilha.sources.schemas import PUBLISHED_FIGURES, RAW_SCHEMAS, TARGET_CELLS
+from cartilha.sources.schemas import CENSUS_FIGURES, PUBLISHED_FIGURES, RAW_SCHEMAS, TARGET_CELLS
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -170,4 +170,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "meta_alfabetizacao_brasil": [odd_report("Pública", "Estadual") for _ in range(6)],
         "diretorio_municipio": [*directory, place("1300000", "AM", nome=None)],
     }
-    return {name: with_copies(rows) for name, rows in tables.items()}
+    tables = {name: with_copies(rows) for name, rows in tables.items()}
+    incomes = ["400", "400", " 900 ", "1e3", "0", "7,5", "2500", None]
+    census = [
+        dict(zip(("id_municipio", *CENSUS_FIGURES), (listed, income, str(70 + at**2), "50")))
+        for at, (listed, income) in enumerate(zip(towns, incomes, strict=True))
+    ]
+    return tables | {"socioeconomico_municipio": with_copies(census)}

@@ -2,9 +2,13 @@
 
 from itertools import product
 
+from itertools import product
+
 import numpy as np
+import pandas as pd
 import pytest
 
+from cartilha.operators.neighbours import nearest_neighbours
 from cartilha.operators.quantiles import weighted_quantiles
 from cartilha.operators.resampling import resampled_sums
 from cartilha.plans.analysis.calibration import calibrate_weights
@@ -122,6 +126,30 @@ def test_resampling_in_blocks_keeps_the_spread_and_ignores_the_partitioning(spar
     assert_same_rows(resample(units.repartition(7)), resample(units))
 
 
+@pytest.mark.parametrize("block_size", [1, 2, 1000])
+def test_resampling_has_the_exact_distribution_at_any_block_size(spark, block_size):
+    # Each unit counts its draws in a decimal digit of its own.
+    units = spark.range(4).selectExpr("'k' AS k", "id", "4 AS size", "pow(10, id) AS digit")
+    sums = resampled_sums(units, ["k"], "id", "size", ["digit"], 40_000, 1, block_size).toPandas()
+    ideal = pd.Series(map(sum, product([1.0, 10.0, 100.0, 1000.0], repeat=4)))
+    shares = sums.digit.value_counts(normalize=True).to_dict()
+    assert shares == pytest.approx(ideal.value_counts(normalize=True).to_dict(), abs=0.005)
+
+
+def test_nearest_neighbours_equal_brute_force_on_clusters_copies_and_outliers(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    chance = np.random.default_rng(5)
+    parts = chance.normal(0, 1, (150, 2)), chance.normal(3, 1e-7, (60, 2)), np.ones((90, 2))
+    points = np.concatenate([*parts, chance.integers(-9, -5, (40, 2)), [[1e4, -1e4]]])
+    rows = spark.createDataFrame(pd.DataFrame(points, columns=["x", "y"]).reset_index())
+    found = nearest_neighbours(rows, "index", ["x", "y"], 4).select("index", "rank", "neighbour")
+    distances = np.sqrt(((points[:, None] - points) ** 2).sum(axis=2))
+    np.fill_diagonal(distances, np.inf)
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, :4]
+    assert_same_rows(found, [(own, at + 1, other) for (own, at), other in np.ndenumerate(nearest)])
+
+
 @on_sample_and_odd_tables
 def test_calibration_equals_raking_cell_by_cell(spark, raw_dirs, tables):
     raw_dir = raw_dirs[tables]

@@ -15,6 +15,7 @@ UNSTATED = [name for name in JOBS if name not in statements()]
 
 # Two runs of a job that registers tables would compete for the same names in the catalog.
 ONE_AT_A_TIME = {name: Lock() for name in JOBS}
+ONE_AT_A_TIME["refresh_and_compare"] = ONE_AT_A_TIME["register_derived_tables"]
 
 
 @pytest.mark.parametrize("job", STATED)
@@ -28,6 +29,7 @@ def test_job_returns_what_its_statement_says(spark, raw_dirs, tables, job):
     "job",
     [
         "cut_sensitivity",
+        "income_gradient",
         "redelivery_report",
         "refresh_indicator_incrementally",
         "repeated_pupil_audit",
@@ -37,9 +39,11 @@ def test_job_returns_what_its_statement_says(spark, raw_dirs, tables, job):
 )
 def test_result_is_the_same_when_nothing_fits_broadcast(spark, odd_dir, job):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert_as_stated(JOBS[job](spark, odd_dir), odd_dir, job)
 
 
 @pytest.mark.parametrize("job", UNSTATED)
 def test_other_jobs_return_nothing_for_empty_tables(spark, raw_dirs, job):
-    assert JOBS[job](spark, raw_dirs["empty"]).collect() == []
+    with ONE_AT_A_TIME[job]:
+        assert JOBS[job](spark, raw_dirs["empty"]).collect() == []
