@@ -13,10 +13,12 @@ from cartilha.plans.models.linear import LinearModel
 from cartilha.plans.models.reports import report_accuracy
 from cartilha.plans.models.risk import RISK_FACTORS, risk_cases, risk_quality, with_risk
 from cartilha.plans.models.signals import yearly_signals
+from cartilha.plans.silver.census import CENSUS, CENSUS_SOURCE
 from cartilha.plans.silver.directory import DIRECTORY
 from cartilha.plans.silver.pupils import PUPILS, in_networks
 from cartilha.plans.silver.targets import MUNICIPAL_TARGETS
 from cartilha.session import materialized
+from cartilha.sources import files
 from cartilha.sources.lake import Lake
 
 CIRCUMSTANCES = (
@@ -31,7 +33,7 @@ CIRCUMSTANCES = (
 
 
 def school_systems(pupils: DataFrame) -> DataFrame:
-    """Stand-ins for socioeconomic data that the pupils of all networks give, per year and place.
+    """What the pupils of all networks say about a place's circumstances, per year.
 
     Private schooling goes with family income, enrolment with population and small schools with
     the countryside.
@@ -89,9 +91,9 @@ def enriched_risk_model(
 ) -> DataFrame:
     """Predict each municipality's risk from its results and circumstances, factor by factor.
 
-    `socioeconomic` names a Parquet table with `id_municipio` and any numeric columns, such as
-    income, to learn from as well. The ranking's quality is stored as
-    `reports/enriched_risk_accuracy`. Contributions describe the model; they are not causes.
+    The census figures are factors if the raw folder has them. `socioeconomic` names a Parquet table
+    with `id_municipio` and further numeric columns to learn from. The ranking's quality is stored
+    as `reports/enriched_risk_accuracy`. Contributions describe the model; they are not causes.
     """
     lake = Lake(spark, raw_dir, lake_dir)
     pupils = lake.ensure(PUPILS)
@@ -99,6 +101,15 @@ def enriched_risk_model(
     systems = school_systems(pupils.where(F.col("ano").between(year - 1, year)))
     cases = risk_cases(signals, lake.get(MUNICIPAL_TARGETS)).join(systems, ["ano", "id_municipio"])
     factors = [*RISK_FACTORS, *CIRCUMSTANCES]
+    if files.exists(spark, lake.sources.path(CENSUS_SOURCE)):
+        census = lake.get(CENSUS).selectExpr(
+            "id_municipio",
+            "ln(renda_per_capita) AS log_income",
+            "alfabetizacao_adultos AS adult_literacy",
+            "taxa_urbanizacao AS urban_share",
+        )
+        cases = cases.join(census, "id_municipio", "left")
+        factors += census.columns[1:]
     if socioeconomic:
         figures = outside_figures(spark.read.parquet(socioeconomic))
         cases = cases.join(figures, "id_municipio", "left")

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from cartilha.session import cached
 
-# Ridge penalties on standardised slopes. They are set against the loss summed over all rows, so
-# they steady a small fit and fade in a large one.
-_LOGISTIC_PENALTY, _LINEAR_PENALTY = 3.0, 50.0
+# The ridge penalties on standardised slopes that cross-validation chooses from. They are set
+# against the squared error summed over all rows, so they steady a small fit and fade in a large one.
+# The lowest keeps a factor that happens to separate a few outcomes from giving certainties.
+_PENALTIES = (10.0, 20.0, 40.0, 80.0, 160.0)
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,8 @@ def fit(rows: DataFrame, factors: Sequence[str], outcome: Column) -> LinearModel
     """Learn a numeric outcome by ridge regression, or a boolean one by logistic regression.
 
     Rows without an outcome are left out. If none is left, or a boolean outcome never varies,
-    there is nothing to learn and the model's total is 0.
+    there is nothing to learn and the model's total is 0. The penalty is chosen by
+    cross-validation on these rows alone.
     """
     known = rows.select(*factors, outcome.alias("label")).where("label IS NOT NULL")
     is_binary = dict(known.dtypes)["label"] == "boolean"
@@ -52,14 +55,34 @@ def fit(rows: DataFrame, factors: Sequence[str], outcome: Column) -> LinearModel
             return LinearModel(0.0, means, dict.fromkeys(factors, 0.0))
         centred = training.withColumns({name: _centred(name, means[name]) for name in factors})
         vectors = VectorAssembler(inputCols=list(factors), outputCol="features").transform(centred)
+        penalty = _cross_validated_penalty(centred, factors, size) / size
         if is_binary:
-            model = LogisticRegression(regParam=_LOGISTIC_PENALTY / size).fit(vectors)
+            # The log loss curves as the squared error does, times the outcome's variance.
+            model = LogisticRegression(regParam=penalty * spread**2).fit(vectors)
         else:
             # MLlib divides this penalty by the outcome's spread.
-            model = LinearRegression(regParam=_LINEAR_PENALTY * spread / size).fit(vectors)
+            model = LinearRegression(regParam=penalty * spread).fit(vectors)
     slopes = dict(zip(factors, model.coefficients.toArray().tolist(), strict=True))
     return LinearModel(model.intercept, means, slopes)
 
 
+def _cross_validated_penalty(rows: DataFrame, factors: Sequence[str], size: int) -> float:
+    """Generalised cross-validation: the leave-one-out error, estimated from one pass of sums."""
+    names = [*factors, "label"]
+    pairs = ", ".join(f"covar_pop({one}, {other})" for one in names for other in names)
+    covariance = np.reshape(rows.selectExpr(f"array({pairs})").first()[0], (len(names), -1))
+    spreads = np.sqrt(np.where(covariance.diagonal() > 0, covariance.diagonal(), 1))
+    products = size * covariance / np.outer(spreads, spreads)
+    strengths, directions = np.linalg.eigh(products[:-1, :-1])
+    signals = (directions.T @ products[:-1, -1]) ** 2
+
+    def error(penalty: float) -> float:
+        explained = signals * (strengths + 2 * penalty) / (strengths + penalty) ** 2
+        spare_rows = size - 1 - np.sum(strengths / (strengths + penalty))
+        return (products[-1, -1] - explained.sum()) / max(spare_rows, 1e-9) ** 2
+
+    return min(reversed(_PENALTIES), key=error)
+
+
 def _centred(factor: str, mean: float) -> Column:
     return F.zeroifnull(F.col(factor) - mean)
