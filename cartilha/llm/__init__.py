@@ -8,10 +8,3 @@ folder of tables. Unless an operator says otherwise:
 - Input columns are carried along, and one that has the name of a result column is replaced.
 - Intermediate tables go to `spark.checkpoint.dir`, where they outlive a lost executor.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
