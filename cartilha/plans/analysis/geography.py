@@ -17,7 +17,7 @@ AREA = ("ano", "geo_level", "area")
 
 
 def in_areas(sums: DataFrame, directory: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns of yearly municipal rows three times: for the country, the region and the state."""
+    """The columns of yearly municipal rows three times: for country, region and state."""
     placed = with_places(
         sums, directory, "string(NULL) AS country", "nome_regiao AS region", "sigla_uf AS state"
     )

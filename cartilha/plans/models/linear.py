@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cartilha.session import cached
 
 # The ridge penalties on standardised slopes that cross-validation chooses from. They are set
-# against the squared error summed over all rows, so they steady a small fit and fade in a large one.
-# The lowest keeps a factor that happens to separate a few outcomes from giving certainties.
+# against the squared error summed over all rows, so they steady a small fit and fade in a large
+# one. The lowest keeps a factor that happens to separate a few outcomes from giving certainties.
 _PENALTIES = (10.0, 20.0, 40.0, 80.0, 160.0)
 
 

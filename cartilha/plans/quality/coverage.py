@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.arithmetic import percent
 from cartilha.operators.reshape import stacked
 from cartilha.plans.silver.directory import DIRECTORY
+from cartilha.session import materialized
 from cartilha.sources.lake import Lake
 
 
@@ -17,13 +18,11 @@ def coverage(pupils: DataFrame, results: DataFrame, directory: DataFrame) -> Dat
             results.selectExpr("ano", "id_municipio", "true AS has_results"),
         ]
     ).where("ano IS NOT NULL")
-    reached = (
-        sightings.groupBy("ano", "id_municipio")
-        .agg(*(F.bool_or(flag).alias(flag) for flag in ("has_pupils", "has_results")))
-        .join(directory.select("id_municipio", "sigla_uf"), "id_municipio")
-    )
+    flags = (F.bool_or(flag).alias(flag) for flag in ("has_pupils", "has_results"))
+    seen = materialized(sightings.groupBy("ano", "id_municipio").agg(*flags))
+    reached = seen.join(directory.select("id_municipio", "sigla_uf"), "id_municipio")
     # Every state is reported for every year, also for one in which nothing came from it.
-    years = sightings.select("ano").distinct().agg(F.collect_list("ano")).scalar()
+    years = seen.select("ano").distinct().agg(F.collect_list("ano")).scalar()
     states = directory.groupBy("sigla_uf").agg(F.count("*").alias("listed"))
     due = states.withColumn("ano", years).withColumn("ano", F.explode("ano"))
     counts = stacked([due, reached]).groupBy("ano", "sigla_uf")

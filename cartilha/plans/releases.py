@@ -50,7 +50,7 @@ def attainment_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def rebuild_in_order(lake: Lake, tables: Sequence[Table] = TARGET_CHAIN) -> None:
-    """Replace the tables one by one. A failure is raised, and leaves that and the rest as it was."""
+    """Replace the tables one by one. A failure leaves that one and the rest as they were."""
     for table in tables:
         lake.rebuild(table)
 

@@ -42,8 +42,9 @@ class RawTables:
         """The declared columns, with the types that the table's first file gives them."""
         if name not in self._schemas:
             found = {field.name: field for field in self.discovered(name)}
-            # Folder names don't say how wide an integer a year is, or that a null one is an integer.
-            if "ano" in found and not isinstance(found["ano"].dataType, StringType | FractionalType):
+            # Folder names don't say how wide an integer a year is, or what type a null one has.
+            year_type = found["ano"].dataType if "ano" in found else StringType()
+            if not isinstance(year_type, StringType | FractionalType):
                 del found["ano"]
             declared = StructType.fromDDL(RAW_SCHEMAS[name])
             self._schemas[name] = StructType([found.get(field.name, field) for field in declared])
@@ -56,7 +57,7 @@ class RawTables:
         return self._fingerprints[name]
 
     def discovered(self, name: str, **options: bool) -> StructType:
-        """All columns that Spark finds in the table's files and folder names; none without files."""
+        """All columns in the table's files and folder names; none if it has no files."""
         try:
             reader = self.spark.read.options(**READ_OPTIONS.get(name, {}), **options)
             return reader.parquet(self.path(name)).schema

@@ -22,7 +22,7 @@ OUTCOME = pytest.StashKey[Future]()
 
 
 class TableFolders(dict):
-    """Folders by name. Any other name is a scale of the sample tables, without which a test skips."""
+    """Folders by name. Any other name is a scale of the sample tables, if those are there."""
 
     def __missing__(self, scale: str) -> str:
         if "TEST_DATA_DIR" not in os.environ:

@@ -38,7 +38,7 @@ def test_a_year_that_the_source_no_longer_holds_stays_only_on_request(
     spark, raw_dir_with, tmp_path, lake_dir, keep_history, years
 ):
     registry = tmp_path / "registry.toml"
-    registry.write_text(f'[sources.alunos]\npartition_column = "ano"\nkeep_history = {keep_history}')
+    registry.write_text(f'[sources.alunos]\npartition_column="ano"\nkeep_history={keep_history}')
     for year in (2023, 2024):
         source = raw_dir_with(alunos=[pupil(ano=year)])
         landed = bronze_batch_ingest(spark, source, lake_dir, registry=str(registry))

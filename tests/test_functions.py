@@ -60,10 +60,11 @@ PAYLOADS = {
     '{"c": {"a": 1}}': (None, None),
     '{"a":{"a":3}, "b": 1.50}': ('{"a":3}', "1.50"),
     '{"a": [735.80, 7.43e2,1e999] , "b": {}}': ("[735.80, 7.43e2,1e999]", "{}"),
-    r' {"a": 735.80, "b": "😀\n", "c": []} ': ("735.80", "😀\n"),
+    r' {"\u0061": 735.80, "b": "\ud83d\ude00\n", "c": []} ': ("735.80", "😀\n"),
     f'{{"a": 1, "c": {"[" * 50_000}{"]" * 50_000}}}': ("1", None),
     f'{{"a": {"9" * 5000}, "b": null}}': ("9" * 5000, None),
-    **dict.fromkeys(['{"a": [1,]}', '{"a": [1}', '{"a": ["b": 1]}', '{"a": [], 1}', r'{"a": "\x"}']),
+    **dict.fromkeys(['{"a": [1,]}', '{"a": [1}', '{"a": ["b": 1]}', '{"a": [], 1}']),
+    r'{"a": "\x"}': None,
     **dict.fromkeys(["", " ", "null", "7", '"a"', "teste", "[]", '[{"a": 1}]', '{"a": 1']),
     **dict.fromkeys(['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]}']),
     **dict.fromkeys(["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1.}', '{"a": 1,}']),

@@ -86,7 +86,7 @@ def test_submissions_are_applied_to_the_newest_batch_pupils(spark, raw_dir_with,
     ("job", "table"),
     [(hybrid_indicator_refresh, "alunos_streaming"), (stream_collection_progress, "alunos")],
 )
-def test_a_rewritten_source_file_replaces_its_earlier_rows(spark, raw_dir_with, lake_dir, job, table):
+def test_a_rewritten_file_replaces_its_earlier_rows(spark, raw_dir_with, lake_dir, job, table):
     raw_dir = raw_dir_with(
         alunos=[pupil("1")],
         alunos_streaming=[submission("1"), submission("2"), submission("3", ano=2025)],

@@ -113,10 +113,9 @@ def test_the_landing_never_shuffles(spark, odd_dir):
 
 def test_dropping_redeliveries_keeps_only_ids_in_state(spark, odd_dir, lake_dir):
     # The checkpoint manager that a cluster uses.
-    manager = "streaming.checkpointing.FileContextBasedCheckpointFileManager"
-    spark.conf.set(
-        "spark.sql.streaming.checkpointFileManagerClass", f"org.apache.spark.sql.execution.{manager}"
-    )
+    package = "org.apache.spark.sql.execution.streaming.checkpointing"
+    manager = f"{package}.FileContextBasedCheckpointFileManager"
+    spark.conf.set("spark.sql.streaming.checkpointFileManagerClass", manager)
     stream_drop_redeliveries(spark, odd_dir, lake_dir)
     state = spark.read.format("statestore").load(f"{lake_dir}/_progress/live/submissoes/checkpoint")
     assert state.select("key.*").columns == ["id_mensagem"]

@@ -95,7 +95,10 @@ EXPECTED = {
     "check_coverage": ("ano = 2024", [(2024, "AC", 3, 2, 1, 1, 200 / 3)]),
     "check_relationships": (
         "true",
-        [("uf", "sigla_uf", " ac", 1, True), ("alunos_streaming", "id_municipio", "9" * 7, 2, False)],
+        [
+            ("uf", "sigla_uf", " ac", 1, True),
+            ("alunos_streaming", "id_municipio", "9" * 7, 2, False),
+        ],
     ),
     "stream_arrival_delay": ("true", [(date(2024, 10, 21), "AC", 4, 1, 1, 1, 3601)]),
     # The poorer town stands at 0.2 with 25, the richer at 0.7 with 50.
@@ -127,7 +130,7 @@ def example(raw_dir_with):
             *[submission("new", id_municipio="9" * 7)] * 2,
         ],
         mensagens_alunos=[sent(1, 9, 0, 0), *[sent(2, 9, 0, 1)] * 2, sent(3, 7), message(4, "{")],
-        municipio=[published(*row) for row in [("3", "70"), ("3", "72.5"), ("4", "?"), ("5", "55")]],
+        municipio=list(map(published, "3345", ["70", "72.5", "?", "55"])),
         uf=[published("5", "42", sigla_uf=" ac")],
         meta_alfabetizacao_municipio=[
             report(2023, "Municipal", {2024: 70.0, 2026: 80.0}),
@@ -157,5 +160,5 @@ def test_a_batch_row_wins_a_tie_and_a_better_streamed_row_wins_outright(spark, e
     merged = JOBS["merge_batch_and_stream"](spark, example).where("in_stream")
     assert_same_rows(
         merged.select("id_aluno", "proficiencia", "origin", "in_batch"),
-        [("3", 800.0, "batch", True), ("4", 701.0, "stream", True), ("new", 750.0, "stream", False)],
+        [("3", 800, "batch", True), ("4", 701, "stream", True), ("new", 750, "stream", False)],
     )
