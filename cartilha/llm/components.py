@@ -1,11 +1,16 @@
 """Connected components of a graph of whole numbers, inside one task and across the cluster."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.operators.joins import lookup
 from cartilha.session import materialized
 
+EDGES_PER_TASK = 1 << 21
+
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fewer edges that connect the same nodes: from each node to the lowest of its component."""
@@ -27,13 +32,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A root has no row of its own. Large-star and small-star steps alternate until the graph is a
     set of stars (Kiveris et al., "Connected Components in MapReduce and Beyond"). Both steps need
-    only each node's lowest neighbour, so the neighbours of a hub are never gathered.
+    only each node's lowest neighbour, and the edges of a hub are salted over many tasks.
     """
     ends = edges.columns
     ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialized(ordered.where("high != low").distinct())
+    # Neither step adds an edge.
+    tasks = math.ceil((edges.count() or 1) / EDGES_PER_TASK)
     while not _is_stars(edges):
-        edges = materialized(_small_star(_large_star(edges)))
+        for step in (_large_star, _small_star):
+            edges = materialized(step(edges).coalesce(tasks))
     return edges.toDF("node", "root")
 
 
@@ -43,13 +51,13 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its higher neighbours over to its lowest one."""
-    handed = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    handed = lookup(edges, _lowest_neighbours(edges, "low"), ["low"])
     return handed.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node keeps its lowest neighbour and hands the other lower ones over to it."""
-    handed = edges.join(_lowest_neighbours(edges, "high"), "high")
+    handed = lookup(edges, _lowest_neighbours(edges, "high"), ["high"])
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return handed.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
