@@ -38,6 +38,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_array(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """An array's bytes, cut into values of so many of its items each."""
+    buffers = [None, pa.py_buffer(offsets_of(sizes) * data.itemsize), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
 def overlapping(data: np.ndarray, dtype: str) -> np.ndarray:
     """A view of bytes that reads a number of the given type at every offset."""
     count = max(len(data) - np.dtype(dtype).itemsize + 1, 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from cartilha.llm.batches import bounded_slices, offsets_of, owners, ranges
+from cartilha.llm.batches import binary_array, bounded_slices, offsets_of, owners, ranges
 from cartilha.llm.corpus import or_empty
 
 ID_TYPE = np.dtype("<u4")
@@ -20,7 +20,9 @@ ID_TYPE = np.dtype("<u4")
 # The more text is encoded together, the more of its words are repeats.
 BYTES_AT_ONCE = 32 << 20
 WORDS_PER_CALL = 256
-SEPARATOR = "~"
+
+# Only letters of Latin-1, as some others are normalised into a letter and a mark.
+LETTERS_AND_MARKS = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
 
 
 def default_tokenizer_file() -> Path:
@@ -31,40 +33,57 @@ def default_tokenizer_file() -> Path:
 class Encoder:
     """Gives the ids of a `tokenizers` tokenizer, without special tokens.
 
-    A tokenizer that drops white space encodes a word the same wherever it stands. It is then asked
-    about each distinct word once, which is several times faster than encoding the texts.
+    A tokenizer that marks word ends, drops white space and ignores case encodes a run of letters
+    the same wherever it stands. It is then asked about each distinct run once, which is several
+    times faster than encoding the texts. Any other tokenizer sees the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.separator = self._ids(SEPARATOR)
-        probe = f" Two  words,\n\n12\t3 {SEPARATOR} \r\x0b\x0cend. "
-        by_word = [token for word in probe.split() for token in self._ids(word)]
-        self.drops_white_space = self._ids(probe) == by_word and len(self.separator) == 1
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            final = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+            self.ends_word[final] = True
+        probe = " Two  WORDS,\n\n12\t3 it's \r\x0b\x0cfiné?! "
+        by_word, _ = self._wordwise(pa.array([probe]))
+        self.is_wordwise = bool(suffix) and by_word.tolist() == self._ids(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        if not self.drops_white_space:
-            return self._one_by_one(text.as_py() for text in texts)
+        if self.is_wordwise:
+            return self._wordwise(texts)
+        return self._one_by_one(text.as_py() for text in texts)
+
+    def _wordwise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         bounds = offsets_of(split.value_lengths().to_numpy())
         words = split.flatten().dictionary_encode()
         del split
-        starts = range(0, len(words.dictionary), WORDS_PER_CALL)
-        groups = (words.dictionary.slice(start, WORDS_PER_CALL).to_pylist() for start in starts)
-        ids, sizes = map(np.concatenate, zip(*map(self._together, groups)))
-        spelled = pa.LargeListArray.from_arrays(offsets_of(sizes), ids).take(words.indices)
+        spelled = self._spelled(words.dictionary).take(words.indices)
         return spelled.values.to_numpy(), np.diff(spelled.offsets.to_numpy()[bounds])
 
-    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words in one call, unless one of them holds the separator that parts them."""
-        ids = np.array(self._ids(f" {SEPARATOR} ".join([*words, ""])), ID_TYPE)
-        ends = np.flatnonzero(ids == self.separator[0])
-        if len(ends) != len(words):
-            return self._one_by_one(words)
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+    def _spelled(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word, from those of its letters and of any punctuation after them."""
+        letters, marks = pc.extract_regex(words, LETTERS_AND_MARKS).flatten()
+        halves = [pc.ascii_lower(letters), pc.coalesce(marks, words)]
+        parts = pa.concat_arrays(halves).fill_null("").dictionary_encode()
+        starts = range(0, len(parts.dictionary), WORDS_PER_CALL)
+        groups = (parts.dictionary.slice(start, WORDS_PER_CALL).to_pylist() for start in starts)
+        ids, sizes = map(np.concatenate, zip(*map(self._together, groups)))
+        word_by_word = parts.indices.to_numpy().reshape(2, -1).ravel("F")
+        both = pa.LargeListArray.from_arrays(offsets_of(sizes), ids).take(word_by_word)
+        return pa.LargeListArray.from_arrays(both.offsets[::2], both.values)
+
+    def _together(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode runs of letters in one call, if the word ends show where each of them stops."""
+        if all(map(str.isalpha, parts)):
+            ids = np.array(self._ids(" ".join(parts)), ID_TYPE)
+            if len(ends := np.flatnonzero(self.ends_word[ids])) == len(parts):
+                return ids, np.diff(ends, prepend=-1)
+        return self._one_by_one(parts)
 
     def _one_by_one(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [np.array(self._ids(text), ID_TYPE) for text in texts]
@@ -112,14 +131,12 @@ def _pieces(keys: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
     counts = -(-sizes // capacity)
     owner, piece = owners(counts), ranges(0, counts)
     lengths = np.minimum(sizes[owner] - piece * capacity, capacity)
-    byte_offsets = offsets_of(lengths * ID_TYPE.itemsize)
-    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "key": keys.take(owner),
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(piece), buffers).cast(pa.binary()),
+            "ids": binary_array(ids, lengths),
         }
     )

@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, assert_carried, documents, prose, write_
 pytestmark = pytest.mark.side_by_side
 with_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
 
-AWKWARD = ["It's ~ a~b ~~ 123 ΟΔΟΣ e ́ é x<|endoftext|>y 'll", "a " * 2047, "a " * 2048]
+AWKWARD = ["It's ~ a~b ~~ 123 ΟΔΟΣ e \u0301 e\u0301 x<|endoftext|>y 'll", "a " * 2047, "a " * 2048]
 
 
 def sequence_count(rows, capacity):
@@ -53,12 +53,16 @@ def test_pieces_hold_the_tokenizers_ids_in_nearly_full_sequences(spark, tmp_path
 
 
 @with_tokenizer
-def test_a_tokenizer_that_keeps_white_space_sees_whole_texts():
-    definition = default_tokenizer_file().with_name("byte_bpe_50k.json").read_text("utf-8")
-    texts = [*ODD_TEXTS[1:], *AWKWARD]
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_awkward_texts_get_the_ids_of_the_tokenizer_itself(file):
+    definition = default_tokenizer_file().with_name(file).read_text("utf-8")
+    chance = np.random.default_rng(0)
+    pool = [*"aAJİΣσ's.,!<|> \t\n\x1c\x85\xa0\u0301\u030cक\u093c각😀1²ǅß", "<|endoftext|>"]
+    texts = [*ODD_TEXTS[1:], *AWKWARD, *("".join(chance.choice(pool, 12)) for _ in range(5000))]
     ids, sizes = Encoder(definition).encode(pa.array(texts))
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
-    assert [part.tolist() for part in np.split(ids, sizes.cumsum()[:-1])] == [e.ids for e in expected]
+    found = [part.tolist() for part in np.split(ids, sizes.cumsum()[:-1])]
+    assert found == [each.ids for each in expected]
 
 
 @with_tokenizer
