@@ -52,7 +52,8 @@ def founders(
     """Best fit in decreasing order of size, and in ever more disturbed versions of that order."""
     empty = np.full(len(sizes), UNPLACED, np.int32)
     disturbed = (sizes * random.lognormal(0, 0.05 * k, len(sizes)) for k in range(count))
-    return [best_fit(sizes, capacity, empty, np.argsort(-seen, kind="stable")) for seen in disturbed]
+    orders = (np.argsort(-seen, kind="stable") for seen in disturbed)
+    return [best_fit(sizes, capacity, empty, order) for order in orders]
 
 
 def crossover(
@@ -88,7 +89,7 @@ def crossover(
 
 
 def _trade_up(sizes: np.ndarray, capacity: int, bins: np.ndarray) -> None:
-    """Swap each unplaced item for the smaller one whose bin it fills best; those fit more easily."""
+    """Swap each unplaced item for the smaller one whose bin it fills best."""
     placed = bins != UNPLACED
     # The added last entry is the one that unplaced items index: they have no room.
     room = np.append(capacity - np.bincount(bins[placed], sizes[placed]).astype(np.int64), 0)

@@ -86,18 +86,11 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048, search: Search = Sea
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Join the `ids` of packed pieces into one row per sequence, with the `offsets` of its pieces."""
+    """Join the `ids` of packed pieces into one row per sequence, with the pieces' `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
-    return (
-        placed.groupBy("sequence_id")
-        .agg(parts, F.sum("length").alias("length"))
-        .select(
-            "sequence_id",
-            "length",
-            F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda all_, ids: F.concat(all_, ids)).alias("ids"),
-        )
-    )
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    sequences = placed.groupBy("sequence_id").agg(parts, F.sum("length").alias("length"))
+    return sequences.withColumns({"offsets": F.col("parts.offset"), "ids": joined}).drop("parts")
 
 
 def _best_packings(pools: DataFrame, capacity: int, search: Search) -> DataFrame:

@@ -211,7 +211,8 @@ def redact_secrets(
     row, clean = F.col("row"), F.col("clean")
     changed = row.withField(f"`{text}`", clean)
     if length:
-        changed = changed.withField(f"`{length}`", F.length(clean).cast(docs.schema[length].dataType))
+        chars = F.length(clean).cast(docs.schema[length].dataType)
+        changed = changed.withField(f"`{length}`", chars)
     cleaned = found.select(row, once(F.when(F.size(secrets) > 0, redacted)).alias("clean"))
     return unpacked(cleaned.withColumn("row", F.when(clean.isNull(), row).otherwise(changed)))
 

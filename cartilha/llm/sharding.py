@@ -120,11 +120,8 @@ def write_shards(
 def with_slots(stored: DataFrame) -> DataFrame:
     """Add to stored shards each record's position in its shard, from the sizes of the buckets."""
     up_to_here = Window.partitionBy("shard").orderBy("bucket")
-    firsts = (
-        stored.groupBy("shard", "bucket")
-        .count()
-        .select("shard", "bucket", (F.sum("count").over(up_to_here) - F.col("count")).alias("first"))
-    )
+    first = (F.sum("count").over(up_to_here) - F.col("count")).alias("first")
+    firsts = stored.groupBy("shard", "bucket").count().select("shard", "bucket", first)
     records = packed(stored, shard=F.col("shard"), bucket=F.col("bucket"))
     located = records.join(materialized(firsts), ["shard", "bucket"])
     return unpacked(located, slot=F.col("first") + F.col("row.place"))

@@ -24,7 +24,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates. All texts without words are one group."""
+    """Keep the lowest id of each group of near duplicates. Texts without words are one group."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 

@@ -72,7 +72,8 @@ def test_shingles_weigh_as_often_as_they_occur():
 
 def test_copies_are_found_in_any_case_and_place_but_not_across_documents(spark, tmp_path):
     restyled = ITEMS[2].upper().replace(" ", " —\n").replace(".", "”")
-    texts = [ITEMS[1], f"{prose(1, 80_000)} «{restyled}» {ITEMS[0]}", ITEMS[4][:250], ITEMS[4][250:]]
+    texts = [ITEMS[1], f"{prose(1, 80_000)} «{restyled}» {ITEMS[0]}"]
+    texts += [ITEMS[4][:250], ITEMS[4][250:]]
     items = [*ITEMS, ITEMS[1], None, "", "x"]
     write_table(tmp_path, "benchmark", item_id=range(len(items)), text=items)
     rows = by_id(contamination_report(spark, write_documents(tmp_path, texts + ODD_TEXTS)))

@@ -38,9 +38,11 @@ def test_notices_get_their_most_specific_label(spark):
 
 
 def test_plain_names_are_counted_wherever_their_words_stand(spark, tmp_path):
-    texts = [*NOTICES, *ODD_TEXTS, "mit_license mit\x7fLICENSE, émit license mit\xa0license mit licenses"]
+    texts = [*NOTICES, *ODD_TEXTS]
+    texts.append("mit_license mit\x7fLICENSE, émit license mit\xa0license mit licenses")
     texts.append(f"Apache-license {prose(1, 50_000)} {'mit license ' * 3000}")
-    for row, text in zip(by_id(license_report(spark, write_documents(tmp_path, texts))), texts, strict=True):
+    rows = by_id(license_report(spark, write_documents(tmp_path, texts)))
+    for row, text in zip(rows, texts, strict=True):
         folded = (text or "").encode().lower().decode()
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded)
         places = {
@@ -64,7 +66,7 @@ def test_plain_names_are_counted_wherever_their_words_stand(spark, tmp_path):
     ],
 )
 def test_overlaps_are_settled_by_containment_then_priority_then_order(rules, standing):
-    scanner = Scanner([Rule(label, pattern, pattern, priority) for label, pattern, priority in rules])
+    scanner = Scanner([Rule(label, words, words, priority) for label, words, priority in rules])
     found = scanner.scan(b"a b c d")["detections"]
     assert [each["label"] for each in found if not each["suppressed"]] == standing
 

@@ -6,16 +6,10 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from cartilha.llm.decontamination import contamination_report
-from cartilha.llm.licenses import license_report
-from cartilha.llm.packing import packing_report
+from cartilha.llm.__main__ import JOBS, main
 from cartilha.llm.quality import quality_report
 from cartilha.llm.secret_scan import secret_report
 from cartilha.llm.sharding import shard_report
-from cartilha.llm.simhash import near_duplicate_report
-from cartilha.llm.suffix_dedup import repeat_report
-from cartilha.llm.toxicity import toxicity_report
-from cartilha.llm.warc import archive_round_trip
 from cartilha.session import materialized
 from tests.comparison import plan_of
 from tests.llm.corpus import (
@@ -33,19 +27,9 @@ pytestmark = [
 ]
 
 NATIVE = [quality_report, secret_report, shard_report]
-OTHERS = [
-    archive_round_trip,
-    contamination_report,
-    corpus_pipeline.run,
-    license_report,
-    near_duplicate_report,
-    packing_report,
-    repeat_report,
-    toxicity_report,
-]
 
 
-@pytest.mark.parametrize("job", NATIVE + OTHERS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     numbers, texts = pa.array([], pa.int64()), pa.array([], pa.string())
     write_table(tmp_path, "labels", doc_id=numbers, toxic=numbers)
@@ -53,7 +37,13 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     write_table(tmp_path, "pages", page_id=numbers, url=texts, html=texts)
     result = job(spark, write_documents(tmp_path, []))
     assert result.collect() == [] and result.columns[0] in ("doc_id", "page_id")
-    assert job in OTHERS or not any(name in plan_of(result) for name in ("Python", "Arrow"))
+    assert job not in NATIVE or not any(name in plan_of(result) for name in ("Python", "Arrow"))
+
+
+def test_the_command_line_writes_a_jobs_result(spark, tmp_path, lake_dir):
+    folder = write_documents(tmp_path, ["Under the MIT License."])
+    main(["license_report", "--data-dir", folder, "--output", lake_dir])
+    assert spark.read.parquet(lake_dir).first().labels == "mit"
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):

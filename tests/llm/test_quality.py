@@ -46,7 +46,8 @@ def test_failing_lines_go_and_the_rest_stays_as_written(spark):
 def test_a_document_is_rejected_once_it_loses_too_much_or_has_no_word(spark):
     texts = ["Stays.\ngoes", "Stays.\ngoes!!!", None, "", " \n"]
     rows = by_id(clean_lines(documents(spark, texts)))
-    assert [(row.lost_share, row.kept) for row in rows] == [(0.4, True), (7 / 13, False), *[(0, False)] * 3]
+    assert [row.lost_share for row in rows] == [0.4, 7 / 13, 0, 0, 0]
+    assert [row.kept for row in rows] == [True, False, False, False, False]
 
 
 def test_statistics_equal_brute_force(spark, tmp_path):

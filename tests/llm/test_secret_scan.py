@@ -21,12 +21,13 @@ from tests.llm.corpus import ODD_TEXTS, assert_carried, by_id, documents, prose,
 
 pytestmark = pytest.mark.side_by_side
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGN = rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 FRAGMENTS = [
-    "password", "API_key", "toKen", "toKen", "secret", "=", "=", " : ", "'", '"', "\n", "😀", "é ",
-    "AKIA", "Z9Z9Z9Z9", "0123456789ab", "0123456789ab", "abc", "token=1", "passwd=abcdef",
+    "password", "API_key", "toKen", "to\u212aen", "secret", "=", "=", " : ", "'", '"', "\n",
+    "😀", "é ", "AKIA", "Z9Z9Z9Z9", *["0123456789ab"] * 2, "abc", "token=1", "passwd=abcdef",
 ]
 
 IDENTIFIERS = """
@@ -72,14 +73,15 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, models):
 
 
 def test_the_ratio_is_that_of_two_smoothed_chains(spark):
-    samples = pa.table({"token": ["ab", "aa", None, "é", "zz"], "is_random": [True, False, True, True, None]})
+    tokens = ["ab", "aa", None, "é", "zz"]
+    samples = pa.table({"token": tokens, "is_random": [True, False, True, True, None]})
     ratio = train_character_models(spark.createDataFrame(samples)).log_likelihood_ratio(F.lit("ab"))
     assert spark.range(1).select(ratio).first()[0] == pytest.approx(math.log(1.5 / 0.5), abs=0.01)
 
 
 def test_redaction_replaces_overlapping_finds_once_and_touches_nothing_else(spark, models):
     expected = {
-        f'é😀 token = "{"0a1b2c" * 6}" or q7Zk2Lm9Xv4Rt8Wp1Ys6﻿😀': 'é😀 #" or #﻿😀',
+        f'é😀 token = "{"0a1b2c" * 6}" or q7Zk2Lm9Xv4Rt8Wp1Ys6\ufeff😀': 'é😀 #" or #\ufeff😀',
         "password=hunter22": "#",
         **{text: text for text in [*ODD_TEXTS, prose(1, 50)]},
     }

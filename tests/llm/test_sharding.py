@@ -40,8 +40,8 @@ def test_the_traced_shuffle_equals_swapping_and_reaches_every_permutation(spark)
 
 
 def test_keys_spread_evenly_and_move_only_to_a_new_shard(spark):
-    shards = spark.range(20_000).select(*(shard_of(F.col("id"), n).alias(f"of_{n}") for n in (1, 8, 9)))
-    one, eight, nine = shards.toPandas().to_numpy().T
+    shards = [shard_of(F.col("id"), count).alias(f"of_{count}") for count in (1, 8, 9)]
+    one, eight, nine = spark.range(20_000).select(shards).toPandas().to_numpy().T
     assert not one.any() and set(nine[nine != eight]) == {8}
     assert np.bincount(nine) == pytest.approx([20_000 / 9] * 9, rel=0.08)
 

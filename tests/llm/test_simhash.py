@@ -38,14 +38,15 @@ def test_fingerprints_and_groups_equal_brute_force(spark, tmp_path):
     drifting = [" ".join(words[skip : skip + 400]) for skip in range(0, 120, 3)]
     texts = [*drifting, prose(2, 40_000), prose(3, 9), prose(3, 9).upper(), "a b " * 9, *ODD_TEXTS]
     prints = list(map(fingerprint, texts))
-    groups = lowest_reachable(range(len(texts)), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
+    ids = range(len(texts))
+    groups = lowest_reachable(ids, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
     assert any((prints[at] ^ prints[root]).bit_count() > 4 for at, root in groups.items())
-    expected = [(at, f"{prints[at]:016x}", groups[at]) for at in range(len(texts))]
+    expected = [(at, f"{prints[at]:016x}", groups[at]) for at in ids]
     assert by_id(near_duplicate_report(spark, write_documents(tmp_path, texts))) == expected
 
 
-@pytest.mark.parametrize(("distance", "segments", "block_size"), [(4, 2, 512), (4, 3, 4), (7, 5, 9)])
-def test_no_link_is_lost_with_any_segments_or_crowded_buckets(spark, distance, segments, block_size):
+@pytest.mark.parametrize(("distance", "segments", "block"), [(4, 2, 512), (4, 3, 4), (7, 5, 9)])
+def test_no_link_is_lost_with_any_segments_or_crowded_buckets(spark, distance, segments, block):
     chance = random.Random(segments)
     prints = [chance.getrandbits(64) for _ in range(10)]
     for _ in range(400):
@@ -53,8 +54,9 @@ def test_no_link_is_lost_with_any_segments_or_crowded_buckets(spark, distance, s
         prints.append(chance.choice(prints) ^ sum(1 << bit for bit in flipped))
     signed = np.unique(np.array(prints, np.uint64).view(np.int64))
     rows = spark.createDataFrame(pa.table({"fingerprint": signed}))
-    found = connected_components(hamming_links(rows, distance, segments, block_size))
-    roots = lowest_reachable(signed.tolist(), lambda a, b: ((a ^ b) % 2**64).bit_count() <= distance)
+    found = connected_components(hamming_links(rows, distance, segments, block))
+    nodes = signed.tolist()
+    roots = lowest_reachable(nodes, lambda a, b: ((a ^ b) % 2**64).bit_count() <= distance)
     assert dict(found.collect()) == {node: root for node, root in roots.items() if node != root}
 
 

@@ -34,11 +34,13 @@ def model():
 
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
-    weights = {name: chance.normal(size=w.shape) for name, w in initial_weights(3, 2, chance).items()}
+    shaped = initial_weights(3, 2, chance)
+    weights = {name: chance.normal(size=values.shape) for name, values in shaped.items()}
     inputs, emphasis = chance.normal(size=(5, 3, 4)), chance.normal(size=4)
     mask = (np.arange(5)[:, None] < [5, 1, 3, 4]).astype(float)
     by_weight, by_input = Pass(weights, inputs, mask, traced=True).gradients(emphasis)
-    for values, gradient in [*((weights[name], by_weight[name]) for name in weights), (inputs, by_input)]:
+    claims = [(inputs, by_input), *((weights[name], by_weight[name]) for name in weights)]
+    for values, gradient in claims:
         for at in np.ndindex(values.shape):
             losses = []
             for step in (1e-6, -2e-6, 1e-6):
@@ -57,7 +59,8 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, tmp_path):
     held_out = np.array([zlib.crc32(str(at).encode()) % 5 == 0 for at in range(len(TEXTS))])
 
     def report(name, toxic):
-        write_table(tmp_path / name, "labels", doc_id=[*range(400), None, 3], toxic=[*toxic, 1, None])
+        ids = [*range(400), None, 3]
+        write_table(tmp_path / name, "labels", doc_id=ids, toxic=[*toxic, 1, None])
         return by_id(toxicity_report(spark, write_documents(tmp_path / name, TEXTS)))
 
     rows = report("true", IS_TOXIC.astype(int))

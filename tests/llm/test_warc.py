@@ -15,9 +15,10 @@ from tests.llm.corpus import ODD_TEXTS, by_id, prose, write_table
 
 pytestmark = pytest.mark.side_by_side
 
-# The first payload only pretends to hold a record of its own.
-PAYLOADS = ["\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(1, 200_000), *ODD_TEXTS, "x", "x"]
-URLS = [None, "", "https://example.org/ä b?q=%20\r\nWARC-Type: forged", *["https://example.org/"] * 7]
+# One payload and one URL are made up to look like parts of an archive.
+PAYLOADS = ["\r\n\r\nWARC/1.1\r\n\r\n", prose(1, 200_000), *ODD_TEXTS, "x", "x"]
+SITE = "https://example.org/"
+URLS = [None, "", f"{SITE}ä b?q=%20\r\nWARC-Type: forged", *[SITE] * 7]
 
 
 def pages(spark, ids=range(len(PAYLOADS))):
