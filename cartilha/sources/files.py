@@ -105,22 +105,24 @@ def swap_in(spark: SparkSession, folder: str, workspace: str, fill: Callable[[st
     If it fails, the folder stays as it was. The earlier folder is kept in `workspace/earlier`.
     """
     finish_swap(spark, folder, workspace)
-    draft = f"{workspace}/draft-{uuid.uuid4().hex}"
+    draft, ready = f"{workspace}/draft-{uuid.uuid4().hex}", f"{workspace}/ready"
+    if exists(spark, ready):
+        set_aside(spark, ready, workspace)
     try:
         fill(draft)
     except BaseException:
         system, location = _resolve(spark, draft)
         system.delete(location, True)
         raise
-    move(spark, draft, f"{workspace}/ready")
+    move(spark, draft, ready)
+    if exists(spark, folder):
+        set_aside(spark, folder, workspace)
     finish_swap(spark, folder, workspace)
 
 
 def finish_swap(spark: SparkSession, folder: str, workspace: str) -> None:
-    """Put a whole new folder in place if one is waiting, as it is after a stop between renames."""
-    if exists(spark, f"{workspace}/ready"):
-        if exists(spark, folder):
-            set_aside(spark, folder, workspace)
+    """Put a whole new folder in place if the old one has already made way for it."""
+    if exists(spark, f"{workspace}/ready") and not exists(spark, folder):
         move(spark, f"{workspace}/ready", folder)
 
 

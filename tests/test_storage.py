@@ -74,7 +74,7 @@ def test_lake_derives_a_table_until_it_is_stored_and_a_failed_rebuild_keeps_it(s
     assert rows_of(lake.rebuild(table)) == [(4,)]
 
 
-@pytest.mark.parametrize(("renames", "expected"), [(0, "old"), (1, "new"), (2, "new")])
+@pytest.mark.parametrize(("renames", "expected"), [(0, "old"), (1, "old"), (2, "new")])
 def test_a_run_stopped_between_renames_leaves_one_whole_table(
     spark, lake_dir, monkeypatch, renames, expected
 ):
