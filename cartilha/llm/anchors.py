@@ -6,13 +6,14 @@ depends only on its context, the next `spacing + 8` bytes. Any `spacing` positio
 anchor, and about two on average.
 """
 
-from collections.abc import Iterable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from cartilha.llm.batches import mixed, overlapping, text_bytes
+from cartilha.llm.batches import binary_array, overlapping, owners, ranges, text_bytes
+from cartilha.llm.bundles import as_lists, take
 
 GRAM = 8
 
@@ -22,74 +23,103 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, spacing: int) -> tuple[n
     scrambled = overlapping(data, "<u8") * np.uint64(0x9E3779B97F4A7C15)
     lowest = hashes = (scrambled >> np.uint64(32)).astype(np.uint32)
     covered = 1
-    while covered <= spacing:
-        step = min(covered, spacing + 1 - covered)
+    while covered < spacing:
+        step = min(covered, spacing - covered)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         covered += step
-    anchors = np.flatnonzero((lowest == hashes[:-spacing]) | (lowest == hashes[spacing:]))
+    # The last must be lower than all others, or periodic text would get two anchors per period.
+    anchors = np.flatnonzero((hashes[:-spacing] == lowest[:-1]) | (hashes[spacing:] < lowest[:-1]))
     texts = np.searchsorted(offsets, anchors, side="right") - 1
     inside = anchors + spacing + GRAM <= offsets[texts + 1]
     return anchors[inside], texts[inside]
 
 
-def seed_bytes(window: int) -> int:
-    """The longest context for which every window is sure to hold that of an anchor entirely."""
-    return (window + GRAM) // 2
+@dataclass(frozen=True)
+class Suffixes:
+    """The suffixes that start at the closely spaced anchors of texts laid end to end in `data`.
 
-
-def seeds(texts: pa.Array, window: int) -> tuple[np.ndarray, dict]:
-    """The text of each widely spaced anchor, with its `offset` and its context's `fingerprint`."""
-    data, offsets = text_bytes(texts)
-    spacing = seed_bytes(window) - GRAM
-    anchors, owner = find_anchors(data, offsets, spacing)
-    blocks = overlapping(data, "<u8")
-    fingerprints = np.zeros(len(anchors), np.uint64)
-    for skip in (*range(0, spacing, GRAM), spacing):
-        fingerprints = mixed(fingerprints + blocks[anchors + skip])
-    offset = (anchors - offsets[owner]).astype(np.int32)
-    return owner, {"offset": offset, "fingerprint": fingerprints.view(np.int64)}
-
-
-def suffixes(texts: pa.Array, window: int) -> tuple[np.ndarray, dict]:
-    """The text of each closely spaced anchor, and a description of the suffix that starts there.
-
-    A `phrase` runs from an anchor to the end of the next one's context. A suffix answers for the
-    `windows` that start after the anchor before it, at `first`, and not after itself, at `start`.
-    They all contain its core: its first `phrases` phrases, which stop at `end`. The bytes that
-    they have beside the core are its `flanks`. Bytes are named by 128-bit digests.
+    A phrase runs from an anchor to the end of the context of the first anchor that is at least a
+    quarter of the spacing on, `skip` anchors further. That one begins the next phrase. A suffix
+    answers for the `windows` that start after the anchor before it, from `first` on, and not after
+    its own `start`. They all contain its core, which stops at `core_end`: its first 1, 2, 4 or 8
+    `phrases`, as many as are sure to fit.
     """
-    data, offsets = text_bytes(texts)
-    spacing = (window - GRAM) // 4
-    context = spacing + GRAM
-    anchors, owner = find_anchors(data, offsets, spacing)
-    text_start, text_end = offsets[owner], offsets[owner + 1]
-
-    reach = np.minimum(anchors + window - (spacing - 1), text_end) - context
-    last = np.searchsorted(anchors, reach, side="right") - 1
-    first = np.maximum(np.append(-1, anchors)[:-1] + 1, text_start)
-    windows = np.maximum(np.minimum(anchors, text_end - window) - first + 1, 0)
-
-    at = np.flatnonzero(last > np.arange(len(anchors)))
-    start, first, end, windows = anchors[at], first[at], anchors[last[at]] + context, windows[at]
-    raw = data.tobytes()
-
-    def cuts(starts: np.ndarray, ends: np.ndarray) -> Iterable[bytes]:
-        return map(raw.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-
-    flanks = map(bytes.__add__, cuts(first, start), cuts(end, first + windows - 1 + window))
-    origin = text_start[at]
-    numbers = {
-        "first": first - origin,
-        "start": start - origin,
-        "end": end - origin,
-        "windows": windows,
-        "phrases": last[at] - at,
-    }
-    return owner[at], {name: values.astype(np.int32) for name, values in numbers.items()} | {
-        "phrase": _digests(cuts(start, anchors[at + 1] + context)),
-        "flanks": _digests(flanks),
-    }
-
-
-def _digests(strings: Iterable[bytes]) -> pa.Array:
-    return pa.array(list(map(xxhash.xxh3_128_digest, strings)), pa.binary())
+
+    window: int
+    data: np.ndarray
+    offsets: np.ndarray
+    text: np.ndarray
+    first: np.ndarray
+    start: np.ndarray
+    phrase_end: np.ndarray
+    core_end: np.ndarray
+    windows: np.ndarray
+    phrases: np.ndarray
+    skip: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, window: int) -> "Suffixes":
+        data, offsets = text_bytes(texts)
+        spacing = (window - GRAM) // 4
+        context = spacing + GRAM
+        anchors, text = find_anchors(data, offsets, spacing)
+        text_end = offsets[text + 1]
+        reach = np.minimum(anchors + window - (spacing - 1), text_end) - context
+        first = np.maximum(np.append(-1, anchors)[:-1] + 1, offsets[text])
+        windows = np.maximum(np.minimum(anchors, text_end - window) - first + 1, 0)
+
+        # One more anchor, beyond every reach, ends all chains of phrases.
+        starts = np.append(anchors, len(data))
+        following = anchors.searchsorted(starts + max(spacing // 4, 1))
+        phrases, last = np.zeros(len(anchors), np.int32), anchors.copy()
+        hop, count = following, 1
+        while (fits := starts[hop[:-1]] <= reach).any():
+            phrases[fits], last[fits] = count, starts[hop[:-1]][fits]
+            hop, count = hop[hop], 2 * count
+
+        at = np.flatnonzero(phrases)
+        ends = starts[following[at]] + context, last[at] + context
+        counts = windows[at].astype(np.int32), phrases[at], (following[at] - at).astype(np.int32)
+        return cls(window, data, offsets, text[at], first[at], anchors[at], *ends, *counts)
+
+    def named(self) -> tuple[pa.Array, dict]:
+        """Their texts and lists for `double_prefixes`. A phrase is named by a 128-bit digest."""
+        raw = self.data.tobytes()
+        phrases = map(raw.__getitem__, map(slice, self.start.tolist(), self.phrase_end.tolist()))
+        halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, phrases)), np.int64)
+        rows = {
+            "text": self.text,
+            "phrases": self.phrases,
+            "place": ranges(0, np.bincount(self.text)).astype(np.int32),
+            "skip": self.skip,
+            "left": halves[::2],
+            "right": halves[1::2],
+        }
+        lists = as_lists(take(rows, np.lexsort((self.phrases, self.text))), "text", "phrases")
+        return lists["text"], {name: lists[name] for name in lists.schema.names[1:]}
+
+    def at(self, places: pa.ListArray) -> np.ndarray:
+        """The numbers of the suffixes at the places that are listed for each text."""
+        text = owners(places.value_lengths().to_numpy())
+        return self.text.searchsorted(text) + places.flatten().to_numpy()
+
+    def flanked(self, places: pa.ListArray, ranks: pa.ListArray) -> tuple[np.ndarray, dict]:
+        """The text and description of each listed suffix that answers for a window.
+
+        `rank` and `phrases` name its core. Its `flanks` are the other bytes of its `windows`, of
+        which `lead` stand before the core. The `first` window's start is counted within the text.
+        """
+        listed = self.at(places)
+        has_windows = self.windows[listed] > 0
+        at = listed[has_windows]
+        first, lead = self.first[at], self.start[at] - self.first[at]
+        trail = first + self.windows[at] - 1 + self.window - self.core_end[at]
+        starts, sizes = np.ravel([first, self.core_end[at]], "F"), np.ravel([lead, trail], "F")
+        return self.text[at], {
+            "rank": ranks.flatten().filter(has_windows),
+            "phrases": self.phrases[at],
+            "first": (first - self.offsets[self.text[at]]).astype(np.int32),
+            "windows": self.windows[at],
+            "lead": lead.astype(np.int32),
+            "flanks": binary_array(self.data[ranges(starts, sizes)], lead + trail),
+        }

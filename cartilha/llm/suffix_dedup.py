@@ -4,31 +4,33 @@ Ranking the suffix at every byte would shuffle the corpus many times over in eve
 passages have their anchors (see `anchors`) in the same places, so it is enough to rank the suffixes
 that start at anchors, and the result is still exact to the byte:
 
-1. A window that holds a once-only seed is unique. What lies between such seeds goes on, as
-   stretches, and equal stretches go on once.
-2. The anchored suffixes are ranked by their first phrase. Each round then pairs a suffix's rank
-   with that of the suffix 1, 2, 4, ... phrases on and ranks the pairs. A suffix drops out when its
-   rank is unique, and is finished when one more phrase would pass the window's length.
+1. A window that holds a once-only seed is unique. What lies between such seeds goes on (see
+   `stretches`), and equal stretches go on once.
+2. The anchored suffixes are ranked at growing offsets, until they are unique or one more doubling
+   would pass the window's length (see `doubling`).
 3. Suffixes that finish with one rank share the core of their windows. The few bytes on either side
-   of the core decide which of these windows are equal.
+   of the core decide which of these windows are equal (see `flanks`).
 
-Groups are only ever counted and given a minimum, which Spark does before it shuffles, so a passage
-may occur in any share of the documents.
+No step brings all occurrences of a passage together, so it may be in any share of the documents.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from cartilha.llm import anchors
-from cartilha.llm.batches import CHUNK_BYTES, bounded_slices
+from cartilha.llm.anchors import GRAM, Suffixes
+from cartilha.llm.batches import CHUNK_BYTES, bounded_slices, owners, ranges
+from cartilha.llm.bundles import parts_for
 from cartilha.llm.corpus import or_empty, packed, read_table, unpacked
+from cartilha.llm.doubling import double_prefixes
+from cartilha.llm.flanks import lone_windows
+from cartilha.llm.stretches import suspect_stretches
 from cartilha.operators.joins import lookup
 from cartilha.session import default_settings, materialized
 
@@ -36,7 +38,6 @@ from cartilha.session import default_settings, materialized
 STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -54,184 +55,100 @@ def remove_repeats(
     empty, and a repeated row is a copy like any other. Long texts are searched in overlapping
     pieces of `piece_bytes`, which bounds memory and does not change the result.
     """
-    if min_bytes < 2 * anchors.GRAM:
-        raise ValueError(f"min_bytes must be at least {2 * anchors.GRAM}")
+    if min_bytes < 2 * GRAM:
+        raise ValueError(f"min_bytes must be at least {2 * GRAM}")
     data = F.coalesce(F.col("row")[text], F.lit("")).cast("binary")
     with default_settings(docs.sparkSession, STEP_SETTINGS):
-        numbered = materialized(packed(docs, doc=F.monotonically_increasing_id()))
-        pieces = _pieces(numbered.select("doc", data.alias("data")), min_bytes, piece_bytes)
-        spans = _repeated_spans(materialized(_suspect_stretches(pieces, min_bytes)), min_bytes)
+        size = F.octet_length(or_empty(text))
+        numbered = materialized(packed(docs, doc=F.monotonically_increasing_id(), size=size))
+        texts = numbered.select("doc", "size", data.alias("data"))
+        spans = _repeated_spans(suspect_stretches(texts, min_bytes, piece_bytes), min_bytes)
         by_doc = materialized(
             spans.groupBy("doc").agg(F.collect_list(F.array("start", "end")).alias("spans"))
         )
     cut = F.arrow_udf(_cut, from_arrow_type(CUT))(data, "spans")
     return unpacked(
-        numbered.join(by_doc, "doc", "left").withColumn("cut", cut),
+        numbered.join(by_doc.hint("shuffle_hash"), "doc", "left").withColumn("cut", cut),
         removed=F.col("cut.removed"),
         kept_bytes=F.col("cut.kept"),
         kept_text=F.make_valid_utf8(F.col("cut.kept").cast("string")),
     )
 
 
-def double_prefixes(suffixes: DataFrame) -> DataFrame:
-    """The `id` and `rank` of the suffixes whose first `phrases` phrases may occur elsewhere.
-
-    `suffixes` has an `id` that grows by one along a text, and its first `phrase`. Two suffixes with
-    equal `phrases` get the same rank exactly if those phrases are equal.
-    """
-    ranked = _reranked(suffixes.select("id", "phrases", "phrase"), ["phrase"])
-    finished, offset = [], 1
-    while True:
-        finished.append(ranked.where(F.col("phrases") <= offset))
-        active = ranked.where(F.col("phrases") > offset)
-        if active.isEmpty():
-            return reduce(DataFrame.union, finished).select("id", "rank")
-        # A suffix's last step is a shorter one, so that its two halves overlap and end with it.
-        step = F.least(F.lit(offset), F.col("phrases") - offset)
-        pairs = active.withColumns({"step": step, "partner": F.col("id") + step}).join(
-            ranked.select("id", "rank").toDF("partner", "next_rank"), "partner"
-        )
-        ranked = _reranked(pairs, ["rank", "next_rank", "step"])
-        offset *= 2
-
-
-def _reranked(suffixes: DataFrame, key: list[str]) -> DataFrame:
-    """Rank suffixes by the lowest id that has their key, and drop those whose key is unique.
-
-    Only equality matters, so ranks needn't follow the alphabet. The sort-merge join sorts the keys
-    partition by partition, and adaptive execution splits a partition that one key swells.
-    """
-    groups = suffixes.groupBy(*key).agg(F.min("id").alias("lowest"), F.count("*").alias("size"))
-    shared = suffixes.join(groups.where("size > 1").hint("merge"), key)
-    return materialized(shared.select("id", "phrases", F.col("lowest").alias("rank")))
-
-
-def _pieces(texts: DataFrame, window: int, piece_bytes: int) -> DataFrame:
-    """Cut texts so that each of their windows lies in exactly one piece."""
-    origins = F.sequence(F.lit(0), F.length("data") - 1, F.lit(piece_bytes))
-    origin = F.col("origin")
-    return (
-        texts.where(F.length("data") >= window)
-        .withColumn("origin", F.explode(origins))
-        .select("doc", "origin", _bytes(origin, origin + piece_bytes + window - 1).alias("data"))
-    )
-
-
-def _suspect_stretches(pieces: DataFrame, window: int) -> DataFrame:
-    """The longest stretches, of a window at least, that hold no seed that occurs only once."""
-    seeds = _expanded(pieces, partial(anchors.seeds, window=window), "offset int, fingerprint long")
-    unique = (
-        seeds.groupBy("fingerprint")
-        .agg(F.count("*").alias("size"), *(F.min(c).alias(c) for c in ("doc", "origin", "offset")))
-        .where("size = 1")
-        .groupBy("doc", "origin")
-        .agg(F.sort_array(F.collect_list("offset")).alias("unique"))
-    )
-    seed, offsets = anchors.seed_bytes(window), F.coalesce("unique", F.array())
-    gaps = F.arrays_zip(
-        F.concat(F.array(F.lit(-1)), offsets).alias("before"),
-        F.concat(offsets, F.array(F.length("data") - seed + 1)).alias("after"),
-    )
-    wide = F.filter(gaps, lambda gap: gap["after"] - gap["before"] + seed - 2 >= window)
-    start, end = F.col("before") + 1, F.col("after") + seed - 1
-    return (
-        pieces.join(unique, ["doc", "origin"], "left")
-        .select("doc", "origin", "data", F.inline(wide))
-        .select("doc", (F.col("origin") + start).alias("origin"), _bytes(start, end).alias("data"))
-        .withColumns({"size": F.length("data"), "content": F.unhex(F.sha2("data", 256))})
-    )
-
-
 def _repeated_spans(suspects: DataFrame, window: int) -> DataFrame:
     """Spans, by `doc`, `start` and `end`, that together cover exactly the repeated windows."""
+    suspects = materialized(suspects.withColumn("content", F.unhex(F.sha2("data", 256))))
+    one = F.min(F.struct("doc", "origin", "size", "data")).alias("one")
     stretches = materialized(
         suspects.groupBy("content")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("doc", "origin", "data")).alias("one"))
-        .select(F.monotonically_increasing_id().alias("stretch"), "content", "copies", "one.*")
-    )
-    suffixes = materialized(
-        _expanded(
-            stretches.select("stretch", "data"),
-            partial(anchors.suffixes, window=window),
-            "first int, start int, end int, windows int, phrases int, phrase binary, flanks binary",
-        ).withColumn("id", F.monotonically_increasing_id())
+        .agg(F.count("*").alias("copies"), one)
+        .select(F.monotonically_increasing_id().alias("serial"), "content", "copies", "one.*")
     )
-    ranked = materialized(
-        suffixes.where("windows > 0").drop("phrase").join(double_prefixes(suffixes), "id")
-    )
-    runs = _runs(ranked, _lone_windows(ranked, stretches, window))
+    # Serials count rows from bit 0 and partitions from bit 33; suffix ids need denser numbers.
+    partition, row = F.shiftright("serial", 33), F.col("serial") % (1 << 33)
+    (partitions,) = stretches.agg(F.max(partition) + 1).first()
+    numbered = stretches.withColumn("stretch", row * (partitions or 1) + partition)
+    runs = _repeated_runs(numbered, window)
 
     origin = F.col("origin")
     copied = stretches.where("copies > 1").select("content")
     whole = lookup(suspects.drop("data"), copied, ["content"], "inner").select(
         "doc", origin, origin + F.col("size")
     )
-    partly = runs.join(stretches.where("copies = 1"), "stretch").select(
-        "doc", origin + F.col("first"), origin + F.col("stop") - 1 + window
-    )
+    partly = runs.select("doc", origin + F.col("first"), origin + F.col("stop") - 1 + window)
     return whole.union(partly).toDF("doc", "start", "end")
 
 
-def _lone_windows(ranked: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
-    """The windows of ranked suffixes that no other window equals, by `stretch` and `first` byte.
-
-    Suffixes with equal core and flanks repeat each other's windows entirely. Single windows are
-    only compared around a core that has a suffix without such a twin.
+def _repeated_runs(stretches: DataFrame, window: int) -> DataFrame:
+    """For stretches that occur once, where repeated windows start: from `first` up to `stop`."""
+    longest, total = stretches.agg(F.max("size"), F.sum("size")).first()
+    named = _expanded(
+        stretches.select(F.col("stretch").alias("text"), "data"),
+        ["data"],
+        lambda data: Suffixes.of(data, window).named(),
+        "phrases int, place array<int>, skip array<int>, left array<long>, right array<long>",
+    )
+    # A window holds about eight closely spaced anchors.
+    ranks = double_prefixes(named, longest or 1, parts_for(8 * (total or 0) / window))
+    ranked = materialized(stretches.join(ranks.withColumnRenamed("text", "stretch"), "stretch"))
+    flanked = _expanded(
+        ranked.select("stretch", "data", "places", "ranks"),
+        ["data", "places", "ranks"],
+        lambda data, *listed: Suffixes.of(data, window).flanked(*listed),
+        "rank long, phrases int, first int, windows int, lead int, flanks binary",
+    )
+    exceptions = F.collect_list(F.struct("first", "stop")).alias("lone")
+    lone = lone_windows(flanked).groupBy("stretch").agg(exceptions)
+
+    def runs(data: pa.Array, places: pa.Array, lone: pa.Array) -> tuple[np.ndarray, dict]:
+        """All windows of the ranked suffixes repeat, but for the lone ones."""
+        suffixes = Suffixes.of(data, window)
+        at, offsets = suffixes.at(places), suffixes.offsets
+        repeats = np.zeros(offsets[-1], bool)
+        repeats[ranges(suffixes.first[at], suffixes.windows[at])] = True
+        first, stop = (column.to_numpy() for column in lone.flatten().flatten())
+        origins = offsets[owners(lone.value_lengths().fill_null(0).to_numpy())]
+        repeats[ranges(origins + first, stop - first)] = False
+        first, stop = np.flatnonzero(np.diff(repeats, prepend=False)).reshape(-1, 2).T
+        text = offsets.searchsorted(first, side="right") - 1
+        return text, {"first": first - offsets[text], "stop": stop - offsets[text]}
+
+    single = ranked.where("copies = 1").join(lone, "stretch", "left")
+    used = ["data", "places", "lone"]
+    return _expanded(single.select("doc", "origin", *used), used, runs, "first long, stop long")
+
+
+def _expanded(texts: DataFrame, used: list[str], describe: Callable, schema: str) -> DataFrame:
+    """Replace the `used` columns, `data` among them, by the rows that `describe` finds in them.
+
+    It is given a few texts at a time, and returns the text of each new row and the new columns.
     """
-    core = ["rank", "phrases"]
-    place = ["first", "start", "end"]
-    variants = materialized(
-        ranked.groupBy(*core, "flanks", "windows", F.col("start") - F.col("first"))
-        .agg(F.count("*").alias("size"), *(F.min_by(c, "id").alias(c) for c in ["stretch", *place]))
-        .select(*core, *place, "stretch", "windows", "size")
-    )
-    undecided = variants.join(variants.where("size = 1").select(*core).distinct(), core, "semi")
-    by_stretch = undecided.groupBy("stretch").agg(
-        F.collect_list(F.struct(*core, *place, "windows", "size")).alias("variants")
-    )
-    first, start = F.col("first"), F.col("start")
-    content = [*core, start - first, _bytes(first, start), _bytes(F.col("end"), first + window)]
-    return (
-        by_stretch.join(stretches, "stretch")
-        .select("stretch", "data", F.inline("variants"))
-        .withColumn("first", F.explode(F.sequence(first, first + F.col("windows") - 1)))
-        .groupBy(F.xxhash64(*content), F.xxhash64(*reversed(content)))
-        .agg(F.sum("size").alias("size"), *(F.min(c).alias(c) for c in ("stretch", "first")))
-        .where("size = 1")
-        .select("stretch", "first")
-    )
-
-
-def _runs(ranked: DataFrame, lone: DataFrame) -> DataFrame:
-    """The starts of the ranked suffixes' windows without the lone ones, from `first` to `stop`."""
-    steps = ranked.selectExpr("stretch", "stack(2, first, 1, first + windows, -1) AS (at, step)")
-    steps = steps.union(lone.selectExpr("stretch", "stack(2, first, -1, first + 1, 1)"))
-    edges = (
-        steps.groupBy("stretch", "at")
-        .agg(F.sum("step").alias("step"))
-        .where("step != 0")
-        .groupBy("stretch")
-        .agg(F.sort_array(F.collect_list("at")).alias("edges"))
-    )
-    runs = F.arrays_zip(
-        F.filter("edges", lambda _, number: number % 2 == 0).alias("first"),
-        F.filter("edges", lambda _, number: number % 2 == 1).alias("stop"),
-    )
-    return edges.select("stretch", F.inline(runs))
-
-
-def _bytes(start: Column, end: Column) -> Column:
-    return F.substring("data", start + 1, end - start)
-
-
-def _expanded(texts: DataFrame, describe: Callable, schema: str) -> DataFrame:
-    """Replace each row's `data` by the rows that `describe` finds in it."""
-    carried = texts.drop("data").schema
+    carried = texts.drop(*used).schema
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(pc.binary_length(batch["data"]).to_numpy(), CHUNK_BYTES):
-                owner, columns = describe(batch["data"][part])
+                owner, columns = describe(*(batch[name][part] for name in used))
                 own = {name: batch[name][part].take(owner) for name in carried.names}
                 yield pa.record_batch(own | columns)
 
