@@ -128,7 +128,7 @@ class BenchmarkIndex:
             score = weighted_similarity(window, wanted, self.matching.shingle_words)
             if score >= self.matching.min_similarity and score > to_beat:
                 place = {"start": start, "end": start + len(window), "distance": distance}
-                best[item] = {"item_ids": self.ids[item], "similarity": score} | place
+                best[item] = {"item_id": self.ids[item], "similarity": score} | place
         return list(best.values())
 
     def _shingle_hashes(self, words: Words) -> np.ndarray:
@@ -166,17 +166,15 @@ def find_contamination(
 ) -> DataFrame:
     """Add `matches`: the best window for each item (`item_id`, `text`) that the text holds.
 
-    A match has the `item_ids` with that text, the `similarity`, the window's `start` and exclusive
-    `end` in words, and the `distance` of the fingerprints. Case and punctuation are ignored. A text
-    shorter than an item is one window. A text or item that is null or shorter than a shingle
-    matches nothing. Every `block_bytes` of distinct items take one pass over the documents.
+    A match has the `item_id`, the lowest among items with equal texts, the `similarity`, the
+    window's `start` and exclusive `end` in words, and the `distance` of the fingerprints. Case and
+    punctuation are ignored. A text shorter than an item is one window. A text or item that is null
+    or shorter than a shingle matches nothing. Every `block_bytes` of distinct items take one pass
+    over the documents.
     """
-    items = materialized(
-        benchmark.groupBy(F.make_valid_utf8(or_empty("text")).alias("text")).agg(
-            F.sort_array(F.collect_set("item_id")).alias("ids")
-        )
-    )
-    size = F.octet_length("text") + 8 * F.size("ids")
+    distinct = benchmark.groupBy(F.make_valid_utf8(or_empty("text")).alias("text"))
+    items = materialized(distinct.agg(F.min("item_id").alias("id")))
+    size = F.octet_length("text")
     blocks = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / block_bytes)
     rows = packed(docs, matches=F.array())
     whole = F.make_valid_utf8(F.coalesce(F.col("row")[text], F.lit("")))
@@ -198,11 +196,10 @@ def drop_contaminated(
 
 def _searcher(block: DataFrame, matching: Matching):
     items = block.toArrow()
-    built = BenchmarkIndex(items["ids"].to_pylist(), items["text"].combine_chunks(), matching)
+    built = BenchmarkIndex(items["id"].to_pylist(), items["text"].combine_chunks(), matching)
     index = shared(block.sparkSession, built)
-    ids = pa.list_(items.schema.field("ids").type.value_type)
     place = {"start": pa.int64(), "end": pa.int64(), "distance": pa.int32()}
-    result = pa.list_(pa.struct({"item_ids": ids, "similarity": pa.float64()} | place))
+    result = pa.list_(pa.struct({"item_id": items["id"].type, "similarity": pa.float64()} | place))
 
     @F.arrow_udf(from_arrow_type(result))
     def search(texts: pa.Array) -> pa.Array:
@@ -215,11 +212,10 @@ def _searcher(block: DataFrame, matching: Matching):
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds benchmark items, which, and how closely."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    item_ids = F.sort_array(F.array_distinct(F.flatten("matches.item_ids")))
     return find_contamination(docs, benchmark).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
-        F.size(item_ids).cast("long").alias("n_items"),
-        F.array_join(item_ids.cast("array<string>"), ",").alias("items"),
+        F.size("matches").cast("long").alias("n_items"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
         F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
     )

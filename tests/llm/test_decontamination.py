@@ -47,7 +47,7 @@ def test_the_index_finds_what_trying_every_window_finds(matching):
         for _ in range(chance.randrange(5)):
             copy[chance.randrange(len(copy))] = chance.choice(["", "other", "two more"])
         texts.append(" ".join([prose(seed, seed % 7), *copy, prose(-seed, seed % 3)]))
-    index = BenchmarkIndex([[at] for at in range(len(ITEMS))], pa.array(ITEMS), matching)
+    index = BenchmarkIndex(list(range(len(ITEMS))), pa.array(ITEMS), matching)
     inexact = 0
     for words, found in zip(map(words_of, texts), index.matches(pa.array(texts)), strict=True):
         expected = {}
@@ -61,7 +61,7 @@ def test_the_index_finds_what_trying_every_window_finds(matching):
                 score = weighted_similarity(windows[at], wanted, matching.shingle_words)
                 if score >= matching.min_similarity:
                     expected[item] = max(score, expected.get(item, 0))
-        assert {match["item_ids"][0]: match["similarity"] for match in found} == expected
+        assert {match["item_id"]: match["similarity"] for match in found} == expected
         inexact += any(score < 1 for score in expected.values())
     assert inexact > 3
 
@@ -77,7 +77,7 @@ def test_copies_are_found_in_any_case_and_place_but_not_across_documents(spark,
     items = [*ITEMS, ITEMS[1], None, "", "x"]
     write_table(tmp_path, "benchmark", item_id=range(len(items)), text=items)
     rows = by_id(contamination_report(spark, write_documents(tmp_path, texts + ODD_TEXTS)))
-    assert [row[1:] for row in rows[:2]] == [(True, 2, "1,6", 1), (True, 2, "0,2", 1)]
+    assert [row[1:] for row in rows[:2]] == [(True, 1, "1", 1), (True, 2, "0,2", 1)]
     assert [row[1:] for row in rows[2:]] == [(False, 0, "", 0)] * (2 + len(ODD_TEXTS))
 
 
@@ -85,7 +85,7 @@ def test_a_benchmark_in_several_blocks_gives_the_same_matches(spark):
     docs = documents(spark, [f"one two {item}" for item in ITEMS])
     found = find_contamination(docs, benchmark(spark, ITEMS), block_bytes=700)
     for row in assert_carried(found, "matches"):
-        assert row.matches == [([row.doc_id], 1, 2, len(row.text.split()), 0)]
+        assert row.matches == [(row.doc_id, 1, 2, len(row.text.split()), 0)]
 
 
 def test_clean_rows_stay_even_if_repeated_or_without_an_id(spark):
