@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cartilha.llm.batches import mixed
+from cartilha.session import shuffle_width
 
 Columns = dict[str, np.ndarray]
 
@@ -53,4 +54,5 @@ def for_each_part(
         rows = {name: pc.list_flatten(part[name]).to_numpy() for name in part.column_names[1:]}
         return pa.table(work(rows))
 
-    return bundles.repartition(parts, "part").groupBy("part").applyInArrow(gathered, schema)
+    tasks = min(parts, 2 * shuffle_width(bundles.sparkSession))
+    return bundles.repartition(tasks, "part").groupBy("part").applyInArrow(gathered, schema)

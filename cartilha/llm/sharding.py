@@ -86,11 +86,10 @@ def write_shards(
 ) -> DataFrame:
     """Write the documents in shuffled order to a new `folder/shard=N`, and read them back.
 
-    The files hold the documents with their `bucket` and their `place` in it. The result adds
-    `slot`, the position in the shard, gapless from 0. A document's shard depends on its key and
-    the number of shards alone; null is one more key. The order depends on the rows and the seed,
-    not on how the table is split, except among rows that repeat a key. Every row is kept, and a
-    text longer than `bucket_bytes` just makes its bucket larger.
+    The files hold the documents with their `bucket` and their `place` in it. A document's shard
+    depends on its key and the number of shards alone; null is one more key. The order depends on
+    the rows and the seed, not on how the table is split, except among rows that repeat a key. Every
+    row is kept, and a text longer than `bucket_bytes` just makes its bucket larger.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -114,11 +113,11 @@ def write_shards(
     rows = unpacked(permuted, "bucket", "place", "shard")
     ordered = rows.sortWithinPartitions("shard", "bucket", "place")
     ordered.write.partitionBy("shard").parquet(folder, compression="zstd")
-    return with_slots(docs.sparkSession.read.schema(rows.schema).parquet(folder))
+    return docs.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def with_slots(stored: DataFrame) -> DataFrame:
-    """Add to stored shards each record's position in its shard, from the sizes of the buckets."""
+    """Add to the records of whole shards their `slot`: the position there, gapless from 0."""
     up_to_here = Window.partitionBy("shard").orderBy("bucket")
     first = (F.sum("count").over(up_to_here) - F.col("count")).alias("first")
     firsts = stored.groupBy("shard", "bucket").count().select("shard", "bucket", first)
@@ -164,10 +163,12 @@ def _permuted(records: Column, seed: int) -> Column:
 def shard_report(spark: SparkSession, data_dir: str, *, shards: int = 8) -> DataFrame:
     """Shuffle all documents into shards and tell where each is, and would be with one more."""
     docs = read_table(spark, data_dir, "documents")
-    return write_shards(docs, scratch_folder(spark), shards).select(
+    stored = write_shards(docs, scratch_folder(spark), shards)
+    data = or_empty("text").cast("binary")
+    digests = {"size": F.length(data).cast("long") + 1, "text_crc32": F.crc32(data)}
+    return with_slots(stored.withColumns(digests).drop("text")).select(
         "doc_id",
-        (F.octet_length(or_empty("text")).cast("long") + 1).alias("size"),
-        F.crc32(or_empty("text").cast("binary")).alias("text_crc32"),
+        *digests,
         F.lit("key").alias("law"),
         "shard",
         "slot",

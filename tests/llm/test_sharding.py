@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartilha.llm.sharding import fisher_yates, shard_of, shard_report, write_shards
+from cartilha.llm.sharding import fisher_yates, shard_of, shard_report, with_slots, write_shards
 from tests.llm.corpus import ODD_TEXTS, assert_carried, by_id, documents, prose, write_documents
 
 pytestmark = pytest.mark.side_by_side
@@ -59,7 +59,7 @@ def test_the_order_follows_the_seed_and_not_the_input(spark, lake_dir):
 
     def slots(name, rows, seed):
         stored = write_shards(rows, f"{lake_dir}/{name}", 1, seed, bucket_bytes=10_000)
-        return [row.slot for row in by_id(stored)]
+        return [row.slot for row in by_id(with_slots(stored))]
 
     first = slots("first", docs, 1)
     assert slots("again", docs.repartition(5), 1) == first
@@ -68,7 +68,7 @@ def test_the_order_follows_the_seed_and_not_the_input(spark, lake_dir):
 
 def test_identical_rows_scatter_over_buckets(spark, lake_dir):
     docs = documents(spark, ["same"] * 900, ids=[None] * 600 + list(range(300)))
-    rows = assert_carried(write_shards(docs, lake_dir, 3, bucket_bytes=5000))
+    rows = assert_carried(with_slots(write_shards(docs, lake_dir, 3, bucket_bytes=5000)))
     assert len(rows) == 900 and len({row.shard for row in rows if row.doc_id is None}) == 1
     assert max(Counter((row.shard, row.bucket) for row in rows).values()) < 90
     assert_gapless(rows)
