@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cartilha.functions.text import read_number
-from cartilha.sources.lake import Lake, Table
+from cartilha.sources.lake import Table
 from cartilha.sources.schemas import CENSUS_FIGURES, fields
 
 CENSUS_SOURCE = "socioeconomico_municipio"
