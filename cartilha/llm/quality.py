@@ -3,6 +3,7 @@
 Every rule is an expression on one row, so cleaning needs no shuffle and no Python worker.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,17 +128,12 @@ def _surplus(values: Column) -> Column:
 def _words_in_repeats(words: Column, window: int) -> Column:
     """Sorting brings equal windows together, so a long text costs n log n and not n squared.
 
-    Most texts aren't even sorted, because the hashes of their windows all differ.
+    Windows are compared by hash first. Only those that share one are compared by their words.
     """
-    count = F.size(words) - window + 1
-    windows = F.arrays_zip(*(F.slice(words, first + 1, count) for first in range(window)))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["words"] for step in (-1, 1))
-            return (own["words"] == before) | (own["words"] == after)
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(start: Column) -> Column:
+        joined = F.concat_ws(" ", *(words[start + skip] for skip in range(window)))
+        return F.struct(joined.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, at: Column) -> Column:
@@ -145,10 +141,39 @@ def _words_in_repeats(words: Column, window: int) -> Column:
 
         return total(F.transform(starts, new_words))
 
-    hashes = F.array_distinct(F.transform(windows, lambda each: F.xxhash64(each)))
-    placed = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
-    in_repeats = let(let(F.sort_array(placed), repeated_starts), covered)
-    return F.when(count < 2, 0).when(F.size(hashes) == count, 0).otherwise(in_repeats)
+    def count(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda own, start: F.shiftleft(own, 32) + start)
+        suspects = _with_twin(placed, lambda each: F.shiftright(each, 32))
+        windows = F.transform(suspects, lambda each: spelled(each.bitwiseAND(2**32 - 1)))
+        starts = F.sort_array(_with_twin(windows, lambda each: each["words"])["start"])
+        return F.when(_surplus(hashes) > 0, let(starts, covered)).otherwise(0)
+
+    return F.when(F.size(words) > window, let(_window_hashes(words, window), count)).otherwise(0)
+
+
+def _window_hashes(words: Column, window: int) -> Column:
+    """Hash each word once, and each window from the two shorter ones that cover it."""
+    if window == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    step = window // 2
+
+    def combined(shorter: Column) -> Column:
+        halves = (F.slice(shorter, skip + 1, F.size(shorter) - step) for skip in (0, step))
+        return F.zip_with(*halves, lambda one, other: F.shiftleft(one, window).bitwiseXOR(other))
+
+    return let(_window_hashes(words, window - step), combined)
+
+
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another one has too. They must sort by that key first."""
+
+    def kept(ordered: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            return key(own).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), kept)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
