@@ -1,6 +1,7 @@
 """Connected components of a graph of whole numbers, inside one task and across the cluster."""
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,6 +28,17 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[members], nodes[root[members]]
 
 
+def spanning_forest(parts: Iterable[np.ndarray], held: int = 1 << 20) -> list[np.ndarray]:
+    """The `spanning_stars` of edges that come in parts of two rows, about `held` at a time."""
+    edges, added = [np.zeros((2, 0), np.int64)], 0
+    for part in parts:
+        edges.append(part)
+        added += part.shape[1]
+        if added >= held:
+            edges, added = [np.stack(spanning_stars(*np.hstack(edges)))], 0
+    return list(spanning_stars(*np.hstack(edges)))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges in two columns, each `node` with the lowest node of its component as `root`.
 

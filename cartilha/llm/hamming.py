@@ -4,13 +4,52 @@ Two fingerprints that differ in few bits must nearly agree on one of their segme
 to look up, segment by segment, the keys within a small Hamming ball.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 
+from cartilha.llm.batches import bounded_slices, ranges
+
 BITS = 64
 
+# How many pairs of fingerprints a task holds in arrays at once.
+PAIRS_AT_ONCE = 1 << 20
+
+
+@dataclass(frozen=True)
+class Sector:
+    """The part of a segment's ball whose `flips` leave the `fixed` bits of its `key` alone.
+
+    All three are masks of a whole fingerprint. Fingerprints that differ in the fixed bits can't
+    reach each other through these flips, so they can be searched apart.
+    """
+
+    key: int
+    fixed: int
+    flips: tuple[int, ...]
+
+    def near_pairs(self, fingerprints: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+        """The pairs that a flip leads to and that lie within the distance, in bounded parts."""
+        table = fingerprints[np.argsort(fingerprints & np.uint64(self.key))]
+        keys, firsts, sizes = np.unique(
+            table & np.uint64(self.key), return_index=True, return_counts=True
+        )
+        for flip in self.flips:
+            probes = keys ^ np.uint64(flip)
+            targets = np.minimum(keys.searchsorted(probes), len(keys) - 1)
+            hits = np.flatnonzero((keys[targets] == probes) & (keys <= probes))
+            visitors, visited = ranges(firsts[hits], sizes[hits]), targets[hits].repeat(sizes[hits])
+            # A fingerprint meets only those after it in the table, so no pair is verified twice.
+            starts = np.maximum(firsts[visited], visitors + 1)
+            counts = firsts[visited] + sizes[visited] - starts
+            for part in bounded_slices(counts, PAIRS_AT_ONCE):
+                ones = table[visitors[part]].repeat(counts[part])
+                others = table[ranges(starts[part], counts[part])]
+                near = np.bitwise_count(ones ^ others) <= max_distance
+                yield np.stack([ones[near], others[near]])
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -32,6 +71,21 @@ class Segment:
             for flipped in combinations(range(self.width), flips)
         ]
 
+    def sectors(self) -> list[Sector]:
+        """The ball, divided among sectors that each fix about half of the key or more.
+
+        The key is cut into twice as many parts as the radius, of which a flip touches half at most.
+        """
+        widths = _even_parts(self.width, max(2 * self.radius, 1))
+        parts = [((1 << width) - 1) << sum(widths[:k]) for k, width in enumerate(widths)]
+        choices = [self.mask ^ sum(free) for free in combinations(parts, self.radius)]
+        flips_by_fixed: dict[int, list[int]] = {}
+        for flip in self.ball():
+            fixed = next(choice for choice in choices if not choice & flip)
+            flips_by_fixed.setdefault(fixed << self.shift, []).append(flip << self.shift)
+        key = self.mask << self.shift
+        return [Sector(key, fixed, tuple(flips)) for fixed, flips in flips_by_fixed.items()]
+
 
 def segments_for(max_distance: int, count: int) -> list[Segment]:
     """Segments whose balls between them reach every fingerprint within `max_distance`.

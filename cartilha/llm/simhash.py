@@ -4,7 +4,6 @@ Texts are read once and never shuffled to find the groups. Equal fingerprints co
 number of copies costs the search a single entry.
 """
 
-import math
 from collections.abc import Iterator
 from itertools import islice, repeat
 
@@ -14,18 +13,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.llm.batches import bounded_slices, offsets_of, ranges
-from cartilha.llm.components import connected_components, spanning_stars
+from cartilha.llm.batches import bounded_slices
+from cartilha.llm.components import connected_components, spanning_forest
 from cartilha.llm.corpus import or_empty, packed, read_table, unpacked
-from cartilha.llm.hamming import BITS, Segment, bit_rows, majority, segments_for
+from cartilha.llm.hamming import BITS, Sector, bit_rows, majority, segments_for
 from cartilha.operators.joins import lookup
 from cartilha.session import materialized
 
 HASH_SEED = 42
 
-# How many shingles, and how many pairs of fingerprints, a task holds in arrays at once.
+# How many shingles a task holds in arrays at once.
 SHINGLES_AT_ONCE = 1 << 15
-PAIRS_AT_ONCE = 1 << 20
 
 
 def simhash(text: Column, shingle_words: int = 4) -> Column:
@@ -55,53 +53,60 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, segments: int | None = None, block_size: int = 512
+    fingerprints: DataFrame,
+    max_distance: int,
+    segments: int | None = None,
+    block_size: int = 1 << 18,
 ) -> DataFrame:
     """Edges that connect exactly those fingerprints that a chain of near ones connects.
 
-    `fingerprints` has the column `fingerprint`, without repeats. Each segment is a table of
-    buckets by the segment's bits. A bucket visits the buckets in its Hamming ball, and the task
-    that verifies their full distances emits a spanning forest instead of all pairs. A crowded
-    bucket is cut into blocks of about `block_size`, which are visited in different tasks.
+    `fingerprints` has the column `fingerprint`, without repeats. For each sector of a segment's
+    Hamming ball, a fingerprint goes to the cell that its fixed bits name: eight cells at a distance
+    of 4. There a task enumerates the flips, fetches the matches from the cell's table and verifies
+    their full distances. So probes are never shuffled, and a spanning forest stands for the pairs.
 
-    The number of `segments` changes the cost only. By default they are about as wide as it takes
-    to count the fingerprints, which keeps buckets small.
+    A cell of more than `block_size` fingerprints is salted into blocks, and every two of them are
+    searched together. The number of `segments` changes the cost only; by default they are as few as
+    keep every radius at 2 or less.
     """
-    segments = segments or max(2, min(3, round(BITS / math.log2(fingerprints.count() + 2))))
-    layout = segments_for(max_distance, segments)
-    bucket = ["segment", "key"]
+    layout = segments_for(max_distance, segments or max(2, max_distance // 3 + 1))
+    sectors = [sector for segment in layout for sector in segment.sectors()]
+
+    def near_pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for number in np.unique(batch["sector"]):
+            tables = batch["members"].filter(batch["sector"].to_numpy() == number)
+            for some in bounded_slices(tables.value_lengths().to_numpy(), block_size):
+                members = tables[some].flatten().to_numpy().view(np.uint64)
+                for pairs in sectors[number].near_pairs(members, max_distance):
+                    yield pairs.view(np.int64)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(spanning_forest(near_pairs(batch)), names=["left", "right"])
 
-    keys = F.array(*(_key(F.col("fingerprint"), segment) for segment in layout))
-    entries = fingerprints.select("fingerprint", F.posexplode(keys).alias(*bucket))
-    sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = materialized(sizes.where("blocks > 1").hint("rebalance"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    table = materialized(
-        entries.join(crowded, bucket, "left")
-        .groupBy(*bucket, F.pmod(F.xxhash64("fingerprint"), blocks).alias("block"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
+    cells = cell_tables(fingerprints, sectors, block_size)
+    return cells.mapInArrow(search, "left long, right long")
 
-    # Of two blocks only the lower visits the higher, and a lone fingerprint doesn't visit itself.
-    balls = F.from_json(F.lit(str([segment.ball() for segment in layout])), "array<array<long>>")
-    home, target = F.col("home"), F.struct("key", "block")
-    visits = (
-        table.select("segment", target.alias("home"), F.col("members").alias("visitors"))
-        .withColumn("flips", F.explode(balls[F.col("segment")]))
-        .withColumn("key", home["key"].bitwiseXOR(F.col("flips")))
-        .where(home["key"] <= F.col("key"))
-        .join(crowded, bucket, "left")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .where((home < target) | ((home == target) & (F.size("visitors") > 1)))
-    )
 
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for edges in _near_pairs(batch["visitors"], batch["members"], max_distance):
-                yield pa.record_batch(list(spanning_stars(*edges)), names=["left", "right"])
+def cell_tables(fingerprints: DataFrame, sectors: list[Sector], block_size: int) -> DataFrame:
+    """Rows of a `sector` number and the `members` to search together: two blocks at most."""
+    cell, fingerprint = ["sector", "cell"], F.col("fingerprint")
+    masks = np.array([sector.fixed for sector in sectors], np.uint64).view(np.int64).tolist()
+    cells = F.array(*(fingerprint.bitwiseAND(mask) for mask in masks))
+    entries = fingerprints.select(fingerprint, F.posexplode(cells).alias(*cell))
+    sizes = entries.groupBy(*cell).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    crowded = materialized(sizes.where("blocks > 1").hint("rebalance"))
 
-    matches = visits.join(table, [*bucket, "block"]).select("visitors", "members")
-    return matches.mapInArrow(verified, "left long, right long")
+    blocks = F.coalesce("blocks", F.lit(1))
+    own, other = F.pmod(F.xxhash64(fingerprint), blocks), F.col("other")
+    return (
+        lookup(entries, crowded, cell)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .where((other != own) | (blocks == 1))
+        .groupBy(*cell, F.least(own, other) * blocks + F.greatest(own, other))
+        .agg(F.collect_list(fingerprint).alias("members"))
+        .select("sector", "members")
+    )
 
 
 def near_duplicate_groups(
@@ -168,24 +173,6 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return lookup(marked, led, ["fingerprint"])
 
 
-def _key(fingerprint: Column, segment: Segment) -> Column:
-    return F.shiftrightunsigned(fingerprint, segment.shift).bitwiseAND(segment.mask)
-
-
-def _near_pairs(
-    left: pa.ListArray, right: pa.ListArray, max_distance: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row by row, the pairs of a left and a right fingerprint that lie within the distance."""
-    left_sizes, right_sizes = (side.value_lengths().to_numpy() for side in (left, right))
-    for rows in bounded_slices(left_sizes.astype(np.int64) * right_sizes, PAIRS_AT_ONCE):
-        partners = np.repeat(right_sizes[rows], left_sizes[rows])
-        firsts = np.repeat(offsets_of(right_sizes[rows])[:-1], left_sizes[rows])
-        ones = np.repeat(left[rows].flatten().to_numpy(), partners)
-        others = right[rows].flatten().to_numpy()[ranges(firsts, partners)]
-        near = np.bitwise_count((ones ^ others).view(np.uint64)) <= max_distance
-        yield ones[near], others[near]
-
-
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint in hex and the lowest id of its near-duplicate group."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))

@@ -8,8 +8,14 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from cartilha.llm.components import connected_components, spanning_stars
-from cartilha.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_report
+from cartilha.llm.components import connected_components, spanning_forest, spanning_stars
+from cartilha.llm.hamming import segments_for
+from cartilha.llm.simhash import (
+    cell_tables,
+    drop_near_duplicates,
+    hamming_links,
+    near_duplicate_report,
+)
 from tests.llm.corpus import ODD_TEXTS, assert_carried, by_id, documents, prose, write_documents
 
 pytestmark = pytest.mark.side_by_side
@@ -45,7 +51,25 @@ def test_fingerprints_and_groups_equal_brute_force(spark, tmp_path):
     assert by_id(near_duplicate_report(spark, write_documents(tmp_path, texts))) == expected
 
 
-@pytest.mark.parametrize(("distance", "segments", "block"), [(4, 2, 512), (4, 3, 4), (7, 5, 9)])
+@pytest.mark.parametrize(("distance", "segments"), [(0, 2), (4, 2), (7, 2), (9, 5), (60, 22)])
+def test_the_sectors_of_a_segment_hold_each_flip_of_its_ball_once(distance, segments):
+    for segment in segments_for(distance, segments):
+        sectors = segment.sectors()
+        flips = [flip >> segment.shift for sector in sectors for flip in sector.flips]
+        assert sorted(flips) == sorted(segment.ball())
+        assert not any(flip & sector.fixed for sector in sectors for flip in sector.flips)
+
+
+def test_a_fingerprint_is_shuffled_eight_times_and_a_crowded_cell_is_split(spark):
+    sectors = [sector for segment in segments_for(4, 2) for sector in segment.sectors()]
+    crowd = spark.range(1000).toDF("fingerprint")
+    assert sum(len(row.members) for row in cell_tables(crowd, sectors, 1000).collect()) == 8000
+    assert max(len(row.members) for row in cell_tables(crowd, sectors, 100).collect()) < 250
+
+
+@pytest.mark.parametrize(
+    ("distance", "segments", "block"), [(4, 2, 512), (4, None, 7), (4, 3, 4), (7, 5, 9)]
+)
 def test_no_link_is_lost_with_any_segments_or_crowded_buckets(spark, distance, segments, block):
     chance = random.Random(segments)
     prints = [chance.getrandbits(64) for _ in range(10)]
@@ -64,6 +88,8 @@ def test_a_long_chain_becomes_one_star(spark):
     path = np.random.default_rng(0).permutation(100)
     expected = dict.fromkeys(range(1, 100), 0)
     assert dict(zip(*spanning_stars(path[1:], path[:-1]))) == expected
+    parts = np.array_split(np.stack([path[1:], path[:-1]]), 20, axis=1)
+    assert dict(zip(*spanning_forest(parts, held=12))) == expected
     edges = spark.createDataFrame(pa.table({"a": path[1:], "b": path[:-1]}))
     assert dict(connected_components(edges).collect()) == expected
 
