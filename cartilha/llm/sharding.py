@@ -5,6 +5,7 @@ Fisher-Yates shuffle to each bucket and writes it. A shard is its buckets in a r
 is a uniformly random permutation, although nothing ever sorts or holds a whole shard.
 """
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -93,13 +94,11 @@ def write_shards(
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    size = F.octet_length(or_empty(text)).cast("long") + RECORD_OVERHEAD
-    total_bytes = docs.agg(F.sum(size)).first()[0] or 1
-    buckets = math.ceil(total_bytes / bucket_bytes / shards)
-
-    scattered = _with_lots(docs, key, seed).select(
-        shard_of(F.col("key"), shards).alias("shard"),
-        F.pmod("lot", F.lit(buckets)).alias("bucket"),
+    buckets = _bucket_counts(docs, shards, bucket_bytes, key, text)
+    placed = _with_lots(docs, key, seed).withColumn("shard", shard_of(F.col("key"), shards))
+    scattered = placed.select(
+        "shard",
+        F.pmod("lot", buckets[F.col("shard")]).alias("bucket"),
         F.struct("lot", "row").alias("record"),
     )
     gathered = (
@@ -116,16 +115,36 @@ def write_shards(
     return docs.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def with_slots(stored: DataFrame) -> DataFrame:
-    """Add to the records of whole shards their `slot`: the position there, gapless from 0."""
-    up_to_here = Window.partitionBy("shard").orderBy("bucket")
-    first = (F.sum("count").over(up_to_here) - F.col("count")).alias("first")
-    firsts = stored.groupBy("shard", "bucket").count().select("shard", "bucket", first)
+def with_slots(stored: DataFrame, run_buckets: int = 1 << 16) -> DataFrame:
+    """Add to the records of whole shards their `slot`: the position there, gapless from 0.
+
+    The buckets' sizes are added up within runs of `run_buckets`, and then the runs' totals, so no
+    task sees all buckets of a shard.
+    """
+
+    def rows_before(order: str, *within: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
+
+    run = F.floor(F.col("bucket") / run_buckets)
+    sizes = materialized(stored.groupBy("shard", "bucket").count()).withColumn("run", run)
+    totals = sizes.groupBy("shard", "run").agg(F.sum("count").alias("count"))
+    runs = totals.select("shard", "run", rows_before("run", "shard").alias("start"))
+    first = (F.col("start") + rows_before("bucket", "shard", "run")).alias("first")
+    firsts = sizes.join(runs, ["shard", "run"]).select("shard", "bucket", first)
     records = packed(stored, shard=F.col("shard"), bucket=F.col("bucket"))
     located = records.join(materialized(firsts), ["shard", "bucket"])
     return unpacked(located, slot=F.col("first") + F.col("row.place"))
 
 
+def _bucket_counts(docs: DataFrame, shards: int, bucket_bytes: int, key: str, text: str) -> Column:
+    """How many buckets each shard needs. That of a hot key gets more buckets, not larger ones."""
+    size = F.octet_length(or_empty(text)).cast("long") + RECORD_OVERHEAD
+    sized = docs.select(shard_of(F.col(key), shards).alias("shard"), size.alias("size"))
+    sizes = dict(sized.groupBy("shard").sum("size").collect())
+    counts = [math.ceil(sizes.get(shard, 1) / bucket_bytes) for shard in range(shards)]
+    return F.from_json(F.lit(json.dumps(counts)), "array<long>")
+
+
 def _with_lots(docs: DataFrame, key: str, seed: int) -> DataFrame:
     """Give each row a seeded hash of its own, so that even identical rows scatter.
 

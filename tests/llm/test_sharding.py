@@ -72,3 +72,13 @@ def test_identical_rows_scatter_over_buckets(spark, lake_dir):
     assert len(rows) == 900 and len({row.shard for row in rows if row.doc_id is None}) == 1
     assert max(Counter((row.shard, row.bucket) for row in rows).values()) < 90
     assert_gapless(rows)
+
+
+def test_the_shard_of_a_hot_key_gets_more_buckets_and_not_larger_ones(spark, lake_dir):
+    docs = documents(spark, ["same"] * 900, ids=[7] * 300 + list(range(600)))
+    stored = write_shards(docs, lake_dir, 40, bucket_bytes=5000)
+    rows = assert_carried(with_slots(stored, run_buckets=3))
+    assert max(Counter((row.shard, row.bucket) for row in rows).values()) < 50
+    assert_gapless(rows)
+    in_files = sorted(rows, key=lambda row: (row.shard, row.bucket, row.place))
+    assert in_files == sorted(rows, key=lambda row: (row.shard, row.slot))
