@@ -34,12 +34,12 @@ class Matching:
     """When a window matches an item.
 
     A copy of an item has its fingerprint. At a similarity of exactly 0.8 fingerprints differ in 10
-    bits on average, and in more than 15 for one window in forty.
+    bits on average, and in more than 19 for about one window in a thousand.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    max_distance: int = 15
+    max_distance: int = 19
     segments: int = 8
 
 

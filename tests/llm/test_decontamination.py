@@ -66,6 +66,15 @@ def test_the_index_finds_what_trying_every_window_finds(matching):
     assert inexact > 3
 
 
+def test_copies_edited_down_to_the_threshold_lie_within_the_radius():
+    items = [prose(seed, 49) for seed in range(300)]
+    # One new word changes 5 of 45 shingles, which leaves a similarity of 40 / 50.
+    edited = [" ".join([*words[:20], "edited", *words[21:]]) for words in map(str.split, items)]
+    index = BenchmarkIndex(list(range(len(items))), pa.array(items), Matching())
+    found = [match["similarity"] for each in index.matches(pa.array(edited)) for match in each]
+    assert set(found) == {0.8} and len(found) >= 299
+
+
 def test_shingles_weigh_as_often_as_they_occur():
     assert weighted_similarity(b"a a a b".split(), b"a b b c".split(), 1) == 2 / 6
 
