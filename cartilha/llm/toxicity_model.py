@@ -21,13 +21,16 @@ SLOT_BITS = 21
 PREFIX_BYTES = np.array([4, 5, 6, 7, 8], np.uint64)
 WINDOWS_AT_ONCE = 1024
 
+# How many different words of one text may testify for a feature that they share.
+MAX_VOTES = 5
+
 
 @dataclass(frozen=True)
 class Settings:
     """The shape of the model and the course of its training."""
 
-    window: int = 32
-    stride: int = 24
+    window: int = 48
+    stride: int = 36
     embedding: int = 4
     hidden: int = 8
     vocabulary: int = 4096
@@ -189,32 +192,42 @@ def _vocabulary(
     They are those whose rates in toxic and clean texts differ by a factor of e at least, either
     way, and by more than the luckiest of so many features would show by chance.
     """
-    seen, labels = [], []
-    for chunk, first in zip(chunks, offsets_of([len(chunk.bounds) - 1 for chunk in chunks])):
-        slots, ends = slots_of(chunk, kind)
-        edges = np.append(0, ends)[chunk.bounds]
-        pairs = np.sort(owners(np.diff(edges)) << SLOT_BITS | slots[: edges[-1]])
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        seen.append((pairs % (1 << SLOT_BITS)).astype(np.int32))
-        labels.append(toxic[first + (pairs >> SLOT_BITS)])
-    seen, labels = np.concatenate(seen), np.concatenate(labels)
-    in_all = np.bincount(seen, minlength=1 << SLOT_BITS)
-    slots = np.flatnonzero(in_all[1:] > 1) + 1
-    hits = np.bincount(seen[labels], minlength=1 << SLOT_BITS)[slots]
-    misses = in_all[slots] - hits
-
-    # Long texts hold more features, so chance is the toxic texts' share of all occurrences.
-    chance = (labels.sum() + 1) / (len(labels) + 2)
+    firsts = offsets_of([len(chunk.bounds) - 1 for chunk in chunks])
+    parts = (_votes(chunk, kind, toxic[first:]) for chunk, first in zip(chunks, firsts))
+    seen, votes, labels = map(np.concatenate, zip(*parts))
+    slots = np.flatnonzero(np.bincount(seen, minlength=1 << SLOT_BITS)[1:] > 1) + 1
+    hits, misses = (
+        np.bincount(seen[side], votes[side], 1 << SLOT_BITS)[slots] for side in (labels, ~labels)
+    )
+
+    # Long texts hold more features, so chance is the toxic texts' share of all votes.
+    chance = (votes[labels].sum() + 1) / (votes.sum() + 2)
     rate = np.clip(hits / (hits + misses), 1e-9, 1 - 1e-9)
     surprise = hits * np.log(rate / chance) + misses * np.log((1 - rate) / (1 - chance))
     log_ratio = np.log((hits / chance + 1) / (misses / (1 - chance) + 1))
-    trust = np.clip(surprise - np.log(len(slots) + 1) + 2, 0, 2) / 2
+    trust = np.clip(surprise - np.log(len(slots) + 1) + 1, 0, 2) / 2
     evidence = trust * np.sign(log_ratio) * np.clip(abs(log_ratio) - 2, 0, 1)
     telling = np.flatnonzero((trust > 0) & (abs(log_ratio) > 1))
     best = telling[np.argsort(-surprise[telling], kind="stable")[:size]]
     return slots[best], evidence[best]
 
 
+def _votes(words: Words, kind: str, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each feature of each text: its slot, its votes and the text's label.
+
+    Every distinct word with the feature is a vote. So a stem that a text uses with many endings
+    stands out even among few texts, and a word that is merely repeated does not.
+    """
+    slots, ends = slots_of(words, kind)
+    texts = owners(np.diff(words.bounds))
+    _, distinct = np.unique(words.hashes() + texts.astype(np.uint64), return_index=True)
+    sizes = np.diff(ends, prepend=0)[distinct]
+    features = slots[ranges(ends[distinct] - sizes, sizes)]
+    pairs, votes = np.unique_counts(texts[distinct].repeat(sizes) << SLOT_BITS | features)
+    seen = (pairs % (1 << SLOT_BITS)).astype(np.int32)
+    return seen, np.minimum(votes, MAX_VOTES).astype(np.uint8), toxic[pairs >> SLOT_BITS]
+
+
 def _summed_evidence(model: ToxicityModel, encoded: Encoded, windows: np.ndarray) -> np.ndarray:
     """Ranks the windows before the network can."""
     total = np.zeros(len(windows))

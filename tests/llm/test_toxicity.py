@@ -12,6 +12,7 @@ from cartilha.llm.toxicity import drop_toxic, score_toxicity, toxicity_report
 from cartilha.llm.toxicity_model import Encoded, Settings, fit
 from tests.llm.corpus import (
     ODD_TEXTS,
+    SYLLABLES,
     assert_carried,
     by_id,
     documents,
@@ -50,7 +51,7 @@ def test_gradients_equal_finite_differences():
 
 
 def test_windows_overlap_and_cover_every_word():
-    windows, texts = Encoded(np.array([0, 0, 5, 70]), {}).windows(Settings())
+    windows, texts = Encoded(np.array([0, 0, 5, 70]), {}).windows(Settings(window=32, stride=24))
     assert windows.tolist() == [[0, 5], [5, 37], [29, 61], [38, 70]]
     assert texts.tolist() == [1, 2, 2, 2]
 
@@ -76,6 +77,17 @@ def test_an_unseen_spelling_is_found_anywhere_in_a_very_long_text(model):
     assert (model.scores(pa.array([*texts, " ".join(words)])) >= 0.5).tolist() == [1, 1, 1, 0]
 
 
+def test_a_stem_with_many_endings_is_learned_from_three_texts():
+    def with_rare_insult(seed):
+        endings = random.Random(seed).sample(SYLLABLES, 5)
+        return " ".join(f"{prose(seed + at, 8)} quagmir{end}" for at, end in enumerate(endings))
+
+    rare = [with_rare_insult(seed) for seed in range(2000, 2130, 10)]
+    learned = fit(pa.array(TEXTS + rare[:3]), np.append(IS_TOXIC, [True] * 3))
+    assert (learned.scores(pa.array(rare[3:])) >= 0.5).all()
+    assert (learned.scores(pa.array([prose(seed, 80) for seed in range(3000, 3100)])) < 0.5).all()
+
+
 def test_odd_and_repeated_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     texts = [*ODD_TEXTS, *[insulting(1000), prose(1001, 50)] * 2]
     docs = documents(spark, texts, [None] * len(texts))
