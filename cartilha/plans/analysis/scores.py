@@ -9,24 +9,29 @@ from cartilha.functions.arithmetic import clamp
 from cartilha.functions.networks import ATOMIC, PUBLIC
 from cartilha.functions.rates import carries_weight, rate
 from cartilha.operators.quantiles import weighted_quantiles
-from cartilha.plans.silver.directory import DIRECTORY, with_state
+from cartilha.plans.silver.directory import DIRECTORY, with_places, with_state
 from cartilha.plans.silver.pupils import PUPILS, in_networks
 from cartilha.sources.lake import Lake
 
 
-def rates_by_cut(pupils: DataFrame, lowest: int, highest: int) -> DataFrame:
+def rates_by_cut(pupils: DataFrame, directory: DataFrame, lowest: int, highest: int) -> DataFrame:
     """Per year, `sigla_uf` and whole cut in the range, the pupils and the weight reaching it.
 
     Each pupil is counted once, at the highest cut reached; the cuts below it follow by a running
-    sum. So the work on pupils does not grow with the number of cuts.
+    sum. So the work on pupils does not grow with the number of cuts. The directory is joined to
+    each municipality's few sums, where a hot one weighs no more than any other.
     """
     if lowest > highest:
         raise ValueError("the lowest cut lies above the highest")
     none = lowest - 1
     reached = F.floor(clamp(F.coalesce("proficiencia", F.lit(none)), none, highest)).cast("int")
+    municipal = pupils.groupBy("ano", "id_municipio", reached.alias("cut")).agg(
+        F.count("*").alias("pupils"), F.sum("peso_aluno").alias("weight")
+    )
     histograms = (
-        pupils.groupBy("ano", "sigla_uf", reached.alias("cut"))
-        .agg(F.expr("struct(count(*) AS pupils, sum(peso_aluno) AS weight) AS bin"))
+        with_places(municipal, directory, "sigla_uf")
+        .groupBy("ano", "sigla_uf", "cut")
+        .agg(F.expr("struct(sum(pupils) AS pupils, sum(weight) AS weight) AS bin"))
         .groupBy("ano", "sigla_uf")
         .agg(F.expr("map_from_entries(collect_list(struct(cut, bin))) AS bins"))
     )
@@ -50,8 +55,7 @@ def rates_by_cut(pupils: DataFrame, lowest: int, highest: int) -> DataFrame:
 
 def _weighted_pupils(lake: Lake, networks: Iterable[str]) -> DataFrame:
     chosen = in_networks(lake.get(PUPILS), networks).where(carries_weight())
-    narrow = chosen.select("ano", "id_municipio", "rede", "proficiencia", "peso_aluno")
-    return with_state(narrow, lake.get(DIRECTORY), census=lake.raw("alunos"))
+    return chosen.select("ano", "id_municipio", "rede", "proficiencia", "peso_aluno")
 
 
 def cut_sensitivity(
@@ -63,7 +67,8 @@ def cut_sensitivity(
     highest: int = 800,
 ) -> DataFrame:
     """Show what each state's public indicator would be at every whole cut in a range."""
-    return rates_by_cut(_weighted_pupils(Lake(spark, raw_dir, lake_dir), PUBLIC), lowest, highest)
+    lake = Lake(spark, raw_dir, lake_dir)
+    return rates_by_cut(_weighted_pupils(lake, PUBLIC), lake.get(DIRECTORY), lowest, highest)
 
 
 def approx_score_quantiles(
@@ -74,7 +79,8 @@ def approx_score_quantiles(
     percentiles: Sequence[int] = (10, 25, 50, 75, 90),
 ) -> DataFrame:
     """Estimate weighted score quantiles per year, state and network, to half a point of rank."""
-    key = ["ano", "sigla_uf", "rede"]
-    pupils = _weighted_pupils(Lake(spark, raw_dir, lake_dir), ATOMIC).dropna(subset="proficiencia")
+    key, lake = ["ano", "sigla_uf", "rede"], Lake(spark, raw_dir, lake_dir)
+    scored = _weighted_pupils(lake, ATOMIC).dropna(subset="proficiencia")
+    pupils = with_state(scored, lake.get(DIRECTORY), census=lake.raw("alunos"))
     quantiles = weighted_quantiles(pupils, key, "proficiencia", "peso_aluno", percentiles)
     return quantiles.selectExpr(*key, "percentile", "row_count AS pupils", "proficiencia AS score")
