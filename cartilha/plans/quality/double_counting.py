@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.networks import AGGREGATES, ATOMIC, coverage_bits
+from cartilha.operators.joins import lookup
 from cartilha.plans.silver.consolidated import CONSOLIDATED
 from cartilha.plans.silver.indicator import INDICATOR_KEY
+from cartilha.session import materialized
 from cartilha.sources.lake import Lake
 
 # For each source that can multiply consolidated rows, the column that it contributes.
@@ -34,13 +36,19 @@ def network_levels(results: DataFrame) -> DataFrame:
 
 
 def repeated_consolidated_keys(consolidated: DataFrame) -> DataFrame:
-    """The results held more than once for a target year, and the values each source gave them."""
-    per_key = consolidated.groupBy(*INDICATOR_KEY, "ano_meta").agg(
+    """The results held more than once for a target year, and the values each source gave them.
+
+    Distinct counts multiply the rows that they read, so they are taken of repeated keys only.
+    """
+    key = [*INDICATOR_KEY, "ano_meta"]
+    rows = materialized(consolidated.select(*key, *MULTIPLIERS.values(), "qtd_alunos"))
+    repeated = rows.groupBy(*key).count().where("count > 1")
+    suspects = lookup(rows, repeated, key, "inner", match_nulls=True, counted_in="count")
+    return suspects.groupBy(*key).agg(
         F.count("*").alias("row_count"),
         *(F.count_distinct(column).alias(name) for name, column in MULTIPLIERS.items()),
         (F.max("qtd_alunos") * (F.count("*") - 1)).alias("overcounted_pupils"),
     )
-    return per_key.where("row_count > 1")
 
 
 def check_network_levels(
