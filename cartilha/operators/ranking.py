@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartilha.operators.joins import fits_broadcast
+from cartilha.operators.repeats import split_off_repeats
+
 
 def top_per_key(
     rows: DataFrame,
@@ -36,6 +39,20 @@ def best_per_key(
     return top_per_key(rows, keys, 1, "_position", highest, lowest).drop("_position")
 
 
+def best_of_repeats(
+    rows: DataFrame, keys: Sequence[str], highest: Sequence[str], lowest: Sequence[str] = ()
+) -> DataFrame:
+    """`best_per_key` for a stored table in which most keys are meant to occur once.
+
+    Only rows whose key may repeat are sorted and shuffled. A table that is small enough to
+    broadcast is ranked whole, which takes fewer stages.
+    """
+    if fits_broadcast(rows):
+        return best_per_key(rows, keys, highest, lowest)
+    single, others = split_off_repeats(rows, keys)
+    return single.unionByName(best_per_key(others, keys, highest, lowest))
+
+
 def best_with_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.rates import LITERACY_CUT
 from cartilha.functions.text import read_flag, read_number
-from cartilha.operators.ranking import best_per_key
+from cartilha.operators.ranking import best_of_repeats, best_per_key
 from cartilha.sources.lake import Lake, Table
 
 PUPIL_KEY = ("id_aluno", "ano")
@@ -59,6 +59,11 @@ def clean_pupils(raw: DataFrame, last_tie_breakers: Sequence[str] = ()) -> DataF
     return typed(kept, last_tie_breakers)
 
 
+def clean_batch_pupils(raw: DataFrame) -> DataFrame:
+    """`clean_pupils` for a stored batch table, in which few pupils have a second row to rank."""
+    return typed(best_of_repeats(scored(raw), PUPIL_KEY, [SCORE], TIE_BREAKERS))
+
+
 def in_networks(rows: DataFrame, codes: Iterable[str]) -> DataFrame:
     """The pupils, or summaries of pupils, that have a year and one of the network codes."""
     return rows.where(F.col("ano").isNotNull() & F.col("rede").isin(*codes))
@@ -73,7 +78,7 @@ PUPILS = Table(
     proficiencia double, alfabetizado_calculado boolean, peso_aluno double,
     registro_valido boolean
     """,
-    lambda lake: clean_pupils(lake.raw("alunos")),
+    lambda lake: clean_batch_pupils(lake.raw("alunos")),
     partition_by=("ano",),
 )
 

@@ -4,9 +4,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Defaults for sessions that this package starts. Master, memory and partition counts are left
@@ -96,3 +97,22 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in added:
             spark.conf.unset(key)
+
+
+@contextmanager
+def in_own_session(rows: DataFrame, defaults: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The rows in a copy of their session, which takes `defaults` for what that has not set.
+
+    Unlike `default_settings`, this changes nothing under the jobs that other threads are running.
+    """
+    spark, view = rows.sparkSession, f"cartilha_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in (dict(defaults) | spark.conf.getAll).items() - own.conf.getAll.items():
+        # Settings of the whole application can't be given to one session.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -5,16 +5,22 @@ They work on whole folders. None of them visits a table's files one by one.
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.session import in_own_session
+
 SUCCESS_MARKER = "_SUCCESS"
 
 # The lowest level of subfolders in a table that grows batch by batch.
 BATCH = "batch"
 
+# How many partitions a task writes side by side. Each buffers one encoded row group at most.
+OPEN_FILES = 16
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
@@ -99,6 +105,16 @@ def replacing_partitions(rows: DataFrame, column: str) -> DataFrameWriter:
     return writer.partitionBy(column)
 
 
+def unsorted(rows: DataFrame, partition_by: Sequence[str]) -> AbstractContextManager[DataFrame]:
+    """The rows, such that a write split by `partition_by` passes each straight to its file.
+
+    Spark would otherwise gather and sort all rows of a task first. It still sorts what is left
+    once a task has met `OPEN_FILES` partitions.
+    """
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
+    return in_own_session(rows, settings) if partition_by else nullcontext(rows)
+
+
 def swap_in(spark: SparkSession, folder: str, workspace: str, fill: Callable[[str], None]) -> None:
     """Let `fill` write a new folder in the workspace, and only then put that in `folder`'s place.
 

@@ -102,7 +102,8 @@ class Lake:
             rows = _clustered(rows, [*table.partition_by, *table.cluster_by])
 
         def fill(folder: str) -> None:
-            files.replacing(rows).partitionBy(*table.partition_by).parquet(folder)
+            with files.unsorted(rows, () if table.cluster_by else table.partition_by) as passing:
+                files.replacing(passing).partitionBy(*table.partition_by).parquet(folder)
             if inputs := recorder._inputs:
                 files.write_note(self.spark, f"{folder}/{INPUTS_NOTE}", json.dumps(inputs))
 

@@ -10,7 +10,8 @@ from cartilha.operators.joins import (
     null_safe_join,
     same_partitions,
 )
-from cartilha.operators.ranking import best_per_key, best_with_totals, top_per_key
+from cartilha.operators.ranking import best_of_repeats, best_per_key, best_with_totals, top_per_key
+from cartilha.operators.repeats import split_off_repeats
 from cartilha.operators.reshape import literal_rows
 from tests.comparison import assert_same_rows, plan_of, rows_of
 
@@ -84,6 +85,18 @@ def test_both_ways_of_choosing_the_best_row_agree(facts):
     assert rows_of(counted.where("k = 0")) == [(0, 2008, 5.0, 1)]
 
 
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_repeats_are_found_across_partitions_and_batches(spark, sixteen_tasks, batch_rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 != 1 THEN id % 5700 END AS k"
+    rows = spark.range(SIZE, numPartitions=4).selectExpr(key, "id")
+    single, others = split_off_repeats(rows, ["k"])
+    once = rows.where("k BETWEEN 300 AND 5699")
+    assert_same_rows(single, once)
+    assert_same_rows(others, rows.exceptAll(once))
+    assert_same_rows(best_of_repeats(rows, ["k"], ["id"]), best_per_key(rows, ["k"], ["id"]))
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(facts):
     top = top_per_key(facts, ["k"], 2, "position", ["id"])
     assert rows_of(top.where("k = 0")) == [(0, 5994, 2), (0, 5997, 1)]

@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cartilha.operators.reshape import literal_rows
-from cartilha.session import default_settings, materialized, shared_folder
+from cartilha.session import default_settings, in_own_session, materialized, shared_folder
 from cartilha.sources import files
 from cartilha.sources.changelog import DELETED, INSERTED, UPDATED, ChangeLog
 from cartilha.sources.lake import Lake, Table
@@ -120,3 +120,18 @@ def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     with default_settings(spark, {chosen: "77", open_setting: "3"}):
         assert (spark.conf.get(chosen), spark.conf.get(open_setting)) == (before, "3")
     assert spark.conf.get(open_setting, None) is None
+
+
+def test_a_session_of_their_own_keeps_the_settings_of_rows_and_shares_none(spark):
+    chosen, open_setting = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
+    spark.conf.set(chosen, "5")
+    with in_own_session(spark.range(2), {chosen: "77", open_setting: "3"}) as rows:
+        own = rows.sparkSession.conf
+        assert (own.get(chosen), own.get(open_setting), rows_of(rows)) == ("5", "3", [(0,), (1,)])
+        assert spark.conf.get(open_setting, None) is None
+
+
+def test_more_partitions_than_open_files_lose_no_row(spark, lake_dir):
+    rows = spark.range(500, numPartitions=1).selectExpr("id", f"id % {2 * files.OPEN_FILES} AS k")
+    table = Table("silver", "t", "id bigint, k bigint", lambda _: rows, partition_by=("k",))
+    assert rows_of(Lake(spark, "unused", lake_dir).rebuild(table)) == rows_of(rows)
