@@ -29,15 +29,16 @@ def land_source(lake: Lake, source: Source) -> DataFrame:
     """Make a raw folder mirror its source, and read it back.
 
     Years that have left the source go too, unless the source asks to `keep_history`. Rows without
-    a year get a subfolder of their own. Nothing is shuffled.
+    a year get a subfolder of their own. Nothing is shuffled or sorted.
     """
     rows, folder = _read_for_landing(lake, source)
     split = [name for name in rows.columns if name == source.partition_column]
-    if split and source.keep_history:
-        files.replacing_partitions(rows, *split).parquet(folder)
-        lake.refresh_names(BRONZE, source.name)
-    else:
-        lake.replace(files.replacing(rows).partitionBy(*split).parquet, BRONZE, source.name)
+    with files.unsorted(rows, split) as passing:
+        if split and source.keep_history:
+            files.replacing_partitions(passing, *split).parquet(folder)
+            lake.refresh_names(BRONZE, source.name)
+        else:
+            lake.replace(files.replacing(passing).partitionBy(*split).parquet, BRONZE, source.name)
     log.info("landed %s with the columns %s", source.name, ", ".join(rows.columns))
     return lake.spark.read.schema(rows.schema).parquet(folder)
 

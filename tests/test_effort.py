@@ -2,6 +2,7 @@
 
 import pytest
 
+from cartilha.plans.bronze.ingest import bronze_batch_ingest
 from cartilha.plans.silver.pupils import silver_pupils
 from tests.comparison import assert_as_stated
 from tests.effort import effort_of
@@ -26,3 +27,11 @@ def test_only_pupils_with_several_rows_are_shuffled(spark, raw_dir_with, no_tabl
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 def test_large_tables_keep_the_same_pupils(spark, raw_dirs, no_table_is_small, tables):
     assert_as_stated(silver_pupils(spark, raw_dirs[tables]), raw_dirs[tables], "silver_pupils")
+
+
+@pytest.mark.parametrize("keep_history", ["false", "true"])
+def test_landing_passes_rows_straight_to_their_years(spark, raw_dir_with, tmp_path, keep_history):
+    raw_dir, registry = raw_dir_with(alunos=PUPILS), tmp_path / "registry.toml"
+    registry.write_text(f'[sources.alunos]\npartition_column="ano"\nkeep_history={keep_history}')
+    effort = effort_of(spark, lambda: bronze_batch_ingest(spark, raw_dir, registry=str(registry)))
+    assert (effort.written_rows, effort.writing_memory) == (SIZE, 0)
