@@ -80,7 +80,8 @@ def adopt_streamed_pupils(lake: Lake) -> None:
     if is_own_source(lake, name) or release in (None, files.read_note(spark, note)):
         return
     rows, staging = lake.raw(name), lake.path("_progress", ADOPTED, uuid.uuid4().hex, ADOPTED)
-    files.stage_once(rows, staging, ["ano"])
+    with files.unsorted(rows, ["ano"]) as passing:
+        files.stage_once(passing, staging, ["ano"])
     files.write_note(spark, note, "")
     for earlier in files.matching(spark, f"{folder}/*/{files.BATCH}={ADOPTED}"):
         files.set_aside(spark, earlier, lake.workspace(*STREAMED, earlier.split("/")[-2]))

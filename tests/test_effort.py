@@ -2,11 +2,12 @@
 
 import pytest
 
+from cartilha.plans.bronze.catalog import bronze_register_tables
 from cartilha.plans.bronze.ingest import bronze_batch_ingest
 from cartilha.plans.silver.pupils import silver_pupils
 from tests.comparison import assert_as_stated
 from tests.effort import effort_of
-from tests.tables import pupil
+from tests.tables import pupil, submission
 
 SIZE = 2000
 PUPILS = [pupil(str(number), ano=2023 + number % 3) for number in range(SIZE)]
@@ -35,3 +36,9 @@ def test_landing_passes_rows_straight_to_their_years(spark, raw_dir_with, tmp_pa
     registry.write_text(f'[sources.alunos]\npartition_column="ano"\nkeep_history={keep_history}')
     effort = effort_of(spark, lambda: bronze_batch_ingest(spark, raw_dir, registry=str(registry)))
     assert (effort.written_rows, effort.writing_memory) == (SIZE, 0)
+
+
+def test_registering_passes_streamed_pupils_straight_to_their_years(spark, raw_dir_with):
+    raw_dir = raw_dir_with(alunos_streaming=[submission(ano=year) for year in (2025, 2024, 2025)])
+    effort = effort_of(spark, lambda: bronze_register_tables(spark, raw_dir, database="passing"))
+    assert (effort.written_rows, effort.writing_memory) == (3, 0)
