@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.operators.reshape import stacked
-from cartilha.session import run_together
+from cartilha.session import run_together, short_scans
 from cartilha.sources import files
 from cartilha.sources.lake import Lake
 from cartilha.sources.registry import Source, active_sources
@@ -45,7 +45,9 @@ def land_source(lake: Lake, source: Source) -> DataFrame:
 
 def land_sources(lake: Lake, sources: Iterable[Source]) -> dict[Source, DataFrame]:
     """Land several sources side by side."""
-    return dict(run_together(lake.spark, lambda each: (each, land_source(lake, each)), sources))
+    spark = lake.spark
+    with short_scans(spark):
+        return dict(run_together(spark, lambda each: (each, land_source(lake, each)), sources))
 
 
 def land_year(lake: Lake, source: Source, year: int) -> DataFrame:

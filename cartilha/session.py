@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
@@ -99,6 +99,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, read files in several tasks per core, unless the session differs.
+
+    Spark aims at one task per core and often makes a few more, for which all other cores then wait.
+    """
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    return default_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+
+
 @contextmanager
 def in_own_session(rows: DataFrame, defaults: Mapping[str, str]) -> Iterator[DataFrame]:
     """The rows in a copy of their session, which takes `defaults` for what that has not set.

@@ -42,3 +42,14 @@ def test_registering_passes_streamed_pupils_straight_to_their_years(spark, raw_d
     raw_dir = raw_dir_with(alunos_streaming=[submission(ano=year) for year in (2025, 2024, 2025)])
     effort = effort_of(spark, lambda: bronze_register_tables(spark, raw_dir, database="passing"))
     assert (effort.written_rows, effort.writing_memory) == (3, 0)
+
+
+def test_landing_gives_each_core_several_tasks(spark, raw_dir_with, tmp_path):
+    cores, registry = spark.sparkContext.defaultParallelism, tmp_path / "registry.toml"
+    registry.write_text("[sources.alunos]")
+    pupils = spark.read.parquet(f"{raw_dir_with(alunos=PUPILS)}/alunos.parquet")
+    pupils.repartition(6 * cores).write.parquet(f"{tmp_path}/alunos")
+    landed = bronze_batch_ingest(spark, str(tmp_path), f"{tmp_path}/lake", registry=str(registry))
+    assert sum(row.row_count for row in landed.collect()) == SIZE
+    assert len(list(tmp_path.glob("lake/bronze/alunos/*.parquet"))) == 3 * cores
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
